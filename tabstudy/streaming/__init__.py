@@ -1,0 +1 @@
+"""Structured Streaming jobs: ingest, running audits, scoring and record merging."""

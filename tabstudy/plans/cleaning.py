@@ -143,3 +143,109 @@ def drive_outcome_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce(F.col("yes_count"), F.lit(0)).alias("yes_count"),
         F.try_divide(F.col("yes_count").cast("double"), F.col("contacts")).alias("yes_rate"),
     )
+
+
+# -- reference SQL (DuckDB) ------------------------------------------------------
+# The same results stated in SQL over a view per table, for tests.
+
+# Normalised text: trimmed of white space, non-breaking spaces included, lower case.
+NORMALIZED_Y_SQL = r"lower(regexp_replace(y, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'))"
+
+# Base rows, exact discrete quartiles, fences and clean rows, as CTEs.
+CLEAN_ROWS_CTE = """
+WITH base AS (SELECT * FROM bank_contacts WHERE balance >= 0),
+q AS (
+  SELECT quantile_disc(balance, 0.25) AS b1, quantile_disc(balance, 0.75) AS b3,
+         quantile_disc(duration, 0.25) AS d1, quantile_disc(duration, 0.75) AS d3,
+         quantile_disc(campaign, 0.25) AS c1, quantile_disc(campaign, 0.75) AS c3
+  FROM base),
+f AS (
+  SELECT b1 - 1.5 * (b3 - b1) AS blo, b3 + 1.5 * (b3 - b1) AS bhi,
+         d1 - 1.5 * (d3 - d1) AS dlo, d3 + 1.5 * (d3 - d1) AS dhi,
+         c1 - 1.5 * (c3 - c1) AS clo, c3 + 1.5 * (c3 - c1) AS chi
+  FROM q),
+flags AS (
+  SELECT base.*,
+    CASE WHEN balance BETWEEN blo AND bhi THEN 0 ELSE 1 END AS balance_out,
+    CASE WHEN duration BETWEEN dlo AND dhi THEN 0 ELSE 1 END AS duration_out,
+    CASE WHEN campaign BETWEEN clo AND chi THEN 0 ELSE 1 END AS campaign_out
+  FROM base, f),
+clean AS (
+  SELECT * EXCLUDE (balance_out, duration_out, campaign_out) FROM flags
+  WHERE balance_out + duration_out + campaign_out = 0)
+"""
+
+NONNEGATIVE_BALANCE_SQL = "SELECT * FROM bank_contacts WHERE balance >= 0"
+
+EXACT_QUARTILES_SQL = CLEAN_ROWS_CTE + """
+SELECT 'balance' AS column_name, CAST(b1 AS DOUBLE) AS q1, CAST(b3 AS DOUBLE) AS q3 FROM q
+UNION ALL SELECT 'duration', CAST(d1 AS DOUBLE), CAST(d3 AS DOUBLE) FROM q
+UNION ALL SELECT 'campaign', CAST(c1 AS DOUBLE), CAST(c3 AS DOUBLE) FROM q
+"""
+
+IQR_FENCES_SQL = CLEAN_ROWS_CTE + """
+SELECT column_name, q1, q3, q3 - q1 AS iqr, q1 - 1.5 * (q3 - q1) AS lower_bound, q3 + 1.5 * (q3 - q1) AS upper_bound
+FROM (
+  SELECT 'balance' AS column_name, CAST(b1 AS DOUBLE) AS q1, CAST(b3 AS DOUBLE) AS q3 FROM q
+  UNION ALL SELECT 'duration', CAST(d1 AS DOUBLE), CAST(d3 AS DOUBLE) FROM q
+  UNION ALL SELECT 'campaign', CAST(c1 AS DOUBLE), CAST(c3 AS DOUBLE) FROM q)
+"""
+
+FLAG_OUTLIERS_SQL = CLEAN_ROWS_CTE + """
+SELECT record_id, balance, duration, campaign,
+  CAST(balance_out AS INTEGER) AS balance_out, CAST(duration_out AS INTEGER) AS duration_out,
+  CAST(campaign_out AS INTEGER) AS campaign_out,
+  CAST(balance_out + duration_out + campaign_out AS INTEGER) AS outliers
+FROM flags
+"""
+
+DROP_OUTLIERS_SQL = CLEAN_ROWS_CTE + "SELECT * FROM clean"
+
+OUTLIER_ROW_LOSS_SQL = CLEAN_ROWS_CTE + """
+SELECT before, after,
+  CASE WHEN before > 0 THEN round_even(CAST(before - after AS DOUBLE) / before, 4) END AS loss
+FROM (SELECT (SELECT count(*) FROM base) AS before, (SELECT count(*) FROM clean) AS after)
+"""
+
+KEEP_MODEL_COLUMNS_SQL = CLEAN_ROWS_CTE + """
+SELECT marital, education, housing, balance, contact, duration, campaign, y FROM clean
+"""
+
+CLEAN_CONTACTS_SQL = CLEAN_ROWS_CTE + """
+SELECT record_id, marital, education, housing, balance, contact, duration, campaign, y FROM clean
+"""
+
+CLEAN_CLASS_COUNTS_SQL = CLEAN_ROWS_CTE + f"""
+SELECT {NORMALIZED_Y_SQL} AS y, count(*) AS count FROM clean GROUP BY 1
+"""
+
+DESCRIBE_CLEAN_COLUMNS_SQL = CLEAN_ROWS_CTE + """
+SELECT 'balance' AS column_name, count(balance) AS non_null, avg(balance) AS mean, stddev_samp(balance) AS stddev,
+  CAST(min(balance) AS DOUBLE) AS min, CAST(max(balance) AS DOUBLE) AS max FROM clean
+UNION ALL SELECT 'duration', count(duration), avg(duration), stddev_samp(duration),
+  CAST(min(duration) AS DOUBLE), CAST(max(duration) AS DOUBLE) FROM clean
+UNION ALL SELECT 'campaign', count(campaign), avg(campaign), stddev_samp(campaign),
+  CAST(min(campaign) AS DOUBLE), CAST(max(campaign) AS DOUBLE) FROM clean
+"""
+
+OUTLIER_SHARE_BY_DRIVE_SQL = CLEAN_ROWS_CTE + """
+SELECT p.drive_id, d.drive_name, p.rows, p.flagged_rows, CAST(p.flagged_rows AS DOUBLE) / p.rows AS flagged_share
+FROM (
+  SELECT drive_id, count(*) AS rows,
+    count(*) FILTER (WHERE balance_out + duration_out + campaign_out > 0) AS flagged_rows
+  FROM flags GROUP BY drive_id) p
+LEFT JOIN drives d ON d.drive_id = p.drive_id
+"""
+
+DRIVE_OUTCOME_PROFILE_SQL = CLEAN_ROWS_CTE + f"""
+, labelled AS (
+  SELECT drive_id, CASE {NORMALIZED_Y_SQL} WHEN 'yes' THEN 1 WHEN 'no' THEN 0 END AS label FROM clean)
+SELECT d.drive_id, d.drive_name, d.channel,
+  coalesce(p.contacts, 0) AS contacts, coalesce(p.yes_count, 0) AS yes_count,
+  CASE WHEN p.contacts > 0 THEN CAST(p.yes_count AS DOUBLE) / p.contacts END AS yes_rate
+FROM drives d
+LEFT JOIN (
+  SELECT drive_id, count(*) AS contacts, count(*) FILTER (WHERE label = 1) AS yes_count
+  FROM labelled WHERE label IS NOT NULL GROUP BY drive_id) p
+ON p.drive_id = d.drive_id
+"""

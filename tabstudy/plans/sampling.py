@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabstudy.operators import sampling
+from tabstudy.plans.cleaning import CLEAN_ROWS_CTE, NORMALIZED_Y_SQL
 from tabstudy.plans.context import study
 
 # The class that select_class_rows picks: 1.0 is the positive class (yes).
@@ -115,3 +116,89 @@ def rebalance_and_split_contacts(spark: SparkSession, tables_dir: str) -> DataFr
         train.select(F.lit("train").alias("split"), "label", "source_rows", "output_rows")
         .unionByName(test.select(F.lit("test").alias("split"), "label", "source_rows", "output_rows"))
     )
+
+
+# -- reference SQL (DuckDB) ------------------------------------------------------
+
+# Clean labelled rows with their split and fold, as CTEs after the clean rows.
+SPLIT_ROWS_CTE = CLEAN_ROWS_CTE + f"""
+, labelled AS (
+  SELECT record_id, marital, education, housing, balance, contact, duration, campaign, y,
+    CAST(CASE {NORMALIZED_Y_SQL} WHEN 'yes' THEN 1 WHEN 'no' THEN 0 END AS DOUBLE) AS label
+  FROM clean),
+split AS (
+  SELECT *,
+    CASE WHEN CAST('0x' || substr(md5('42:' || CAST(record_id AS VARCHAR)), 1, 8) AS BIGINT) % 10000 < 7000
+      THEN 'train' ELSE 'test' END AS split,
+    CAST(CAST('0x' || substr(md5('fold42:' || CAST(record_id AS VARCHAR)), 1, 8) AS BIGINT) % 5 AS INTEGER) AS fold
+  FROM labelled WHERE label IS NOT NULL),
+sizes AS (
+  SELECT count(*) FILTER (WHERE label = 0 AND split = 'train') AS n0,
+         count(*) FILTER (WHERE label = 1 AND split = 'train') AS n1
+  FROM split),
+factors AS (
+  SELECT CAST(0 AS DOUBLE) AS label, CASE WHEN n0 > 0 THEN greatest(n0, n1) // n0 ELSE 1 END AS factor FROM sizes
+  UNION ALL SELECT CAST(1 AS DOUBLE), CASE WHEN n1 > 0 THEN greatest(n0, n1) // n1 ELSE 1 END FROM sizes),
+oversampled AS (
+  SELECT s.* FROM split s JOIN factors f ON f.label = s.label, range(f.factor)
+  WHERE s.split = 'train')
+"""
+
+MODEL_COLUMNS_SQL = "record_id, marital, education, housing, balance, contact, duration, campaign, y"
+
+SELECT_CLASS_ROWS_SQL = SPLIT_ROWS_CTE + f"SELECT {MODEL_COLUMNS_SQL} FROM labelled WHERE label = 1.0"
+
+IMBALANCE_RATIO_SQL = SPLIT_ROWS_CTE + """
+SELECT CASE WHEN n0 >= n1 THEN 0 ELSE 1 END AS majority_label, greatest(n0, n1) AS majority_rows,
+  CASE WHEN n0 >= n1 THEN 1 ELSE 0 END AS minority_label, least(n0, n1) AS minority_rows,
+  CASE WHEN least(n0, n1) > 0 THEN greatest(n0, n1) // least(n0, n1) END AS ratio
+FROM (SELECT count(*) FILTER (WHERE label = 0) AS n0, count(*) FILTER (WHERE label = 1) AS n1 FROM labelled)
+"""
+
+REPLICATE_ROWS_SQL = SPLIT_ROWS_CTE + f"""
+, r AS (SELECT count(*) FILTER (WHERE label = 0) // count(*) FILTER (WHERE label = 1) AS ratio FROM labelled)
+SELECT {MODEL_COLUMNS_SQL} FROM labelled, r, range(r.ratio) WHERE label = 1.0
+"""
+
+TRAIN_TEST_SPLIT_SQL = SPLIT_ROWS_CTE + f"SELECT {MODEL_COLUMNS_SQL}, label, split FROM split"
+
+OVERSAMPLE_MINORITY_SQL = SPLIT_ROWS_CTE + f"SELECT {MODEL_COLUMNS_SQL}, label FROM oversampled"
+
+CLASS_COUNTS_AFTER_OVERSAMPLING_SQL = SPLIT_ROWS_CTE + """
+SELECT CAST(s.label AS INTEGER) AS label, s.before, f.factor, s.before * f.factor AS after
+FROM (SELECT label, count(*) AS before FROM split WHERE split = 'train' GROUP BY label) s
+JOIN factors f ON f.label = s.label
+"""
+
+OVERSAMPLE_BEFORE_SPLIT_SQL = SPLIT_ROWS_CTE + """
+, all_sizes AS (SELECT count(*) FILTER (WHERE label = 0) AS n0, count(*) FILTER (WHERE label = 1) AS n1 FROM split),
+all_factors AS (
+  SELECT CAST(0 AS DOUBLE) AS label, CASE WHEN n0 > 0 THEN greatest(n0, n1) // n0 ELSE 1 END AS factor FROM all_sizes
+  UNION ALL SELECT CAST(1 AS DOUBLE), CASE WHEN n1 > 0 THEN greatest(n0, n1) // n1 ELSE 1 END FROM all_sizes)
+SELECT s.split, CAST(s.label AS INTEGER) AS label, count(*) AS rows
+FROM split s JOIN all_factors f ON f.label = s.label, range(f.factor)
+GROUP BY s.split, s.label
+"""
+
+CROSS_VALIDATION_FOLDS_SQL = SPLIT_ROWS_CTE + """
+SELECT CAST(f.fold AS INTEGER) AS fold, count(s.fold) AS rows, count(*) FILTER (WHERE s.label = 1) AS positive_rows
+FROM range(5) f(fold) LEFT JOIN split s ON s.fold = f.fold AND s.split = 'train'
+GROUP BY f.fold
+"""
+
+MAJORITY_BASELINE_ACCURACY_SQL = SPLIT_ROWS_CTE + """
+SELECT sides.split, coalesce(c.rows, 0) AS rows,
+  CASE WHEN c.rows > 0 THEN CASE WHEN c.n0 >= c.n1 THEN 0 ELSE 1 END END AS majority_label,
+  CASE WHEN c.rows > 0 THEN CAST(greatest(c.n0, c.n1) AS DOUBLE) / c.rows END AS accuracy
+FROM (VALUES ('train'), ('test')) sides(split)
+LEFT JOIN (
+  SELECT split, count(*) AS rows, count(*) FILTER (WHERE label = 0) AS n0, count(*) FILTER (WHERE label = 1) AS n1
+  FROM split GROUP BY split) c ON c.split = sides.split
+"""
+
+REBALANCE_AND_SPLIT_SQL = SPLIT_ROWS_CTE + """
+SELECT s.split, CAST(s.label AS INTEGER) AS label, s.source_rows,
+  CASE WHEN s.split = 'train' THEN s.source_rows * f.factor ELSE s.source_rows END AS output_rows
+FROM (SELECT split, label, count(*) AS source_rows FROM split GROUP BY split, label) s
+JOIN factors f ON f.label = s.label
+"""

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabstudy.operators.models import FittedModel
+from tabstudy.plans.cleaning import CLEAN_ROWS_CTE
 from tabstudy.plans.context import study
+from tabstudy.plans.profiling import CONTACT_COLUMNS
 from tabstudy.plans.records import current_contacts
 from tabstudy.session import run_dir, table_path
 from tabstudy.sources import exports, tables
@@ -76,3 +78,25 @@ def stream_apply_fixes(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = current_contacts(spark, tables_dir)
     jobs.apply_fixes_stream(_stream(spark, tables_dir, tables.CONTACT_FIXES), base, "record_id", out)
     return jobs.read_fixed(spark, out, base.columns)
+
+
+# -- reference SQL (DuckDB) ------------------------------------------------------
+# Once the stream is drained its tables equal these batch results.
+
+STREAM_CLASS_COUNTS_SQL = r"""
+SELECT CASE lower(regexp_replace(y, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'))
+         WHEN 'yes' THEN 'yes' WHEN 'no' THEN 'no' ELSE 'other' END AS label_text,
+  count(*) AS rows
+FROM bank_contacts GROUP BY 1
+"""
+
+STREAM_NULL_AUDIT_SQL = "\nUNION ALL ".join(
+    f"SELECT '{n}' AS column_name, count(*) FILTER (WHERE {n} IS NULL) AS null_count, count(*) AS rows FROM bank_contacts"
+    for n, _ in CONTACT_COLUMNS
+)
+
+STREAM_OUTLIER_FLAGS_SQL = CLEAN_ROWS_CTE + """
+SELECT 'balance' AS column_name, count(*) AS rows, CAST(sum(balance_out) AS BIGINT) AS flagged_rows FROM flags
+UNION ALL SELECT 'duration', count(*), CAST(sum(duration_out) AS BIGINT) FROM flags
+UNION ALL SELECT 'campaign', count(*), CAST(sum(campaign_out) AS BIGINT) FROM flags
+"""

@@ -149,3 +149,9 @@ class Study:
         model.save(self.spark, path)
         model.path = path
         return model
+
+
+def forget_studies() -> None:
+    """Drop every kept study, so the next job recomputes its steps from the tables."""
+    with _LOCK:
+        _STUDIES.clear()

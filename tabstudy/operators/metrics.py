@@ -18,13 +18,16 @@ at row-weighted quantiles, so only one row per bin is ever ordered.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Ranges used for running counts over distinct scores; each range is ordered
-# in one task, the per-range totals in one more.
-RANGES = 256
+# Running counts over distinct scores are taken per range of scores; each
+# range is ordered in one task.  Ranges are sized to hold about this many
+# distinct scores, within these bounds on their number.
+SCORES_PER_RANGE = 1_000_000
+MIN_RANGES, MAX_RANGES = 16, 4096
 # Rank accuracy of the quantile sketches that place range and bin edges.
 EDGE_ACCURACY = 10_000
 
@@ -33,12 +36,30 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _edges(df: DataFrame, score: str, parts: int) -> list[float]:
-    """Sorted distinct inner edges that cut df's score into about `parts` ranges."""
-    if parts <= 1:
+def _edges(df: DataFrame, score: str, parts: int | None) -> list[float]:
+    """Sorted distinct inner edges that cut df's score into about `parts` ranges.
+
+    With parts None the number follows the row count: about
+    SCORES_PER_RANGE rows per range, within MIN_RANGES and MAX_RANGES.  The
+    count comes with the coarsest edges; finer edges cost a second pass only
+    when the rows need more ranges.
+    """
+
+    def cut(n_parts: int):
+        probs = [i / n_parts for i in range(1, n_parts)]
+        return df.agg(F.percentile_approx(score, probs, EDGE_ACCURACY).alias("e")).first()
+
+    if parts is None:
+        n = df.count()
+        if n <= SCORES_PER_RANGE:
+            # Few enough scores to order in one task: one range, no edges.
+            return []
+        wanted = min(MAX_RANGES, max(MIN_RANGES, -(-n // SCORES_PER_RANGE)))
+        got = cut(wanted)["e"]
+    elif parts <= 1:
         return []
-    probs = [i / parts for i in range(1, parts)]
-    got = df.agg(F.percentile_approx(score, probs, EDGE_ACCURACY).alias("e")).first()["e"]
+    else:
+        got = cut(parts)["e"]
     return sorted({float(v) for v in got}) if got else []
 
 
@@ -65,13 +86,25 @@ def score_counts(scored: DataFrame, score: Column | str, label: Column | str) ->
     )
 
 
-def running_below(counts: DataFrame, ranges: int = RANGES) -> DataFrame:
+def running_below(counts: DataFrame, ranges: int | None = None) -> DataFrame:
     """Add pos_below and neg_below: counts of rows with a strictly lower score.
 
     counts has one row per distinct score.  Ranges are cut at approximate
-    quantiles of the distinct scores; each is ordered in its own task.
+    quantiles of the distinct scores, about SCORES_PER_RANGE scores each; each
+    range is ordered in its own task, and the per-range totals (one row per
+    range) in one more.
     """
     edges = _edges(counts, "score", ranges)
+    if not edges:
+        # One range (its size is checked above): a single ordered window.
+        before = Window.orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
+        return counts.select(
+            "score",
+            "pos",
+            "neg",
+            F.coalesce(F.sum("pos").over(before), F.lit(0)).alias("pos_below"),
+            F.coalesce(F.sum("neg").over(before), F.lit(0)).alias("neg_below"),
+        )
     ranged = with_range(counts, "score", edges, "range")
     totals = ranged.groupBy("range").agg(F.sum("pos").alias("rpos"), F.sum("neg").alias("rneg"))
     # One row per range: a bounded table, ordered in one task and broadcast.
@@ -110,14 +143,18 @@ def _auc_from_below(below: DataFrame) -> DataFrame:
     return agg.select("positives", "negatives", auc.alias("auc"))
 
 
-def auc(scored: DataFrame, score: Column | str = "score", label: Column | str = "label") -> DataFrame:
+def auc(
+    scored: DataFrame, score: Column | str = "score", label: Column | str = "label", ranges: int | None = None
+) -> DataFrame:
     """Exact AUC with ties counting one half: positives, negatives, auc (null if a class is empty)."""
-    return _auc_from_below(running_below(score_counts(scored, score, label)))
+    return _auc_from_below(running_below(score_counts(scored, score, label), ranges))
 
 
-def roc_points(scored: DataFrame, score: Column | str = "score", label: Column | str = "label") -> DataFrame:
+def roc_points(
+    scored: DataFrame, score: Column | str = "score", label: Column | str = "label", ranges: int | None = None
+) -> DataFrame:
     """One point per distinct score t: tpr and fpr of the rows with score >= t."""
-    below = running_below(score_counts(scored, score, label))
+    below = running_below(score_counts(scored, score, label), ranges)
     return _rates(below)
 
 
@@ -194,9 +231,17 @@ def breakdown(scored: DataFrame, by: list[Column | str]) -> DataFrame:
 
 
 def evaluate(scored: DataFrame, score: str = "probability", label: str = "label", prediction: str = "prediction"):
-    """(rows, auc, accuracy) of scored rows as numbers; AUC is exact on the score."""
-    acc = accuracy(scored, prediction, label).first()
-    a = auc(scored, score, label).first()
+    """(rows, auc, accuracy) of scored rows as numbers; AUC is exact on the score.
+
+    The three needed columns are kept in memory (spilling to disk) for the
+    few jobs the metrics take, so the rows are scored once.
+    """
+    kept = scored.select(score, label, prediction).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        acc = accuracy(kept, prediction, label).first()
+        a = auc(kept, score, label).first()
+    finally:
+        kept.unpersist()
     return int(acc["rows"]), a["auc"], acc["accuracy"]
 
 

@@ -131,6 +131,17 @@ def encode(rows: DataFrame, encoder: CategoryEncoder) -> DataFrame:
     return encoded.where(F.col("features").isNotNull() & F.col("label").isNotNull()).select("features", "label")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """df over at least as many partitions as the session has cores.
+
+    Iterative solvers run one task per partition in every pass; a small table
+    read back from one file would otherwise train on a single core.  Large
+    inputs already have more partitions than cores and are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def fit_encoded(encoded: DataFrame, encoder: CategoryEncoder, kind: str, **params) -> FittedModel:
     """Fit on rows already encoded by encoder (features, label)."""
     model = estimator(kind, **params).fit(encoded)
@@ -143,7 +154,7 @@ def fit(train: DataFrame, encoder: CategoryEncoder, kind: str, **params) -> Fitt
     The encoded rows are kept in memory (spilling to disk) while the solver
     iterates over them, and released afterwards.
     """
-    encoded = encode(train, encoder).persist(StorageLevel.MEMORY_AND_DISK)
+    encoded = spread(encode(train, encoder)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return fit_encoded(encoded, encoder, kind, **params)
     finally:

@@ -71,6 +71,19 @@ def fit_fences(df: DataFrame, cols: list[str], k: float = 1.5, relative_error: f
     return Fences(tuple(Fence(c, q[c][0], q[c][1], k) for c in cols))
 
 
+def keep_range(df: DataFrame, col: str, low: float | None = None, high: float | None = None) -> DataFrame:
+    """Rows whose value lies in [low, high]; a missing bound is open, null values go.
+
+    A plain range comparison, so Spark pushes it into the Parquet scan.
+    """
+    cond = F.col(col).isNotNull()
+    if low is not None:
+        cond = cond & (F.col(col) >= F.lit(low))
+    if high is not None:
+        cond = cond & (F.col(col) <= F.lit(high))
+    return df.where(cond)
+
+
 def _lit(v: float | None) -> Column:
     return F.lit(v).cast("double")
 

@@ -29,6 +29,24 @@ def assign_split(df: DataFrame, key: str, seed: str, train_share: float = 0.7) -
     return df.withColumn("split", side)
 
 
+def split(
+    df: DataFrame, weights: tuple[float, float] = (0.7, 0.3), seed: int = 42, key: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Train and test parts, about `weights` of the rows.
+
+    With a key the split hashes it, so it is repeatable, independent of
+    partitioning, and keeps every copy of a record on one side.  Without one
+    it falls back to Spark's seeded random split, which depends on how the
+    rows are partitioned.
+    """
+    share = weights[0] / (weights[0] + weights[1])
+    if key is None:
+        train, test = df.randomSplit(list(weights), seed)
+        return train, test
+    tagged = assign_split(df, key, f"{seed}:", share)
+    return split_side(tagged, "train").drop("split"), split_side(tagged, "test").drop("split")
+
+
 def assign_folds(df: DataFrame, key: str, seed: str, folds: int = 5, col: str = "fold") -> DataFrame:
     """Append the key's fold, 0 to folds - 1."""
     return df.withColumn(col, hash_bucket(key, seed, folds).cast("int"))

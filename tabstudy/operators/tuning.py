@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tabstudy.operators import metrics
 from tabstudy.operators.features import CategoryEncoder
-from tabstudy.operators.models import FittedModel, encode, fit_encoded
+from tabstudy.operators.models import FittedModel, encode, fit_encoded, spread
 from tabstudy.operators.sampling import oversample
 
 # The study's search grids, in grid order (ties go to the earlier candidate).
@@ -84,8 +84,8 @@ def cross_validate(
         for k in range(folds):
             fit_rows = oversample(train.where(F.col(fold_col) != k), "label")
             encoder = CategoryEncoder.fit(fit_rows, categorical, numeric)
-            encoded = encode(fit_rows, encoder).persist(StorageLevel.MEMORY_AND_DISK)
-            held = train.where(F.col(fold_col) == k).persist(StorageLevel.MEMORY_AND_DISK)
+            encoded = spread(encode(fit_rows, encoder)).persist(StorageLevel.MEMORY_AND_DISK)
+            held = spread(train.where(F.col(fold_col) == k)).persist(StorageLevel.MEMORY_AND_DISK)
             prepared.append((encoded, held, encoder))
 
         def run(task):

@@ -249,3 +249,25 @@ LEFT JOIN (
   FROM labelled WHERE label IS NOT NULL GROUP BY drive_id) p
 ON p.drive_id = d.drive_id
 """
+
+
+def outlier_share_by_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per occupation as stored: base rows, rows with any outlier flag and their share.
+
+    Uses the table-wide fences, to show whether they cut some customer groups
+    much harder than others.
+    """
+    s = study(spark, tables_dir)
+    flagged = outliers.flag_outliers(s.base().select("job", *s.spec.outlier_columns), s.fences())
+    per_job = flagged.groupBy("job").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("outliers") > 0).alias("flagged_rows")
+    )
+    return per_job.select("job", "rows", "flagged_rows", (F.col("flagged_rows") / F.col("rows")).alias("flagged_share"))
+
+
+OUTLIER_SHARE_BY_JOB_SQL = CLEAN_ROWS_CTE + """
+SELECT job, count(*) AS rows,
+  count(*) FILTER (WHERE balance_out + duration_out + campaign_out > 0) AS flagged_rows,
+  CAST(count(*) FILTER (WHERE balance_out + duration_out + campaign_out > 0) AS DOUBLE) / count(*) AS flagged_share
+FROM flags GROUP BY job
+"""

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tabstudy.functions.labels import binary_label
 from tabstudy.operators.features import CategoryEncoder
-from tabstudy.operators.models import FittedModel, fit
+from tabstudy.operators.models import FittedModel, fit, spread
 from tabstudy.operators.outliers import Fences, drop_outliers, fit_fences
 from tabstudy.operators.sampling import assign_folds, assign_split, oversample, split_side
 from tabstudy.operators.tuning import TuningResult, cross_validate
@@ -44,8 +44,9 @@ class Study:
         self.tables_dir = tables_dir.rstrip("/")
         self.spec = spec
         self._memo: dict[str, object] = {}
-        # Concurrent fits during a model search.
-        self.parallelism = 4
+        # Concurrent fits during a model search: enough to keep the cores busy
+        # while each fit runs its short jobs, bounded for large clusters.
+        self.parallelism = min(8, max(2, spark.sparkContext.defaultParallelism))
         self._lock = threading.RLock()
 
     def _once(self, name: str, make):
@@ -55,9 +56,13 @@ class Study:
             return self._memo[name]
 
     def write(self, df: DataFrame, name: str) -> DataFrame:
-        """Write df as a Parquet table in a new run folder and read it back."""
+        """Write df as a Parquet table in a new run folder and read it back.
+
+        The table gets at least one file per core, so the jobs that read it
+        (model fits above all) run on every core even when it is small.
+        """
         path = run_dir(self.spark, name)
-        df.write.mode("errorifexists").parquet(path)
+        spread(df).write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
     # -- loading and cleaning ----------------------------------------------

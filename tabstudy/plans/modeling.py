@@ -211,3 +211,59 @@ def model_comparison_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(
         rows, "model string, tuned boolean, split string, rows bigint, auc double, accuracy double"
     )
+
+
+# Probability bands used by the calibration report: ten bands of width 0.1.
+CALIBRATION_BANDS = 10
+
+
+def calibration_by_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test rows per band of the regression's predicted probability, with the observed yes rate.
+
+    Oversampling shifts predicted probabilities upwards; comparing each band's
+    mean probability with its observed yes rate shows by how much.
+    """
+    s = study(spark, tables_dir)
+    scored = s.model("logistic").score(s.test())
+    band = F.least(F.floor(F.col("probability") * CALIBRATION_BANDS), F.lit(CALIBRATION_BANDS - 1)).cast("int")
+    per_band = scored.groupBy(band.alias("band")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg(F.col("label")).alias("yes_rate"),
+    )
+    return per_band.select(
+        "band",
+        (F.col("band") / CALIBRATION_BANDS).alias("low"),
+        ((F.col("band") + 1) / CALIBRATION_BANDS).alias("high"),
+        "rows",
+        "mean_probability",
+        "yes_rate",
+    )
+
+
+def lead_scores_by_drive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per drive: fresh leads, leads with a score, mean probability and predicted yes count.
+
+    Leads are scored by the study's regression and aggregated per drive
+    before the join, so a drive holding most leads costs one partial result
+    per task.
+    """
+    s = study(spark, tables_dir)
+    scored = s.model("logistic").score(tables.fresh_leads(spark, tables_dir))
+    per_drive = scored.groupBy("drive_id").agg(
+        F.count(F.lit(1)).alias("leads"),
+        F.count("probability").alias("scored_leads"),
+        F.avg("probability").alias("mean_probability"),
+        F.count_if(F.col("prediction") == 1).alias("predicted_yes"),
+    )
+    d = tables.drives(spark, tables_dir).select("drive_id", "drive_name", "channel")
+    out = d.join(per_drive, "drive_id", "left")
+    return out.select(
+        "drive_id",
+        "drive_name",
+        "channel",
+        F.coalesce("leads", F.lit(0)).alias("leads"),
+        F.coalesce("scored_leads", F.lit(0)).alias("scored_leads"),
+        "mean_probability",
+        F.coalesce("predicted_yes", F.lit(0)).alias("predicted_yes"),
+    )

@@ -89,7 +89,9 @@ def majority_baseline_accuracy(spark: SparkSession, tables_dir: str) -> DataFram
     s = study(spark, tables_dir)
     sides = spark.createDataFrame([("train",), ("test",)], "split string")
     per_split = sampling.majority_accuracy(s.with_split(), "split")
-    return sides.join(per_split, "split", "left")
+    return sides.join(per_split, "split", "left").select(
+        "split", F.coalesce("rows", F.lit(0)).alias("rows"), "majority_label", "accuracy"
+    )
 
 
 def rebalance_and_split_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:

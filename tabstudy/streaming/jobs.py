@@ -163,6 +163,18 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
 
 
+def _stage_then_replace(spark: SparkSession, merged_of, stage: str, table: str) -> None:
+    """Write the merged buckets to a staging folder, then replace them in the table.
+
+    The staging folder is complete (it has Spark's success marker) before the
+    table is touched.  A batch replayed after a crash finds it and copies it
+    again, instead of re-reading a table whose buckets were half replaced.
+    """
+    if not _exists(spark, f"{stage}/_SUCCESS"):
+        merged_of().write.mode("overwrite").partitionBy(BUCKET).parquet(stage)
+    _replace_buckets(spark.read.parquet(stage), table)
+
+
 def load_current(rows: DataFrame, key: str, order: str, out: str, buckets: int = 16) -> None:
     """Upsert arriving rows into a table holding, per key, the greatest `order` version.
 
@@ -178,13 +190,15 @@ def load_current(rows: DataFrame, key: str, order: str, out: str, buckets: int =
         touched = _touched(arrived)
         if not touched:
             return
-        both = arrived
-        if _exists(spark, table):
-            held = spark.read.parquet(table).where(F.col(BUCKET).isin(touched))
-            both = held.select(*arrived.columns).unionByName(arrived)
-        merged = records.current_records(both, key, order)
-        # Cut the lineage to the table before its partitions are replaced.
-        _replace_buckets(merged.checkpoint(eager=True), table)
+
+        def merged() -> DataFrame:
+            both = arrived
+            if _exists(spark, table):
+                held = spark.read.parquet(table).where(F.col(BUCKET).isin(touched))
+                both = held.select(*arrived.columns).unionByName(arrived)
+            return records.current_records(both, key, order)
+
+        _stage_then_replace(spark, merged, _per_batch(f"{out}/staging", batch_id), table)
 
     run_to_end(rows.writeStream.foreachBatch(write), f"{out}/checkpoint")
 
@@ -226,8 +240,10 @@ def apply_fixes_stream(
         seen = s.read.parquet(history).where(F.col(BUCKET).isin(touched)).drop("batch_id").dropDuplicates(["fix_id"])
         # Deleted records stay as tombstones, so a bucket whose records are
         # all deleted still has a partition that replaces the old one.
-        merged = records.apply_fixes(held.select(*cols, BUCKET), seen.drop(BUCKET), keep_deleted=True)
-        _replace_buckets(merged.checkpoint(eager=True), table)
+        def merged() -> DataFrame:
+            return records.apply_fixes(held.select(*cols, BUCKET), seen.drop(BUCKET), keep_deleted=True)
+
+        _stage_then_replace(s, merged, _per_batch(f"{out}/staging", batch_id), table)
 
     run_to_end(fixes.writeStream.foreachBatch(write), f"{out}/checkpoint")
 

@@ -27,14 +27,14 @@ def test_auc_null_when_a_class_is_missing(spark):
     assert metrics.auc(_scored(spark, [(0.1, 1.0), (0.2, 1.0)])).first()["auc"] is None
 
 
-@pytest.mark.parametrize("seed", [5, 6])
-def test_auc_and_roc_equal_brute_force(spark, seed):
+@pytest.mark.parametrize("seed,ranges", [(5, None), (6, 7), (7, 40)])
+def test_auc_and_roc_equal_brute_force(spark, seed, ranges):
     rnd = random.Random(seed)
     rows = [(float(rnd.randint(0, 300)), float(rnd.random() < 0.3)) for _ in range(1500)]
     df = _scored(spark, rows).repartition(6)
     want = _brute_auc(rows)
-    assert abs(metrics.auc(df).first()["auc"] - want) < 1e-12
-    pts = sorted((r["fpr"], r["tpr"]) for r in metrics.roc_points(df).collect())
+    assert abs(metrics.auc(df, ranges=ranges).first()["auc"] - want) < 1e-12
+    pts = sorted((r["fpr"], r["tpr"]) for r in metrics.roc_points(df, ranges=ranges).collect())
     area, prev = 0.0, (0.0, 0.0)
     for x, y in pts:
         area += (x - prev[0]) * (y + prev[1]) / 2

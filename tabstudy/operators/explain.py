@@ -8,6 +8,7 @@ adds up a one-hot block.
 
 from __future__ import annotations
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -59,9 +60,8 @@ def column_importances(slots: DataFrame, models: list[str], columns: list[str])
 def leaf_profile(model: FittedModel, rows: DataFrame) -> DataFrame:
     """Per leaf reached by rows: leaf id, rows, positive_rows, positive_rate, prediction."""
     enc = model.encoder
-    vec = enc.with_vector(rows.select(*enc.categorical, *enc.numeric, "label"), "__features").where(
-        F.col("__features").isNotNull()
-    )
+    complete = rows.select(*enc.categorical, *enc.numeric, "label").where(enc.complete())
+    vec = complete.withColumn("__features", array_to_vector(enc.feature_array()))
     tree = model.model.copy()
     tree.setFeaturesCol("__features").setLeafCol("__leaf").setPredictionCol("__pred")
     tree.setProbabilityCol("__prob").setRawPredictionCol("__raw")

@@ -245,6 +245,15 @@ def evaluate(scored: DataFrame, score: str = "probability", label: str = "label"
     return int(acc["rows"]), a["auc"], acc["accuracy"]
 
 
+def auc_value(scored: DataFrame, score: str = "probability", label: str = "label") -> float | None:
+    """Exact AUC of scored rows as a number; the two columns are kept for its few jobs."""
+    kept = scored.select(score, label).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return auc(kept, score, label).first()["auc"]
+    finally:
+        kept.unpersist()
+
+
 def majority_share(df: DataFrame, label: str = "label") -> float | None:
     """Share of rows in the larger of the two classes (0/1); None on no rows."""
     r = df.agg(F.count_if(F.col(label) == 0).alias("n0"), F.count_if(F.col(label) == 1).alias("n1")).first()

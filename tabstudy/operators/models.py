@@ -27,7 +27,7 @@ from pyspark.ml.classification import (
     LogisticRegression,
     LogisticRegressionModel,
 )
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,21 +91,22 @@ class FittedModel:
             prob = F.lit(1.0) / (F.lit(1.0) + F.exp(-self.margin()))
             out = df.withColumn("probability", prob)
             return out.withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
-        vec = self.encoder.with_vector(df, "__features")
-        complete = vec.where(F.col("__features").isNotNull())
+        # Rows with a missing numeric get a placeholder vector so every row is
+        # scored in one pass (no filter on the vector, no union); their
+        # outputs are then set to null.
+        complete = self.encoder.complete()
+        placeholder = array_to_vector(F.array(*[F.lit(0.0)] * self.encoder.size))
+        vec = df.withColumn("__complete", complete).withColumn(
+            "__features", F.when(F.col("__complete"), array_to_vector(self.encoder.feature_array())).otherwise(placeholder)
+        )
         model = self.model.copy()
         model.setFeaturesCol("__features")
         model.setProbabilityCol("__prob").setRawPredictionCol("__raw").setPredictionCol("__pred")
-        scored = model.transform(complete)
-        scored = scored.withColumn("probability", vector_to_array("__prob")[1]).withColumn(
-            "prediction", F.col("__pred").cast("int")
-        )
-        scored = scored.drop("__features", "__prob", "__raw", "__pred")
-        missing = vec.where(F.col("__features").isNull()).drop("__features")
-        missing = missing.withColumn("probability", F.lit(None).cast("double")).withColumn(
-            "prediction", F.lit(None).cast("int")
+        scored = model.transform(vec)
+        scored = scored.withColumn("probability", F.when(F.col("__complete"), vector_to_array("__prob")[1])).withColumn(
+            "prediction", F.when(F.col("__complete"), F.col("__pred").cast("int"))
         )
-        return scored.unionByName(missing)
+        return scored.drop("__complete", "__features", "__prob", "__raw", "__pred")
 
     # -- persistence ------------------------------------------------------------
 
@@ -127,19 +128,31 @@ class FittedModel:
 
 def encode(rows: DataFrame, encoder: CategoryEncoder) -> DataFrame:
     """features (MLlib vector) and label of the rows that have both."""
-    encoded = encoder.with_vector(rows.select(*encoder.categorical, *encoder.numeric, "label"))
-    return encoded.where(F.col("features").isNotNull() & F.col("label").isNotNull()).select("features", "label")
+    usable = rows.where(encoder.complete() & F.col("label").isNotNull())
+    return usable.select(array_to_vector(encoder.feature_array()).alias("features"), "label")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """df over at least as many partitions as the session has cores.
+def spread(df: DataFrame, at_least: int | None = None) -> DataFrame:
+    """df over at least `at_least` partitions (default: the session's cores).
 
     Iterative solvers run one task per partition in every pass; a small table
     read back from one file would otherwise train on a single core.  Large
-    inputs already have more partitions than cores and are left as they are.
+    inputs already have more partitions and are left as they are.
+    """
+    wanted = at_least or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(wanted) if df.rdd.getNumPartitions() < wanted else df
+
+
+def sized(df: DataFrame, rows_per_partition: int = 200_000, at_least: int = 1) -> DataFrame:
+    """df over about one partition per `rows_per_partition` rows, and at least `at_least`.
+
+    Small tables shrink to few partitions (fewer, larger tasks when many fits
+    share the cores); large tables keep at least their share of partitions.
+    Costs one count of df.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    wanted = max(at_least, -(-df.count() // rows_per_partition))
+    # A shuffle, not coalesce: the work upstream keeps all its tasks.
+    return df.repartition(wanted) if df.rdd.getNumPartitions() != wanted else df
 
 
 def fit_encoded(encoded: DataFrame, encoder: CategoryEncoder, kind: str, **params) -> FittedModel:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tabstudy.operators import metrics
 from tabstudy.operators.features import CategoryEncoder
-from tabstudy.operators.models import FittedModel, encode, fit_encoded, spread
+from tabstudy.operators.models import FittedModel, encode, fit_encoded, sized
 from tabstudy.operators.sampling import oversample
 
 # The study's search grids, in grid order (ties go to the earlier candidate).
@@ -79,20 +79,26 @@ def cross_validate(
 ) -> TuningResult:
     """Mean held-out AUC per candidate over the folds of train (label, fold_col)."""
     grid = grid if grid is not None else GRIDS[kind]
+    # Concurrent fits share the cores, so a small fold table is packed into
+    # few partitions (fewer, larger tasks); a large one keeps its size share.
+    share = max(1, train.sparkSession.sparkContext.defaultParallelism // max(1, parallelism))
     prepared = []
     try:
         for k in range(folds):
             fit_rows = oversample(train.where(F.col(fold_col) != k), "label")
             encoder = CategoryEncoder.fit(fit_rows, categorical, numeric)
-            encoded = spread(encode(fit_rows, encoder)).persist(StorageLevel.MEMORY_AND_DISK)
-            held = spread(train.where(F.col(fold_col) == k)).persist(StorageLevel.MEMORY_AND_DISK)
+            encoded = sized(encode(fit_rows, encoder), at_least=share).persist(StorageLevel.MEMORY_AND_DISK)
+            held = sized(train.where(F.col(fold_col) == k), at_least=share).persist(StorageLevel.MEMORY_AND_DISK)
+            # Materialise both now, once, rather than in several fits at a time.
+            encoded.count()
+            held.count()
             prepared.append((encoded, held, encoder))
 
         def run(task):
             ci, k = task
             encoded, held, encoder = prepared[k]
             model = fit_encoded(encoded, encoder, kind, **grid[ci])
-            return ci, k, metrics.auc(model.score(held), "probability", "label").first()["auc"]
+            return ci, k, metrics.auc_value(model.score(held), "probability", "label")
 
         aucs: list[list[float | None]] = [[None] * folds for _ in grid]
         tasks = [(ci, k) for ci in range(len(grid)) for k in range(folds)]

@@ -145,11 +145,11 @@ def drive_outcome_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# -- reference SQL (DuckDB) ------------------------------------------------------
+# -- the same results in SQL (DuckDB) -------------------------------------------
 # The same results stated in SQL over a view per table, for tests.
 
 # Normalised text: trimmed of white space, non-breaking spaces included, lower case.
-NORMALIZED_Y_SQL = r"lower(regexp_replace(y, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'))"
+NORMALIZED_Y_SQL = r"lower(regexp_replace(y, '^[\t\n\x0b\f\r\p{Z}]+|[\t\n\x0b\f\r\p{Z}]+$', '', 'g'))"
 
 # Base rows, exact discrete quartiles, fences and clean rows, as CTEs.
 CLEAN_ROWS_CTE = """

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tabstudy.operators import explain, metrics
 from tabstudy.operators.models import FittedModel, fit, tree_shape
 from tabstudy.plans.context import Study, study
+from tabstudy.plans.sampling import SPLIT_ROWS_CTE
 from tabstudy.session import run_dir
 from tabstudy.sources import tables
 
@@ -267,3 +268,46 @@ def lead_scores_by_drive(spark: SparkSession, tables_dir: str) -> DataFrame:
         "mean_probability",
         F.coalesce("predicted_yes", F.lit(0)).alias("predicted_yes"),
     )
+
+
+# -- the same results in SQL (DuckDB) -------------------------------------------
+
+
+def _normalized(col: str) -> str:
+    return rf"lower(regexp_replace({col}, '^[\t\n\x0b\f\r\p{{Z}}]+|[\t\n\x0b\f\r\p{{Z}}]+$', '', 'g'))"
+
+
+# Category index over the oversampled training rows, for the four categorical columns in order.
+CATEGORY_INDEX_CTE = SPLIT_ROWS_CTE + """
+, cat_counts AS (
+""" + "\n  UNION ALL ".join(
+    f"SELECT {i} AS col_order, '{c}' AS column_name, {_normalized(c)} AS category, count(*) AS training_rows "
+    f"FROM oversampled GROUP BY 3"
+    for i, c in enumerate(("marital", "education", "housing", "contact"))
+) + """),
+indexed AS (
+  SELECT col_order, column_name, category, training_rows,
+    CAST(row_number() OVER (PARTITION BY column_name ORDER BY training_rows DESC, category ASC NULLS LAST) - 1 AS INTEGER) AS idx,
+    CAST(count(*) OVER (PARTITION BY column_name) AS INTEGER) AS k
+  FROM cat_counts),
+offsets AS (
+  SELECT column_name, CAST(coalesce(sum(k - 1) OVER (ORDER BY col_order ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS INTEGER) AS first_slot
+  FROM (SELECT DISTINCT col_order, column_name, k FROM indexed))
+"""
+
+INDEX_CATEGORIES_SQL = CATEGORY_INDEX_CTE + """
+SELECT column_name, category, training_rows, idx AS index FROM indexed
+"""
+
+ONE_HOT_ENCODE_SQL = CATEGORY_INDEX_CTE + """
+SELECT column_name, category, k - 1 AS block_size, CASE WHEN idx < k - 1 THEN idx END AS position FROM indexed
+"""
+
+FEATURE_SLOTS_SQL = CATEGORY_INDEX_CTE + """
+, total AS (SELECT CAST(sum(k - 1) AS INTEGER) AS n FROM (SELECT DISTINCT column_name, k FROM indexed))
+SELECT CAST(o.first_slot + i.idx AS INTEGER) AS slot, i.column_name, i.category
+FROM indexed i JOIN offsets o ON o.column_name = i.column_name WHERE i.idx < i.k - 1
+UNION ALL SELECT n, 'balance', NULL FROM total
+UNION ALL SELECT n + 1, 'duration', NULL FROM total
+UNION ALL SELECT n + 2, 'campaign', NULL FROM total
+"""

@@ -120,7 +120,7 @@ def rebalance_and_split_contacts(spark: SparkSession, tables_dir: str) -> DataFr
     )
 
 
-# -- reference SQL (DuckDB) ------------------------------------------------------
+# -- the same results in SQL (DuckDB) -------------------------------------------
 
 # Clean labelled rows with their split and fold, as CTEs after the clean rows.
 SPLIT_ROWS_CTE = CLEAN_ROWS_CTE + f"""

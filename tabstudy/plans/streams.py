@@ -80,11 +80,11 @@ def stream_apply_fixes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.read_fixed(spark, out, base.columns)
 
 
-# -- reference SQL (DuckDB) ------------------------------------------------------
+# -- the same results in SQL (DuckDB) -------------------------------------------
 # Once the stream is drained its tables equal these batch results.
 
 STREAM_CLASS_COUNTS_SQL = r"""
-SELECT CASE lower(regexp_replace(y, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'))
+SELECT CASE lower(regexp_replace(y, '^[\t\n\x0b\f\r\p{Z}]+|[\t\n\x0b\f\r\p{Z}]+$', '', 'g'))
          WHEN 'yes' THEN 'yes' WHEN 'no' THEN 'no' ELSE 'other' END AS label_text,
   count(*) AS rows
 FROM bank_contacts GROUP BY 1

@@ -144,15 +144,19 @@ def spread(df: DataFrame, at_least: int | None = None) -> DataFrame:
 
 
 def sized(df: DataFrame, rows_per_partition: int = 200_000, at_least: int = 1) -> DataFrame:
-    """df over about one partition per `rows_per_partition` rows, and at least `at_least`.
+    """Pack a small df into about one partition per `rows_per_partition` rows.
 
-    Small tables shrink to few partitions (fewer, larger tasks when many fits
-    share the cores); large tables keep at least their share of partitions.
-    Costs one count of df.
+    Many fits sharing the cores run best on few, larger tasks each.  Only
+    tables small enough to fit in no more partitions than the session has
+    cores are repacked (by a shuffle, so the work upstream keeps all its
+    tasks); larger tables keep their partitioning.  Costs one count of df.
     """
+    cores = df.sparkSession.sparkContext.defaultParallelism
     wanted = max(at_least, -(-df.count() // rows_per_partition))
-    # A shuffle, not coalesce: the work upstream keeps all its tasks.
-    return df.repartition(wanted) if df.rdd.getNumPartitions() != wanted else df
+    have = df.rdd.getNumPartitions()
+    if have < at_least or (wanted < have and wanted <= cores):
+        return df.repartition(wanted)
+    return df
 
 
 def fit_encoded(encoded: DataFrame, encoder: CategoryEncoder, kind: str, **params) -> FittedModel:

@@ -271,3 +271,41 @@ SELECT job, count(*) AS rows,
   CAST(count(*) FILTER (WHERE balance_out + duration_out + campaign_out > 0) AS DOUBLE) / count(*) AS flagged_share
 FROM flags GROUP BY job
 """
+
+
+def drive_window_breaches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per drive in the drives table: contacts, and contacts called outside the drive's dates.
+
+    A contact breaches when its call time is before the drive's start or after
+    its end (an open-ended drive has no end).  Contacts are joined to their
+    drive (one row per drive) and counted per drive; drive ids absent from the
+    drives table are left out.
+    """
+    d = tables.drives(spark, tables_dir).select("drive_id", "drive_name", "starts_at", "ends_at")
+    contacts = tables.contacts(spark, tables_dir).select("drive_id", "contacted_at")
+    joined = contacts.join(d.select("drive_id", "starts_at", "ends_at"), "drive_id")
+    outside = (F.col("contacted_at") < F.col("starts_at")) | (
+        F.col("ends_at").isNotNull() & (F.col("contacted_at") > F.col("ends_at"))
+    )
+    per_drive = joined.groupBy("drive_id").agg(
+        F.count(F.lit(1)).alias("contacts"), F.count_if(outside).alias("outside_window")
+    )
+    return d.join(per_drive, "drive_id", "left").select(
+        "drive_id",
+        "drive_name",
+        F.coalesce("contacts", F.lit(0)).alias("contacts"),
+        F.coalesce("outside_window", F.lit(0)).alias("outside_window"),
+        F.try_divide(F.col("outside_window").cast("double"), F.col("contacts")).alias("outside_share"),
+    )
+
+
+DRIVE_WINDOW_BREACHES_SQL = """
+SELECT d.drive_id, d.drive_name, coalesce(p.contacts, 0) AS contacts, coalesce(p.outside_window, 0) AS outside_window,
+  CASE WHEN p.contacts > 0 THEN CAST(p.outside_window AS DOUBLE) / p.contacts END AS outside_share
+FROM drives d
+LEFT JOIN (
+  SELECT c.drive_id, count(*) AS contacts,
+    count(*) FILTER (WHERE c.contacted_at < w.starts_at OR (w.ends_at IS NOT NULL AND c.contacted_at > w.ends_at)) AS outside_window
+  FROM bank_contacts c JOIN drives w ON w.drive_id = c.drive_id
+  GROUP BY c.drive_id) p ON p.drive_id = d.drive_id
+"""

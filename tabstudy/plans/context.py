@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tabstudy.functions.labels import binary_label
 from tabstudy.operators.features import CategoryEncoder
 from tabstudy.operators.models import FittedModel, fit, spread
-from tabstudy.operators.outliers import Fences, drop_outliers, fit_fences
+from tabstudy.operators.outliers import Fences, drop_outliers, fit_fences, row_loss
 from tabstudy.operators.sampling import assign_folds, assign_split, oversample, split_side
 from tabstudy.operators.tuning import TuningResult, cross_validate
 from tabstudy.session import run_dir
@@ -44,6 +44,8 @@ class Study:
         self.tables_dir = tables_dir.rstrip("/")
         self.spec = spec
         self._memo: dict[str, object] = {}
+        # Run folder of the clean table, once it is written.
+        self.clean_path: str | None = None
         # Concurrent fits during a model search: enough to keep the cores busy
         # while each fit runs its short jobs, bounded for large clusters.
         self.parallelism = min(8, max(2, spark.sparkContext.defaultParallelism))
@@ -81,11 +83,21 @@ class Study:
         return self._once("fences", lambda: fit_fences(self.base(), list(self.spec.outlier_columns)))
 
     def clean(self) -> DataFrame:
-        """Clean rows: record key and the model columns, as a written table."""
+        """Clean rows: record key and the model columns, as a written table.
+
+        The fences (q1, q3 and both bounds per column) and the share of base
+        rows lost are written beside the clean rows, in the same run folder.
+        """
+        return self._once("clean", self._write_clean)
+
+    def _write_clean(self) -> DataFrame:
         cols = [self.spec.key, *self.spec.model_columns]
-        return self._once(
-            "clean", lambda: self.write(drop_outliers(self.base(), self.fences()).select(*cols), "clean_contacts")
-        )
+        path = run_dir(self.spark, "clean_contacts")
+        spread(drop_outliers(self.base(), self.fences()).select(*cols)).write.parquet(f"{path}/rows")
+        self.fences().to_frame(self.spark).coalesce(1).write.parquet(f"{path}/fences")
+        row_loss(self.base(), self.fences()).coalesce(1).write.parquet(f"{path}/row_loss")
+        self.clean_path = path
+        return self.spark.read.parquet(f"{path}/rows")
 
     def labelled(self) -> DataFrame:
         """Clean rows with a numeric label; rows without one are left out."""

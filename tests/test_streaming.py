@@ -87,3 +87,35 @@ def test_stream_outlier_counts_equal_batch_flags(spark, data_dir, scratch):
     flagged = flag_outliers(s.base(), s.fences())
     for c in ("balance", "duration", "campaign"):
         assert got[c] == (flagged.count(), flagged.where(f"{c}_out = 1").count())
+
+
+def test_scores_are_written_once_across_restarts(spark, data_dir, scratch):
+    from tabstudy.operators.features import CategoryEncoder
+    from tabstudy.operators.models import fit
+
+    contacts = spark.read.parquet(f"{data_dir}/sf0.001/bank_contacts.parquet")
+    train = contacts.where("balance is not null and duration is not null").withColumn(
+        "label", F.when(F.col("duration") > 300, 1.0).otherwise(0.0)
+    )
+    enc = CategoryEncoder.fit(train, ["marital", "contact"], ["balance", "duration", "campaign"])
+    model = fit(train, enc, "logistic")
+    _split_into_files(_numbered(contacts), f"{scratch}/src", 3)
+    out = f"{scratch}/out"
+    for pattern in ("rows_000.parquet", "rows_*.parquet", "rows_*.parquet"):
+        jobs.score_rows(jobs.file_stream(spark, f"{scratch}/src", pattern, contacts.schema, 1), model, ["record_id", "loaded_at"], out)
+    scores = spark.read.parquet(f"{out}/scores")
+    assert scores.count() == contacts.count()
+    nulls = scores.where("probability is null").count()
+    assert nulls == contacts.where("balance is null or duration is null").count()
+
+
+def test_null_audit_survives_a_restart(spark, data_dir, scratch):
+    contacts = spark.read.parquet(f"{data_dir}/sf0.001/bank_contacts.parquet")
+    _split_into_files(_numbered(contacts), f"{scratch}/src", 3)
+    out = f"{scratch}/out"
+    jobs.null_audit(jobs.file_stream(spark, f"{scratch}/src", "rows_000.parquet", contacts.schema, 1), out)
+    jobs.null_audit(jobs.file_stream(spark, f"{scratch}/src", "rows_*.parquet", contacts.schema, 1), out)
+    got = {r["column_name"]: (r["null_count"], r["rows"]) for r in spark.read.parquet(f"{out}/audit").collect()}
+    n = contacts.count()
+    for c in contacts.columns:
+        assert got[c] == (contacts.where(F.col(c).isNull()).count(), n)

@@ -66,3 +66,15 @@ def test_unseen_categories_fill_no_slot(spark, tables):
     )
     rows = spark.createDataFrame([("zzz", 3)], "c string, n int").select(enc.feature_array().alias("f")).first()
     assert rows["f"] == [0.0, 3.0]
+
+
+def test_clean_step_records_fences_and_loss(spark, tables):
+    from tabstudy.plans import cleaning
+    from tabstudy.plans.context import study
+
+    s = study(spark, tables)
+    s.clean()
+    fences = spark.read.parquet(f"{s.clean_path}/fences").collect()
+    assert sorted(r["column_name"] for r in fences) == ["balance", "campaign", "duration"]
+    kept = spark.read.parquet(f"{s.clean_path}/row_loss").first()
+    assert kept["loss"] == cleaning.outlier_row_loss(spark, tables).first()["loss"]

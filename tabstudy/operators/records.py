@@ -9,8 +9,10 @@ task; the join afterwards sees one row per key on each side.
 Applying fixes is order-independent by construction: per record and value
 column the last non-null upsert value wins (``max_by`` over the correction
 order), and any delete removes the record, because fixes after a delete are
-ignored and fixes before it no longer matter.  Re-applying the same fixes
-therefore changes nothing, and fixes may arrive in any order.
+ignored and fixes before it no longer matter.  Fixes reduce to a small state
+per record (deleted or not; per column the latest value and its order), and
+states merge associatively, so fixes may arrive in any order and in any
+number of batches, and re-applying the same fixes changes nothing.
 """
 
 from __future__ import annotations
@@ -36,30 +38,42 @@ def _fix_order() -> Column:
     return F.struct(F.col("fixed_at"), F.col("fix_id"))
 
 
-def fix_summary(fixes: DataFrame, key: str = "record_id", values: tuple[str, ...] = FIX_VALUES) -> DataFrame:
-    """Per record: deleted (any delete) and the last non-null upsert value per column."""
+def fix_state(fixes: DataFrame, key: str = "record_id", values: tuple[str, ...] = FIX_VALUES) -> DataFrame:
+    """Per record: whether any fix deletes it, and per value column the last non-null
+    upsert value with its correction order (fixed_at, fix_id)."""
     upsert = F.col("op") == "upsert"
     aggs = [F.max(F.col("op") == "delete").alias("__deleted")]
     for c in values:
         order = F.when(upsert & F.col(c).isNotNull(), _fix_order())
-        aggs.append(F.max_by(F.col(c), order).alias(f"__new_{c}"))
+        aggs += [F.max_by(F.col(c), order).alias(f"__new_{c}"), F.max(order).alias(f"__ord_{c}")]
     return fixes.groupBy(key).agg(*aggs)
 
 
-def apply_fixes(
+def merge_fix_states(states: DataFrame, key: str = "record_id", values: tuple[str, ...] = FIX_VALUES) -> DataFrame:
+    """Combine fix states of the same records (from earlier and later fixes) into one.
+
+    Associative, commutative and idempotent: merging a state with itself, or
+    merging in any order, gives the same state.
+    """
+    aggs = [F.max("__deleted").alias("__deleted")]
+    for c in values:
+        aggs += [F.max_by(f"__new_{c}", f"__ord_{c}").alias(f"__new_{c}"), F.max(f"__ord_{c}").alias(f"__ord_{c}")]
+    return states.groupBy(key).agg(*aggs)
+
+
+def apply_fix_state(
     current: DataFrame,
-    fixes: DataFrame,
+    state: DataFrame,
     key: str = "record_id",
     values: tuple[str, ...] = FIX_VALUES,
     keep_deleted: bool = False,
 ) -> DataFrame:
-    """Current records after the fixes: upserts set given values, deletes remove.
+    """Current records with a fix state applied: given values set, deleted records removed.
 
-    Fixes naming unknown records change nothing.  With keep_deleted, deleted
-    records stay as tombstones flagged in a boolean ``deleted`` column.
+    With keep_deleted, deleted records stay as tombstones flagged in a boolean
+    ``deleted`` column.
     """
-    summary = fix_summary(fixes, key, values)
-    merged = current.join(summary, key, "left")
+    merged = current.join(state.select(key, "__deleted", *[f"__new_{c}" for c in values]), key, "left")
     deleted = F.coalesce(F.col("__deleted"), F.lit(False))
     out = []
     for c in current.columns:
@@ -69,6 +83,20 @@ def apply_fixes(
     return merged.where(~deleted).select(*out)
 
 
+def apply_fixes(
+    current: DataFrame,
+    fixes: DataFrame,
+    key: str = "record_id",
+    values: tuple[str, ...] = FIX_VALUES,
+    keep_deleted: bool = False,
+) -> DataFrame:
+    """Current records after the fixes: upserts set given values, deletes remove.
+
+    Fixes naming unknown records change nothing.
+    """
+    return apply_fix_state(current, fix_state(fixes, key, values), key, values, keep_deleted)
+
+
 def unknown_fixes(current: DataFrame, fixes: DataFrame, key: str = "record_id") -> DataFrame:
     """Fixes whose record is not among the current records."""
     return fixes.join(current.select(key), key, "left_anti")

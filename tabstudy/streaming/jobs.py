@@ -212,14 +212,18 @@ def apply_fixes_stream(
 ) -> None:
     """Merge arriving fixes into the records, in correction order whatever the arrival order.
 
-    The base records are written once, bucketed by key.  Each micro-batch
-    adds its fixes to a fix history (one folder per batch id) and recomputes
-    the touched buckets from the base records and the whole history of those
-    buckets, so late fixes take their place in fixed_at order, a delete stays
-    final and a replayed batch changes nothing.
+    The base records are written once, bucketed by key.  A fix state per
+    record (deleted or not, and per column the latest non-null value with its
+    correction order) is kept, bucketed the same way.  Each micro-batch merges
+    its fixes into the state of the buckets it touches and recomputes those
+    buckets' records from the base records and the new state: late fixes take
+    their place in fixed_at order, a delete stays final, and a replayed batch
+    changes nothing, because merging the same fixes again gives the same state.
+    The state holds one row per fixed record, whatever the number of fixes.
     """
     spark = base.sparkSession
-    base_path, history, table, rejects = f"{out}/base", f"{out}/history", f"{out}/contacts", f"{out}/rejected_fixes"
+    base_path, state_path = f"{out}/base", f"{out}/fix_state"
+    table, rejects = f"{out}/contacts", f"{out}/rejected_fixes"
     if not _exists(spark, base_path):
         _bucketed(base, key, buckets).write.partitionBy(BUCKET).parquet(base_path)
         spark.read.parquet(base_path).withColumn("deleted", F.lit(False)).write.partitionBy(BUCKET).parquet(table)
@@ -227,23 +231,30 @@ def apply_fixes_stream(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        arrived = _bucketed(batch, key, buckets)
-        arrived.write.mode("overwrite").parquet(_per_batch(history, batch_id))
         known_base = s.read.parquet(base_path)
         records.unknown_fixes(known_base.select(key), batch).write.mode("overwrite").parquet(
             _per_batch(rejects, batch_id)
         )
+        arrived = _bucketed(records.fix_state(batch, key), key, buckets)
         touched = _touched(arrived)
         if not touched:
             return
-        held = known_base.where(F.col(BUCKET).isin(touched))
-        seen = s.read.parquet(history).where(F.col(BUCKET).isin(touched)).drop("batch_id").dropDuplicates(["fix_id"])
-        # Deleted records stay as tombstones, so a bucket whose records are
-        # all deleted still has a partition that replaces the old one.
-        def merged() -> DataFrame:
-            return records.apply_fixes(held.select(*cols, BUCKET), seen.drop(BUCKET), keep_deleted=True)
-
-        _stage_then_replace(s, merged, _per_batch(f"{out}/staging", batch_id), table)
+        stage = _per_batch(f"{out}/staging", batch_id)
+        if not _exists(s, f"{stage}/records/_SUCCESS"):
+            states = arrived
+            if _exists(s, state_path):
+                held = s.read.parquet(state_path).where(F.col(BUCKET).isin(touched))
+                states = held.select(*arrived.columns).unionByName(arrived)
+            merged_state = records.merge_fix_states(states.drop(BUCKET), key)
+            _bucketed(merged_state, key, buckets).write.mode("overwrite").partitionBy(BUCKET).parquet(f"{stage}/state")
+            state = s.read.parquet(f"{stage}/state")
+            # Deleted records stay as tombstones, so a bucket whose records are
+            # all deleted still has a partition that replaces the old one.
+            held_base = known_base.where(F.col(BUCKET).isin(touched)).select(*cols, BUCKET)
+            fixed = records.apply_fix_state(held_base, state.drop(BUCKET), key, keep_deleted=True)
+            fixed.write.mode("overwrite").partitionBy(BUCKET).parquet(f"{stage}/records")
+        _replace_buckets(s.read.parquet(f"{stage}/state"), state_path)
+        _replace_buckets(s.read.parquet(f"{stage}/records"), table)
 
     run_to_end(fixes.writeStream.foreachBatch(write), f"{out}/checkpoint")
 

@@ -84,3 +84,16 @@ def test_current_record_is_latest_load(spark):
     )
     got = sorted((r["record_id"], r["v"]) for r in records.current_records(df, "record_id", "loaded_at").collect())
     assert got == [(1, 6), (2, 9)]
+
+
+def test_fix_states_merge_in_any_split_and_order(spark, data_dir):
+    tables = f"{data_dir}/sf0.001"
+    contacts = spark.read.parquet(f"{tables}/bank_contacts.parquet")
+    fixes = spark.read.parquet(f"{tables}/contact_fixes.parquet")
+    current = records.current_records(contacts, "record_id", "loaded_at")
+    want = records.apply_fixes(current, fixes)
+    early, late = fixes.where("fix_id % 2 = 0"), fixes.where("fix_id % 2 = 1")
+    states = records.fix_state(late).unionByName(records.fix_state(early)).unionByName(records.fix_state(late))
+    got = records.apply_fix_state(current, records.merge_fix_states(states))
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0

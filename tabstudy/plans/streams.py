@@ -8,7 +8,6 @@ Started again on the same run folder, a job resumes from its checkpoint.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tabstudy.operators.models import FittedModel
 from tabstudy.plans.cleaning import CLEAN_ROWS_CTE

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabstudy.llm import decontaminate, language, licenses, simhash
+from tabstudy.llm import archive, credentials, decontaminate, language, licenses, neighbours, privacy, simhash
+from tabstudy.llm.spans import of_kinds, ordered, written
 from tabstudy.session import read_table
 
 
@@ -63,3 +64,38 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
         listed(F.concat(base, more)).alias("labels"),
         F.when(F.size("places") > 0, 1.0).otherwise(F.coalesce(F.array_max(whole), F.lit(0.0))).alias("score"),
     )
+
+
+def _counted(spans: DataFrame, kinds: list[str], base_kinds: list[str], start_first: bool) -> DataFrame:
+    """Per document the number of spans of each base kind, a digest of these spans, and all spans as text."""
+    listed = spans.select("row.doc_id", ordered(F.col("spans"), kinds, start_first).alias("spans"))
+    return listed.select(
+        "doc_id",
+        *(F.size(of_kinds(F.col("spans"), [k])).cast("long").alias(f"n_{k}") for k in base_kinds),
+        F.sha2(written(of_kinds(F.col("spans"), base_kinds)).cast("binary"), 256).alias("base_sha256"),
+        written(F.col("spans")).alias("spans"),
+    )
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document where personal data and the words that reveal it stand."""
+    found = privacy.find_personal_data(read_table(spark, tables_dir, "documents"), keep=["doc_id"])
+    return _counted(found, privacy.KINDS, privacy.BASE_KINDS, start_first=False)
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document where passwords, keys and random strings stand."""
+    found = credentials.find_secrets(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return _counted(found, credentials.KINDS, credentials.BASE_KINDS, start_first=True)
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive all pages, then read the archive's index: each page's record type, payload size and digest."""
+    index = archive.read_index(archive.write_archive(read_table(spark, tables_dir, "pages"), revisit_from=0))
+    return index.select(F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector, by cosine."""
+    found = neighbours.nearest(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")

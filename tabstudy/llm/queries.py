@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabstudy.llm import archive, credentials, decontaminate, language, licenses, neighbours, privacy, simhash
+from tabstudy.llm import archive, credentials, decontaminate, language, licenses, lines, neighbours, privacy, segment, simhash
 from tabstudy.llm.spans import of_kinds, ordered, written
 from tabstudy.session import read_table
 
@@ -99,3 +99,16 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth vector, by cosine."""
     found = neighbours.nearest(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document its text without lines that are equal to an earlier line or one word away from it."""
+    found = lines.dedup_lines(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return found.select("row.doc_id", "text", "n_lines", "n_kept")
+
+
+def sampled_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two distinct random segmentations of every document, for training that is robust to how words are cut."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = segment.encode(docs, segment.load_vocabulary(), k=2)
+    return found.select("row.doc_id", "sample", "pieces", "log_probability", "log_inclusion")

@@ -23,11 +23,6 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Running counts over distinct scores are taken per range of scores; each
-# range is ordered in one task.  Ranges are sized to hold about this many
-# distinct scores, within these bounds on their number.
-SCORES_PER_RANGE = 1_000_000
-MIN_RANGES, MAX_RANGES = 16, 4096
 # Rank accuracy of the quantile sketches that place range and bin edges.
 EDGE_ACCURACY = 10_000
 
@@ -36,31 +31,11 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _edges(df: DataFrame, score: str, parts: int | None) -> list[float]:
-    """Sorted distinct inner edges that cut df's score into about `parts` ranges.
-
-    With parts None the number follows the row count: about
-    SCORES_PER_RANGE rows per range, within MIN_RANGES and MAX_RANGES.  The
-    count comes with the coarsest edges; finer edges cost a second pass only
-    when the rows need more ranges.
-    """
-
-    def cut(n_parts: int):
-        probs = [i / n_parts for i in range(1, n_parts)]
-        return df.agg(F.percentile_approx(score, probs, EDGE_ACCURACY).alias("e")).first()
-
-    if parts is None:
-        n = df.count()
-        if n <= SCORES_PER_RANGE:
-            # Few enough scores to order in one task: one range, no edges.
-            return []
-        wanted = min(MAX_RANGES, max(MIN_RANGES, -(-n // SCORES_PER_RANGE)))
-        got = cut(wanted)["e"]
-    elif parts <= 1:
-        return []
-    else:
-        got = cut(parts)["e"]
-    return sorted({float(v) for v in got}) if got else []
+def _edges(df: DataFrame, score: str, parts: int) -> list[float]:
+    """Sorted distinct inner edges that cut df's score into at most `parts` ranges."""
+    probs = [i / parts for i in range(1, parts)]
+    got = df.agg(F.percentile_approx(score, probs, EDGE_ACCURACY).alias("e")).first()["e"] if probs else None
+    return sorted({float(v) for v in got or []})
 
 
 def with_range(df: DataFrame, score: str, edges: list[float], out: str) -> DataFrame:
@@ -90,21 +65,12 @@ def running_below(counts: DataFrame, ranges: int | None = None) -> DataFrame:
     """Add pos_below and neg_below: counts of rows with a strictly lower score.
 
     counts has one row per distinct score.  Ranges are cut at approximate
-    quantiles of the distinct scores, about SCORES_PER_RANGE scores each; each
-    range is ordered in its own task, and the per-range totals (one row per
-    range) in one more.
+    quantiles of the distinct scores, by default one for each shuffle partition
+    of the session; each range is ordered in its own task, and the per-range
+    totals (one row per range) in one more.
     """
+    ranges = ranges or int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     edges = _edges(counts, "score", ranges)
-    if not edges:
-        # One range (its size is checked above): a single ordered window.
-        before = Window.orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
-        return counts.select(
-            "score",
-            "pos",
-            "neg",
-            F.coalesce(F.sum("pos").over(before), F.lit(0)).alias("pos_below"),
-            F.coalesce(F.sum("neg").over(before), F.lit(0)).alias("neg_below"),
-        )
     ranged = with_range(counts, "score", edges, "range")
     totals = ranged.groupBy("range").agg(F.sum("pos").alias("rpos"), F.sum("neg").alias("rneg"))
     # One row per range: a bounded table, ordered in one task and broadcast.
@@ -136,9 +102,10 @@ def _auc_from_below(below: DataFrame) -> DataFrame:
     agg = below.agg(
         F.coalesce(F.sum("pos"), F.lit(0)).cast("bigint").alias("positives"),
         F.coalesce(F.sum("neg"), F.lit(0)).cast("bigint").alias("negatives"),
-        F.sum(F.col("pos") * F.col("neg_below") + F.col("pos") * F.col("neg") * 0.5).alias("wins"),
+        # As doubles: products of counts leave the range of 64-bit integers.
+        F.sum(F.col("pos").cast("double") * (F.col("neg_below") + F.col("neg") * 0.5)).alias("wins"),
     )
-    pairs = (F.col("positives") * F.col("negatives")).cast("double")
+    pairs = F.col("positives").cast("double") * F.col("negatives")
     auc = F.when(pairs > 0, F.col("wins") / pairs)
     return agg.select("positives", "negatives", auc.alias("auc"))
 
@@ -174,11 +141,10 @@ def _binned(scored: DataFrame, score: Column | str, label: Column | str, bins: i
     # Edges at row quantiles: a bin holds about 1/bins of the rows unless a
     # single score holds more, and such a score is an exact tie anyway.
     edges = _edges(rows, "score", bins)
-    counts = score_counts(rows, "score", "label")
     per_bin = (
-        with_range(counts, "score", edges, "bin")
+        with_range(rows, "score", edges, "bin")
         .groupBy("bin")
-        .agg(F.min("score").alias("score"), F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+        .agg(F.min("score").alias("score"), F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg"))
     )
     # At most `bins` rows: ordered in one task.
     before = Window.orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
@@ -246,12 +212,12 @@ def evaluate(scored: DataFrame, score: str = "probability", label: str = "label"
 
 
 def auc_value(scored: DataFrame, score: str = "probability", label: str = "label") -> float | None:
-    """Exact AUC of scored rows as a number; the two columns are kept for its few jobs."""
-    kept = scored.select(score, label).persist(StorageLevel.MEMORY_AND_DISK)
+    """Exact AUC of scored rows as a number; the counts per score are kept for its few jobs."""
+    counts = score_counts(scored, score, label).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return auc(kept, score, label).first()["auc"]
+        return _auc_from_below(running_below(counts)).first()["auc"]
     finally:
-        kept.unpersist()
+        counts.unpersist()
 
 
 def majority_share(df: DataFrame, label: str = "label") -> float | None:

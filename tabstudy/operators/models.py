@@ -88,7 +88,8 @@ class FittedModel:
         Rows with a missing numeric input get null probability and prediction.
         """
         if self.kind == "logistic":
-            prob = F.lit(1.0) / (F.lit(1.0) + F.exp(-self.margin()))
+            # The margin leaves out inputs of weight 0, and a null there is a missing input all the same.
+            prob = F.when(self.encoder.complete(), F.lit(1.0) / (F.lit(1.0) + F.exp(-self.margin())))
             out = df.withColumn("probability", prob)
             return out.withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
         # Rows with a missing numeric get a placeholder vector so every row is
@@ -132,31 +133,13 @@ def encode(rows: DataFrame, encoder: CategoryEncoder) -> DataFrame:
     return usable.select(array_to_vector(encoder.feature_array()).alias("features"), "label")
 
 
-def spread(df: DataFrame, at_least: int | None = None) -> DataFrame:
-    """df over at least `at_least` partitions (default: the session's cores).
+def repacked(df: DataFrame, partitions: int | None) -> DataFrame:
+    """df in so many partitions; None leaves them as they are.
 
-    Iterative solvers run one task per partition in every pass; a small table
-    read back from one file would otherwise train on a single core.  Large
-    inputs already have more partitions and are left as they are.
+    Solvers run one task per partition in every pass, so a small table that comes
+    from one file trains on one core unless a number is given.
     """
-    wanted = at_least or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(wanted) if df.rdd.getNumPartitions() < wanted else df
-
-
-def sized(df: DataFrame, rows_per_partition: int = 200_000, at_least: int = 1) -> DataFrame:
-    """Pack a small df into about one partition per `rows_per_partition` rows.
-
-    Many fits sharing the cores run best on few, larger tasks each.  Only
-    tables small enough to fit in no more partitions than the session has
-    cores are repacked (by a shuffle, so the work upstream keeps all its
-    tasks); larger tables keep their partitioning.  Costs one count of df.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    wanted = max(at_least, -(-df.count() // rows_per_partition))
-    have = df.rdd.getNumPartitions()
-    if have < at_least or (wanted < have and wanted <= cores):
-        return df.repartition(wanted)
-    return df
+    return df.repartition(partitions) if partitions else df
 
 
 def fit_encoded(encoded: DataFrame, encoder: CategoryEncoder, kind: str, **params) -> FittedModel:
@@ -165,13 +148,13 @@ def fit_encoded(encoded: DataFrame, encoder: CategoryEncoder, kind: str, **param
     return FittedModel(kind, encoder, model, {**DEFAULTS[kind], **params})
 
 
-def fit(train: DataFrame, encoder: CategoryEncoder, kind: str, **params) -> FittedModel:
+def fit(train: DataFrame, encoder: CategoryEncoder, kind: str, partitions: int | None = None, **params) -> FittedModel:
     """Fit one model on training rows encoded by encoder; rows need a label.
 
     The encoded rows are kept in memory (spilling to disk) while the solver
     iterates over them, and released afterwards.
     """
-    encoded = spread(encode(train, encoder)).persist(StorageLevel.MEMORY_AND_DISK)
+    encoded = repacked(encode(train, encoder), partitions).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return fit_encoded(encoded, encoder, kind, **params)
     finally:

@@ -17,8 +17,8 @@ Instead the exact path runs in two distributed passes:
 
 Only the bracket's distinct values are ever ordered in one task, and the
 bracket shrinks as the requested rank error shrinks.  If a bracket ever misses
-(the sketch's bound is probabilistic in the merge), that quantile is recomputed
-over the whole column, so the answer is always exact.
+(the sketch's bound is probabilistic in the merge), both passes are repeated
+with a wider one, so the answer is always exact.
 """
 
 from __future__ import annotations
@@ -52,7 +52,17 @@ def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float]) -> dict[
     """Exact discrete quantiles, ``{column: [value per p]}``; None for no values."""
     spark = df.sparkSession
     long = long_values(df, cols)
-    eps = 2.0 / BRACKET_ACCURACY
+    result: dict[str, list[float | None]] = {c: [None] * len(probs) for c in cols}
+    eps, open_ = 2.0 / BRACKET_ACCURACY, None
+    while open_ is None or open_:
+        wanted = _brackets(long, cols, probs, eps)
+        open_ = {item[:2] for item in _solve(spark, long, [w for w in wanted if open_ is None or w[:2] in open_], result, probs)}
+        eps *= 8
+    return result
+
+
+def _brackets(long: DataFrame, cols: list[str], probs: list[float], eps: float) -> list[tuple]:
+    """(column, p, rank, low, high) for every quantile of a column with values."""
     sides = []
     for p in probs:
         sides += [max(0.0, p - eps), min(1.0, p + eps)]
@@ -62,7 +72,6 @@ def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float]) -> dict[
         .agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("value", sides, BRACKET_ACCURACY).alias("approx"))
         .collect()
     }
-    result: dict[str, list[float | None]] = {c: [None] * len(probs) for c in cols}
     wanted = []
     for c in cols:
         if c not in summary:
@@ -70,16 +79,13 @@ def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float]) -> dict[
         n, approx = summary[c]
         for i, p in enumerate(probs):
             wanted.append((c, float(p), rank_of(p, n), float(approx[2 * i]), float(approx[2 * i + 1])))
-    if not wanted:
-        return result
-    missing = _solve(spark, long, wanted, result, probs)
-    if missing:
-        # Brackets that missed: answer those over the whole column.
-        _solve(spark, long, [(c, p, k, None, None) for c, p, k, _, _ in missing], result, probs)
-    return result
+    return wanted
 
 
 def _solve(spark: SparkSession, long: DataFrame, wanted, result, probs) -> list:
+    """Fill in the quantiles whose bracket holds them; return the others."""
+    if not wanted:
+        return []
     schema = T.StructType(
         [
             T.StructField("column_name", T.StringType()),

@@ -5,7 +5,7 @@ themselves only, and measured by exact AUC (on the positive-class
 probability) on fold k as it is.  Folds come from the record key's hash, so
 every copy of a record sits in one fold and no copy leaks into its own
 validation fold.  The encoders are fitted once per fold and shared by all
-candidates, and the fold tables are kept in memory for the whole search.
+candidates, and one fold's tables are kept at a time.
 Fits run concurrently on a small thread pool, each as its own Spark jobs.
 
 The winner has the highest mean AUC, ties going to the earlier candidate in
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tabstudy.operators import metrics
 from tabstudy.operators.features import CategoryEncoder
-from tabstudy.operators.models import FittedModel, encode, fit_encoded, sized
+from tabstudy.operators.models import encode, fit_encoded, repacked
 from tabstudy.operators.sampling import oversample
 
 # The study's search grids, in grid order (ties go to the earlier candidate).
@@ -76,46 +76,35 @@ def cross_validate(
     folds: int = 5,
     fold_col: str = "fold",
     parallelism: int = 4,
+    partitions: int | None = None,
 ) -> TuningResult:
-    """Mean held-out AUC per candidate over the folds of train (label, fold_col)."""
+    """Mean held-out AUC per candidate over the folds of train (label, fold_col).
+
+    One fold is prepared, serves all its candidates and is released before the
+    next.  ``partitions`` repacks its tables; by default they keep their own.
+    """
     grid = grid if grid is not None else GRIDS[kind]
-    # Concurrent fits share the cores, so a small fold table is packed into
-    # few partitions (fewer, larger tasks); a large one keeps its size share.
-    share = max(1, train.sparkSession.sparkContext.defaultParallelism // max(1, parallelism))
-    prepared = []
-    try:
-        for k in range(folds):
-            fit_rows = oversample(train.where(F.col(fold_col) != k), "label")
-            encoder = CategoryEncoder.fit(fit_rows, categorical, numeric)
-            encoded = sized(encode(fit_rows, encoder), at_least=share).persist(StorageLevel.MEMORY_AND_DISK)
-            held = sized(train.where(F.col(fold_col) == k), at_least=share).persist(StorageLevel.MEMORY_AND_DISK)
+    aucs: list[list[float | None]] = [[None] * folds for _ in grid]
+    for k in range(folds):
+        fit_rows = oversample(train.where(F.col(fold_col) != k), "label")
+        encoder = CategoryEncoder.fit(fit_rows, categorical, numeric)
+        encoded = repacked(encode(fit_rows, encoder), partitions).persist(StorageLevel.MEMORY_AND_DISK)
+        held = repacked(train.where(F.col(fold_col) == k), partitions).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
             # Materialise both now, once, rather than in several fits at a time.
             encoded.count()
             held.count()
-            prepared.append((encoded, held, encoder))
-
-        def run(task):
-            ci, k = task
-            encoded, held, encoder = prepared[k]
-            model = fit_encoded(encoded, encoder, kind, **grid[ci])
-            return ci, k, metrics.auc_value(model.score(held), "probability", "label")
-
-        aucs: list[list[float | None]] = [[None] * folds for _ in grid]
-        tasks = [(ci, k) for ci in range(len(grid)) for k in range(folds)]
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            for ci, k, a in pool.map(run, tasks):
-                aucs[ci][k] = a
-    finally:
-        for encoded, held, _ in prepared:
+
+            def run(params: dict) -> float | None:
+                model = fit_encoded(encoded, encoder, kind, **params)
+                return metrics.auc_value(model.score(held), "probability", "label")
+
+            with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+                for ci, a in enumerate(pool.map(run, grid)):
+                    aucs[ci][k] = a
+        finally:
             encoded.unpersist()
             held.unpersist()
     result = TuningResult(kind, grid, aucs, 0)
     result.best_index = pick_best(result.mean_aucs)
     return result
-
-
-def refit_best(result: TuningResult, oversampled: DataFrame, encoder: CategoryEncoder) -> FittedModel:
-    """The winning candidate fitted on all oversampled training rows."""
-    from tabstudy.operators.models import fit
-
-    return fit(oversampled, encoder, result.kind, **result.best)

@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 
 from tabstudy.functions.labels import binary_label
 from tabstudy.operators.features import CategoryEncoder
-from tabstudy.operators.models import FittedModel, fit, spread
+from tabstudy.operators.models import FittedModel, fit
 from tabstudy.operators.outliers import Fences, drop_outliers, fit_fences, row_loss
 from tabstudy.operators.sampling import assign_folds, assign_split, oversample, split_side
 from tabstudy.operators.tuning import TuningResult, cross_validate
-from tabstudy.session import run_dir
+from tabstudy.session import run_dir, table_path, table_state
 from tabstudy.sources import tables
 from tabstudy.spec import CONTACTS, StudySpec
 
@@ -30,17 +30,26 @@ _LOCK = threading.Lock()
 
 
 def study(spark: SparkSession, tables_dir: str, spec: StudySpec = CONTACTS) -> "Study":
-    """The session's study of the tables in tables_dir."""
-    key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"), spec)
+    """The session's study of the tables in tables_dir; a changed contact table starts a new one."""
+    state = table_state(spark, table_path(tables_dir, tables.CONTACTS))
+    key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"), spec, state)
     with _LOCK:
         if key not in _STUDIES:
             _STUDIES[key] = Study(spark, tables_dir, spec)
         return _STUDIES[key]
 
 
+def study_of(rows: DataFrame, spec: StudySpec) -> "Study":
+    """A study of any table, whose column roles ``spec`` names."""
+    return Study(rows.sparkSession, "", spec, rows)
+
+
 class Study:
-    def __init__(self, spark: SparkSession, tables_dir: str, spec: StudySpec):
+    """The steps of one study: of the contacts in a tables folder, or of any table given as ``rows``."""
+
+    def __init__(self, spark: SparkSession, tables_dir: str, spec: StudySpec, rows: DataFrame | None = None):
         self.spark = spark
+        self.rows = rows
         self.tables_dir = tables_dir.rstrip("/")
         self.spec = spec
         self._memo: dict[str, object] = {}
@@ -58,19 +67,15 @@ class Study:
             return self._memo[name]
 
     def write(self, df: DataFrame, name: str) -> DataFrame:
-        """Write df as a Parquet table in a new run folder and read it back.
-
-        The table gets at least one file per core, so the jobs that read it
-        (model fits above all) run on every core even when it is small.
-        """
+        """Write df as a Parquet table in a new run folder and read it back."""
         path = run_dir(self.spark, name)
-        spread(df).write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
     # -- loading and cleaning ----------------------------------------------
 
     def contacts(self) -> DataFrame:
-        return tables.contacts(self.spark, self.tables_dir)
+        return tables.contacts(self.spark, self.tables_dir) if self.rows is None else self.rows
 
     def base(self) -> DataFrame:
         """Contacts whose balance is zero or more; null balances go too."""
@@ -93,7 +98,7 @@ class Study:
     def _write_clean(self) -> DataFrame:
         cols = [self.spec.key, *self.spec.model_columns]
         path = run_dir(self.spark, "clean_contacts")
-        spread(drop_outliers(self.base(), self.fences()).select(*cols)).write.parquet(f"{path}/rows")
+        drop_outliers(self.base(), self.fences()).select(*cols).write.parquet(f"{path}/rows")
         self.fences().to_frame(self.spark).coalesce(1).write.parquet(f"{path}/fences")
         row_loss(self.base(), self.fences()).coalesce(1).write.parquet(f"{path}/row_loss")
         self.clean_path = path

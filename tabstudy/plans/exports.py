@@ -9,17 +9,17 @@ from tabstudy.session import run_dir
 from tabstudy.sources import exports, tables
 
 
-def ingest_contact_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_contact_exports(spark: SparkSession, tables_dir: str, run_folder: str | None = None) -> DataFrame:
     """Typed contact rows of every valid export line; invalid lines are quarantined.
 
-    Valid rows go to a contacts table and rejected lines (with their reason)
-    to a quarantine table, each partitioned by source file so a rerun on the
-    same files replaces rather than adds.  Returns the contacts table.
+    Both go to one table, partitioned by source file, so a rerun on the same
+    files and the same ``run_folder`` replaces rather than adds.  Returns the
+    contacts; ``exports.read_quarantine`` gives the rejected lines.
     """
-    out = run_dir(spark, "export_ingest")
+    out = f"{run_folder or run_dir(spark, 'export_ingest')}/lines"
     parsed = exports.parse_lines(tables.export_lines(spark, tables_dir))
-    exports.write_ingest(parsed, f"{out}/contacts", f"{out}/quarantine")
-    return exports.read_ingested(spark, f"{out}/contacts")
+    exports.write_ingest(parsed, out)
+    return exports.read_ingested(spark, out)
 
 
 def export_quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from tabstudy.operators import explain, metrics
 from tabstudy.operators.models import FittedModel, fit, tree_shape
-from tabstudy.plans.context import Study, study
+from tabstudy.plans.context import Study, study, study_of
+from tabstudy.plans.exports import ingest_contact_exports
 from tabstudy.plans.sampling import SPLIT_ROWS_CTE
 from tabstudy.session import run_dir
 from tabstudy.sources import tables
+from tabstudy.spec import CONTACTS
 
 KINDS = ("logistic", "tree", "boosted")
 
@@ -87,6 +89,13 @@ def _study_frame(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
     return spark.createDataFrame(rows, "split string, rows bigint, auc double, accuracy double")
 
 
+def export_campaign_study(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """AUC and accuracy of the three models, fitted and tested on the branches' CSV exports alone."""
+    s = study_of(ingest_contact_exports(spark, tables_dir), CONTACTS)
+    rows = [(kind, *r) for kind in KINDS for r in _split_report(spark, s, s.model(kind))]
+    return spark.createDataFrame(rows, "model string, split string, rows bigint, auc double, accuracy double")
+
+
 def logistic_campaign_study(spark: SparkSession, tables_dir: str) -> DataFrame:
     """AUC and accuracy of the study's regression on train and test."""
     return _study_frame(spark, tables_dir, "logistic")
@@ -104,6 +113,7 @@ def boosted_campaign_study(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _tuning_rows(s: Study, kind: str) -> list[tuple]:
     result = s.tuning(kind)
+    s.tuned(kind)  # refits the winner and saves it with its encoders
     return [
         (c, m, i == result.best_index) for i, (c, m) in enumerate(zip(result.candidates, result.mean_aucs))
     ]
@@ -242,6 +252,26 @@ def calibration_by_band(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def tuned_calibration_by_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tuned regression and the tuned boosted trees side by side: predicted probability against the observed yes rate.
+
+    Test rows fall into ten bands of each model's probability, all ten reported;
+    the model whose mean probability is closest to the yes rate has the scores to
+    use as probabilities.
+    """
+    s = study(spark, tables_dir)
+    out = spark.range(CALIBRATION_BANDS).select(F.col("id").cast("int").alias("band"))
+    for kind in ("logistic", "boosted"):
+        band = F.least(F.floor(F.col("probability") * CALIBRATION_BANDS), F.lit(CALIBRATION_BANDS - 1)).cast("int")
+        per_band = s.tuned(kind).score(s.test()).groupBy(band.alias("band")).agg(
+            F.count(F.lit(1)).alias(f"{kind}_rows"),
+            F.avg("probability").alias(f"{kind}_mean_probability"),
+            F.avg(F.col("label").cast("double")).alias(f"{kind}_yes_rate"),
+        )
+        out = out.join(per_band, "band", "left").fillna(0, [f"{kind}_rows"])
+    return out
+
+
 def lead_scores_by_drive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per drive: fresh leads, leads with a score, mean probability and predicted yes count.
 

@@ -14,15 +14,15 @@ def current_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.current_records(tables.contacts(spark, tables_dir), "record_id", "loaded_at")
 
 
-def apply_contact_fixes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def apply_contact_fixes(spark: SparkSession, tables_dir: str, run_folder: str | None = None) -> DataFrame:
     """Current records after the correction feed; written back with a reject table.
 
-    The merged records and the fixes naming unknown records are written to a
-    new folder; running again with the same fixes gives the same records.
+    The merged records and the fixes naming unknown records are written below
+    ``run_folder``, by default a new one; running again replaces them.
     """
     current = current_contacts(spark, tables_dir)
     fixes = tables.contact_fixes(spark, tables_dir)
-    out = run_dir(spark, "contact_fixes")
-    records.apply_fixes(current, fixes).write.parquet(f"{out}/contacts")
-    records.unknown_fixes(current, fixes).write.parquet(f"{out}/rejected_fixes")
+    out = run_folder or run_dir(spark, "contact_fixes")
+    records.apply_fixes(current, fixes).write.mode("overwrite").parquet(f"{out}/contacts")
+    records.unknown_fixes(current, fixes).write.mode("overwrite").parquet(f"{out}/rejected_fixes")
     return spark.read.parquet(f"{out}/contacts")

@@ -1,8 +1,9 @@
 """Streaming jobs over the tables folder, each run until the source is drained.
 
-Each job streams one table's files from the tables folder, writes below a new
-run folder (tables plus the stream's checkpoint) and returns the final table.
-Started again on the same run folder, a job resumes from its checkpoint.
+Each job streams one table's files from the tables folder, writes below a run
+folder (tables plus the stream's checkpoint) and returns the final table.  The
+run folder is a new one unless ``run_folder`` names it; started again on the same
+folder, a job resumes from its checkpoint.
 """
 
 from __future__ import annotations
@@ -14,66 +15,70 @@ from tabstudy.plans.cleaning import CLEAN_ROWS_CTE
 from tabstudy.plans.context import study
 from tabstudy.plans.profiling import CONTACT_COLUMNS
 from tabstudy.plans.records import current_contacts
-from tabstudy.session import run_dir, table_path
+from tabstudy.session import is_folder, run_dir, table_path
 from tabstudy.sources import exports, tables
 from tabstudy.streaming import jobs
 
 
 def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    schema = spark.read.parquet(table_path(tables_dir, name)).schema
+    """The table's files as a stream: all in its folder, or the one file with its name."""
+    path = table_path(tables_dir, name)
+    schema = spark.read.parquet(path).schema
+    if is_folder(spark, path):
+        return jobs.file_stream(spark, path, "*", schema)
     return jobs.file_stream(spark, tables_dir, f"{name}.parquet", schema)
 
 
-def stream_ingest_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_ingest_exports(spark: SparkSession, tables_dir: str, run_folder: str | None = None) -> DataFrame:
     """Export lines parsed as they arrive; valid rows out, invalid lines quarantined."""
-    out = run_dir(spark, "stream_export_ingest")
+    out = run_folder or run_dir(spark, "stream_export_ingest")
     jobs.ingest_exports(_stream(spark, tables_dir, tables.EXPORT_LINES), out)
     return spark.read.parquet(f"{out}/contacts").select("file_name", "line_no", *exports.COLUMNS)
 
 
-def stream_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_class_counts(spark: SparkSession, tables_dir: str, run_folder: str | None = None) -> DataFrame:
     """Running counts of yes, no and other targets over the contact stream."""
-    out = run_dir(spark, "stream_class_counts")
+    out = run_folder or run_dir(spark, "stream_class_counts")
     jobs.class_counts(_stream(spark, tables_dir, tables.CONTACTS), "y", out)
     return spark.read.parquet(f"{out}/counts")
 
 
-def stream_null_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_null_audit(spark: SparkSession, tables_dir: str, run_folder: str | None = None) -> DataFrame:
     """Running null counts per column, and rows read, over the contact stream."""
-    out = run_dir(spark, "stream_null_audit")
+    out = run_folder or run_dir(spark, "stream_null_audit")
     jobs.null_audit(_stream(spark, tables_dir, tables.CONTACTS), out)
     return spark.read.parquet(f"{out}/audit")
 
 
-def stream_outlier_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_outlier_flags(spark: SparkSession, tables_dir: str, run_folder: str | None = None) -> DataFrame:
     """Arriving contacts flagged against fences fitted beforehand on the batch table."""
     s = study(spark, tables_dir)
     fences = s.fences()
-    out = run_dir(spark, "stream_outlier_flags")
+    out = run_folder or run_dir(spark, "stream_outlier_flags")
     jobs.outlier_flags(_stream(spark, tables_dir, tables.CONTACTS), fences, s.spec.key, s.spec.nonnegative, out)
     return jobs.outlier_totals(spark, out)
 
 
-def stream_score_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_score_contacts(spark: SparkSession, tables_dir: str, run_folder: str | None = None) -> DataFrame:
     """Every arriving contact scored by the stored regression and its encoders."""
     stored = study(spark, tables_dir).model("logistic").path
     model = FittedModel.load(spark, stored)
-    out = run_dir(spark, "stream_scores")
+    out = run_folder or run_dir(spark, "stream_scores")
     jobs.score_rows(_stream(spark, tables_dir, tables.CONTACTS), model, ["record_id", "loaded_at"], out)
     return spark.read.parquet(f"{out}/scores")
 
 
-def load_contacts_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_contacts_incremental(spark: SparkSession, tables_dir: str, run_folder: str | None = None) -> DataFrame:
     """Current records per record_id, upserted from the contact stream."""
-    out = run_dir(spark, "stream_current_contacts")
+    out = run_folder or run_dir(spark, "stream_current_contacts")
     rows = _stream(spark, tables_dir, tables.CONTACTS)
     jobs.load_current(rows, "record_id", "loaded_at", out)
     return jobs.read_current(spark, out, rows.columns)
 
 
-def stream_apply_fixes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_apply_fixes(spark: SparkSession, tables_dir: str, run_folder: str | None = None) -> DataFrame:
     """The correction feed merged into the current records as it arrives."""
-    out = run_dir(spark, "stream_contact_fixes")
+    out = run_folder or run_dir(spark, "stream_contact_fixes")
     base = current_contacts(spark, tables_dir)
     jobs.apply_fixes_stream(_stream(spark, tables_dir, tables.CONTACT_FIXES), base, "record_id", out)
     return jobs.read_fixed(spark, out, base.columns)

@@ -38,6 +38,22 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def _file_system(spark: SparkSession, path: str):
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _file_system(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
+def table_state(spark: SparkSession, path: str) -> tuple:
+    """Names, sizes and times of a table's files: equal only while the table is unchanged."""
+    fs, p = _file_system(spark, path)
+    return tuple(sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in fs.listStatus(p)))
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str):
     """Read one Parquet table of a tables folder."""
     return spark.read.parquet(table_path(tables_dir, name))

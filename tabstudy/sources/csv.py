@@ -1,8 +1,8 @@
-"""CSV files with a header row, read under a declared schema.
+"""CSV files with a header row, with inferred types or under a declared schema.
 
-Type inference reads the data twice and guesses differently as files change,
-so the default is the contact-export schema stated here; another schema can be
-passed.  Malformed rows become nulls (Spark's permissive mode); use the export
+Type inference reads the data twice and guesses differently as files change, so
+a regular feed is better read under a schema, such as that of the contact exports
+stated here; the header must then have the schema's names.  Malformed rows become nulls (Spark's permissive mode); use the export
 parser in :mod:`tabstudy.sources.exports` when bad lines must be quarantined.
 """
 
@@ -38,14 +38,18 @@ CONTACT_EXPORT_SCHEMA = T.StructType(
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Comma-separated files with a header, quoted fields allowed; `default` becomes in_default."""
-    df = (
+    """Comma-separated files with a header, quoted fields allowed; times are UTC, `default` becomes in_default.
+
+    Without a schema, columns are named by the header and their types inferred.
+    """
+    reader = (
         spark.read.option("header", True)
         .option("quote", '"')
         .option("ignoreLeadingWhiteSpace", True)
         .option("ignoreTrailingWhiteSpace", True)
         .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
-        .schema(schema or CONTACT_EXPORT_SCHEMA)
-        .csv(path)
+        .option("timeZone", "UTC")
     )
+    reader = reader.schema(schema).option("enforceSchema", False) if schema else reader.option("inferSchema", True)
+    df = reader.csv(path)
     return df.withColumnRenamed("default", "in_default") if "default" in df.columns else df

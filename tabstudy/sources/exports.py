@@ -20,7 +20,7 @@ expressions only, so it runs the same on a batch and on a stream.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The header every export file starts with, and so the field order.
@@ -79,7 +79,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     Columns: file_name, line_no, line, reason, then the 19 typed fields.
     """
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     kept = lines.select("file_name", "line_no", text.alias("line")).where(
         (F.trim(F.col("line")) != "") & (F.col("line") != F.lit(HEADER))
     )
@@ -133,24 +133,31 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
 
 
-def write_ingest(parsed: DataFrame, contacts_path: str, quarantine_path: str) -> None:
-    """Write valid rows and rejected lines, one partition per source file.
+def write_ingest(parsed: DataFrame, path: str) -> None:
+    """Write valid and rejected lines as one table, one partition per source file.
 
     Partitions are overwritten per file, so ingesting the same files again
-    replaces their rows instead of adding copies.
+    replaces their rows instead of adding copies, and a corrected file leaves no
+    old rejects behind.
     """
-    for df, path in ((valid_rows(parsed), contacts_path), (rejected_lines(parsed), quarantine_path)):
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("file_name")
-            .parquet(path)
-        )
-
-
-def read_ingested(spark, contacts_path: str) -> DataFrame:
-    """The ingested contacts table with its columns in header order."""
-    return spark.read.parquet(contacts_path).select("file_name", "line_no", *COLUMNS)
+    parsed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_name").parquet(path)
+
+
+def _ingested(spark: SparkSession, path: str) -> DataFrame:
+    # Declared, as Spark would take a file name of digits for a number.
+    types = dict.fromkeys(KEYS, "bigint") | dict.fromkeys(INTS, "int") | {TIMESTAMP: "timestamp"}
+    fields = ", ".join(f"{c} {types.get(c, 'string')}" for c in COLUMNS)
+    return spark.read.schema(f"file_name string, line_no int, line string, reason string, {fields}").parquet(path)
+
+
+def read_ingested(spark: SparkSession, path: str) -> DataFrame:
+    """The ingested contacts with their columns in header order."""
+    return valid_rows(_ingested(spark, path))
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The rejected lines of an ingest, each with its reason."""
+    return rejected_lines(_ingested(spark, path))
 
 
 def quarantine_report(rejected: DataFrame) -> DataFrame:

@@ -224,9 +224,12 @@ def apply_fixes_stream(
     spark = base.sparkSession
     base_path, state_path = f"{out}/base", f"{out}/fix_state"
     table, rejects = f"{out}/contacts", f"{out}/rejected_fixes"
-    if not _exists(spark, base_path):
-        _bucketed(base, key, buckets).write.partitionBy(BUCKET).parquet(base_path)
-        spark.read.parquet(base_path).withColumn("deleted", F.lit(False)).write.partitionBy(BUCKET).parquet(table)
+    # A stop during set-up leaves a table without its success marker, which is then written anew.
+    if not _exists(spark, f"{base_path}/_SUCCESS"):
+        _bucketed(base, key, buckets).write.mode("overwrite").partitionBy(BUCKET).parquet(base_path)
+    if not _exists(spark, f"{table}/_SUCCESS"):
+        whole = spark.read.parquet(base_path).withColumn("deleted", F.lit(False))
+        whole.write.mode("overwrite").partitionBy(BUCKET).parquet(table)
     cols = base.columns
 
     def write(batch: DataFrame, batch_id: int) -> None:

@@ -39,10 +39,25 @@ def test_parse_and_quarantine(spark):
 def test_ingest_rerun_adds_nothing(spark, scratch):
     parsed = exports.parse_lines(_lines(spark, [GOOD, GOOD.replace("5,7,", "6,7,")]))
     for _ in range(2):
-        exports.write_ingest(parsed, f"{scratch}/c", f"{scratch}/q")
+        exports.write_ingest(parsed, f"{scratch}/c")
     assert exports.read_ingested(spark, f"{scratch}/c").count() == 2
 
 
+def test_corrected_file_replaces_its_rejects(spark, scratch):
+    broken = _lines(spark, [GOOD, "cut short"]).withColumn("file_name", F.lit("0012"))
+    exports.write_ingest(exports.parse_lines(broken), f"{scratch}/c")
+    assert exports.read_quarantine(spark, f"{scratch}/c").count() == 1
+    mended = _lines(spark, [GOOD, GOOD.replace("5,7,", "6,7,") + "\r"]).withColumn("file_name", F.lit("0012"))
+    exports.write_ingest(exports.parse_lines(mended), f"{scratch}/c")
+    assert exports.read_quarantine(spark, f"{scratch}/c").count() == 0
+    assert {r["file_name"] for r in exports.read_ingested(spark, f"{scratch}/c").collect()} == {"0012"}
+
+
+def test_one_carriage_return_is_stripped(spark):
+    parsed = exports.parse_lines(_lines(spark, [GOOD + "\r", GOOD + "\r\r"]))
+    assert sorted(r["y"] for r in exports.valid_rows(parsed).collect()) == ["yes", "yes\r"]
+
+
 def _fixes(spark, rows):
     return spark.createDataFrame(
         rows,

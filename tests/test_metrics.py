@@ -62,3 +62,11 @@ def test_accuracy_and_confusion(spark):
     assert (r["rows"], r["correct"], r["accuracy"]) == (4, 3, 0.75)
     got = {(r["label"], r["prediction"]): r["count"] for r in metrics.confusion_matrix(df).collect()}
     assert got == {(1, 1): 1, (1, 0): 1, (0, 0): 2}
+
+
+def test_auc_of_billions_of_rows_given_as_counts(spark):
+    n = 8_000_000_000
+    counts = spark.createDataFrame([(0.1, 0, n), (0.5, n, n), (0.9, n, 0)], "score double, pos long, neg long")
+    got = metrics._auc_from_below(metrics.running_below(counts)).first()
+    assert (got["positives"], got["negatives"]) == (2 * n, 2 * n)
+    assert abs(got["auc"] - 0.875) < 1e-12

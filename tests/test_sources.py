@@ -15,7 +15,7 @@ def test_csv_round_trip_with_declared_schema(spark, scratch):
     )
     with open(f"{scratch}/export.csv", "w") as fh:
         fh.write(text)
-    df = csv.read_csv(spark, f"{scratch}/export.csv")
+    df = csv.read_csv(spark, f"{scratch}/export.csv", csv.CONTACT_EXPORT_SCHEMA)
     assert df.columns[8] == "in_default"
     rows = sorted(df.collect(), key=lambda r: r["record_id"])
     assert rows[0]["job"] == "technician, part time"

@@ -3,9 +3,15 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tabstudy.operators import metrics
 from tabstudy.operators.features import CategoryEncoder
 from tabstudy.operators.tuning import cross_validate, pick_best
-from tabstudy.plans import modeling, sampling
+from tabstudy.plans import modeling, sampling, streams
+from tabstudy.plans.context import study, study_of
+from tabstudy.plans.exports import ingest_contact_exports
+from tabstudy.plans.records import apply_contact_fixes
+from tabstudy.sources.csv import read_csv
+from tabstudy.spec import StudySpec
 
 
 @pytest.fixture(scope="module")
@@ -78,3 +84,38 @@ def test_clean_step_records_fences_and_loss(spark, tables):
     assert sorted(r["column_name"] for r in fences) == ["balance", "campaign", "duration"]
     kept = spark.read.parquet(f"{s.clean_path}/row_loss").first()
     assert kept["loss"] == cleaning.outlier_row_loss(spark, tables).first()["loss"]
+
+
+def test_study_of_a_csv_file_with_other_columns(spark, scratch):
+    # Made-up loans: the amount decides whether one is repaid.
+    lines = ["loan_id,branch,amount,repaid"] + [f"{i},{'north' if i % 3 else 'south'},{i % 10},{'good' if i % 10 < 4 else 'bad'}" for i in range(600)]
+    with open(f"{scratch}/loans.csv", "w") as f:
+        f.write("\n".join(lines))
+    spec = StudySpec(("branch",), ("amount",), "repaid", "good", "bad", "loan_id", ("amount",))
+    s = study_of(read_csv(spark, f"{scratch}/loans.csv"), spec)
+    n, auc, _ = metrics.evaluate(s.model("tree").score(s.test()))
+    assert n == s.test().count() > 100 and auc > 0.99
+    # A null in an input of weight 0 is a missing input as well.
+    row = s.model("logistic").score(spark.createDataFrame([("north", None)], "branch string, amount int")).first()
+    assert row["probability"] is None and row["prediction"] is None
+
+
+def test_changed_table_starts_a_new_study(spark, data_dir, scratch):
+    rows = spark.read.parquet(f"{data_dir}/sf0.001/bank_contacts.parquet")
+    rows.write.parquet(f"{scratch}/bank_contacts.parquet")
+    before = study(spark, scratch).clean().count()
+    rows.write.mode("append").parquet(f"{scratch}/bank_contacts.parquet")
+    assert study(spark, scratch).clean().count() == 2 * before
+
+
+def test_streams_read_tables_of_several_files_and_resume(spark, data_dir, scratch):
+    for t in ("bank_contacts", "export_lines", "contact_fixes"):
+        spark.read.parquet(f"{data_dir}/sf0.001/{t}.parquet").repartition(3).write.parquet(f"{scratch}/{t}.parquet")
+    total = spark.read.parquet(f"{scratch}/bank_contacts.parquet").count()
+    for _ in range(2):
+        counts = streams.stream_class_counts(spark, scratch, f"{scratch}/run_counts")
+        assert sum(r["rows"] for r in counts.collect()) == total
+        fixed = streams.stream_apply_fixes(spark, scratch, f"{scratch}/run_fixes")
+        assert fixed.exceptAll(apply_contact_fixes(spark, scratch, f"{scratch}/batch").select(fixed.columns)).count() == 0
+        lines = streams.stream_ingest_exports(spark, scratch, f"{scratch}/run_lines").count()
+        assert lines == ingest_contact_exports(spark, scratch, f"{scratch}/run_batch_lines").count()

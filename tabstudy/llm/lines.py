@@ -143,7 +143,8 @@ def _near(docs: DataFrame, distinct: DataFrame, scratch: Scratch) -> DataFrame:
     wanted = scratch.keep(
         each.join(shared, "key").groupBy("pos.id").agg(F.collect_list(F.struct("pos.line", "side")).alias("wanted"))
     )
-    found = docs.join(wanted.withColumnRenamed("id", "other_id"), F.col("id").eqNullSafe(F.col("other_id"))).select("id", "text", "wanted")
+    # Neither side of the joins with texts has a size bound, so none is broadcast.
+    found = docs.join(wanted.withColumnRenamed("id", "other_id").hint("merge"), F.col("id").eqNullSafe(F.col("other_id"))).select("id", "text", "wanted")
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -219,7 +220,7 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     same = F.col("id").eqNullSafe(F.col("near_id")) & (F.col("line") == F.col("near_line"))
     stay = distinct.select("pos.*").join(near.toDF("near_id", "near_line"), same, "left_anti")
     stay = stay.groupBy(F.col("id").alias("stay_id")).agg(F.collect_list("line").alias("stay"))
-    joined = rows.join(stay, F.col("id").eqNullSafe(F.col("stay_id")), "left").select("row", "text", "stay")
+    joined = rows.join(stay.hint("merge"), F.col("id").eqNullSafe(F.col("stay_id")), "left").select("row", "text", "stay")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

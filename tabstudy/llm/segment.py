@@ -106,6 +106,9 @@ def uniform(seed: np.ndarray, use: int) -> np.ndarray:
     return ((h >> np.uint64(12)).astype(np.float64) + 0.5) / (1 << 52)
 
 
+#: Text whose lattice a task holds at once.
+SLICE_BYTES = 3 << 20
+
 #: What noise is used for: steps of each draw, the first cut's noise, the noise of open sets, and the choice where a set is opened.
 STEPS, FIRST, OPEN, CHOICE = 1 << 32, 1, 2, 1 << 20
 #: Edges after which the sets of cuts that part later are one set at first.
@@ -375,7 +378,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, k: int = 2, key_col: str = "
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 cuts = sample_slice(part.column("text"), part.column("seed").to_numpy().view(np.uint64), shared.value, k, theta)
                 sizes = [len(c) for c in cuts]
                 each = [c for cut in cuts for c in cut]

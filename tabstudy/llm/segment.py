@@ -180,6 +180,7 @@ def lattice(data: np.ndarray, sizes: np.ndarray, v: Vocabulary, theta: float) ->
     order = np.argsort(start, kind="stable")
     start, piece = start[order], piece[order]
     to = start + np.concatenate(lengths)[order]
+    del starts, lengths, pieces, order
     nodes = len(data) + len(sizes)
     first = np.concatenate([[0], np.cumsum(np.bincount(start, minlength=nodes))])
     # Sums over all ways from a node to its word's end, nearest nodes first.
@@ -197,7 +198,9 @@ def lattice(data: np.ndarray, sizes: np.ndarray, v: Vocabulary, theta: float) ->
         value = weight[edge] + rest[to[edge]]
         high = np.maximum.reduceat(value, offset)
         rest[here] = high + np.log(np.add.reduceat(np.exp(value - np.repeat(high, degree)), offset))
-    log_p = weight + rest[to] - rest[start]
+    log_p = weight  # in place, as the edges are most of a task's memory
+    log_p += rest[to]
+    log_p -= rest[start]
     p = np.exp(log_p)
     filled, beside = np.flatnonzero(np.diff(first)), np.zeros(nodes)
     if len(filled):
@@ -314,7 +317,7 @@ def sample_slice(texts: pa.Array, seeds: np.ndarray, v: Vocabulary, k: int, thet
     first = np.searchsorted(start, rows)
     text = np.repeat(np.arange(len(texts)), np.diff(first))
     place = np.arange(len(start)) - first[text]
-    source = np.repeat(np.arange(len(g.first) - 1), np.diff(g.first))
+    source = np.repeat(np.arange(len(g.first) - 1, dtype=np.int32), np.diff(g.first))
 
     own = mix(seeds[text] + mix(place.astype(np.uint64)))
 

@@ -25,37 +25,42 @@ KINDS = [*BASE_KINDS, "entropy"]
 WINDOW = 20
 #: Per character class, first match wins: its pattern, and the bits per character from which a window counts as random.
 CLASSES = [("[0-9a-fA-F]+", 3.0), (".*", 3.8)]
-#: Strings that look random but aren't secret: words without digits, numbers, UUIDs and paths.
+#: Strings that look random but aren't secret: words without digits, numbers, UUIDs, and paths or names of joined words.
 ALLOWED = [
     r"[A-Za-z/_=-]+",
     r"[0-9/_=-]+",
     r"[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}",
-    r"(/?[A-Za-z]+[0-9]{0,4}){3,}/?",
+    r"/?+(?:[A-Za-z]{2,}+[0-9]{0,4}+[/_-]){2,}+(?:[A-Za-z]{2,}+[0-9]{0,4}+)?+",
 ]
 _SIGNS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-="
 
 
 def highest_entropy(value: Column, window: int = WINDOW) -> Column:
     """The highest entropy, in bits per character, of any window of a candidate; shorter values are one window."""
-    sign = lambda i: F.instr(F.lit(_SIGNS), F.substring(value, i, F.lit(1)))
+    signs = F.transform(F.split(value, ""), lambda c: F.instr(F.lit(_SIGNS), c))
+    leaving = F.slice(F.concat(F.array_repeat(F.lit(0), window), signs), F.lit(1), F.length(value))
+    steps = F.zip_with(signs, leaving, lambda a, b: F.struct(a.alias("come"), b.alias("go")))
     weight = lambda n: F.when(n > 1, n * F.log2(n.cast("double"))).otherwise(0.0)  # n log n
-    width = F.least(F.length(value), F.lit(window))
 
-    def slide(s: Column, i: Column) -> Column:
-        out = F.when(i > window, sign(i - window)).otherwise(0)
-        come, go = F.get(s["counts"], sign(i)), F.get(s["counts"], out)
-        same = sign(i) == out
+    def slide(s: Column, x: Column) -> Column:
+        come, go = F.get(s["counts"], x["come"]), F.get(s["counts"], x["go"])
+        same = x["come"] == x["go"]
         total = F.when(same, s["total"]).otherwise(
-            s["total"] + weight(come + 1) - weight(come) + F.when(out > 0, weight(go - 1) - weight(go)).otherwise(0.0)
+            s["total"] + weight(come + 1) - weight(come) + F.when(x["go"] > 0, weight(go - 1) - weight(go)).otherwise(0.0)
         )
         counts = F.when(same, s["counts"]).otherwise(
-            F.transform(s["counts"], lambda n, k: n + (k == sign(i)).cast("int") - ((k == out) & (out > 0)).cast("int"))
+            F.transform(s["counts"], lambda n, k: n + (k == x["come"]).cast("int") - ((k == x["go"]) & (x["go"] > 0)).cast("int"))
         )
-        least = F.when(i >= width, F.least(s["least"], total)).otherwise(s["least"])
-        return F.struct(counts.alias("counts"), total.alias("total"), least.alias("least"))
+        at = s["at"] + 1
+        least = F.when(at > window, F.least(s["least"], total)).otherwise(total)
+        return F.struct(at.alias("at"), counts.alias("counts"), total.alias("total"), least.alias("least"))
 
-    start = F.struct(F.array_repeat(F.lit(0), len(_SIGNS) + 1).alias("counts"), F.lit(0.0).alias("total"), F.lit(float("inf")).alias("least"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(value)), start, slide, lambda s: F.log2(width.cast("double")) - s["least"] / width)
+    def entropy(s: Column) -> Column:
+        width = F.least(s["at"], F.lit(window)).cast("double")
+        return F.log2(width) - s["least"] / width
+
+    start = F.struct(F.lit(0).alias("at"), F.array_repeat(F.lit(0), len(_SIGNS) + 1).alias("counts"), F.lit(0.0).alias("total"), F.lit(0.0).alias("least"))
+    return F.aggregate(steps, start, slide, entropy)
 
 
 def is_random(value: Column) -> Column:

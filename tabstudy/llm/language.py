@@ -26,7 +26,7 @@ from tabstudy.llm.arrow import flat, slices
 
 UNKNOWN = "und"
 ORDER = 3
-#: About so many documents of each language are read to count contexts.
+#: About so many different texts of each language are read to count contexts.
 TRAIN_DOCS = 2000
 
 
@@ -74,16 +74,16 @@ def contexts(coded: np.ndarray, starts: np.ndarray, size: int) -> tuple[np.ndarr
 
 
 def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", train_docs: int = TRAIN_DOCS) -> LanguageModel:
-    """Count contexts in about ``train_docs`` documents of each language, chosen by a hash of their text.
+    """Count contexts in about ``train_docs`` different texts of each language, chosen by a hash of the text.
 
-    Rows with a null text or language are left out.  Without any row the model knows no language.
+    A text counts once, however many copies there are.  Rows with a null text or language are left out.  Without any row the model knows no language.
     """
     rows = docs.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("string").alias("text")).dropna()
-    totals = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    totals = {r["lang"]: max(1, r["n"]) for r in rows.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("n")).collect()}
     if not totals:
         return LanguageModel([], np.zeros(256, np.uint8), 1, np.zeros(1, np.int32), np.zeros((1, 1, 0), np.float32))
     share = F.create_map(*(F.lit(x) for k, n in totals.items() for x in (k, min(1.0, train_docs / n))))
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000).distinct()
     table = np.where(_letters(), np.cumsum(_letters()), 0).astype(np.uint8)
     size = int(table.max()) + 1
 

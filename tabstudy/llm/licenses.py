@@ -74,7 +74,10 @@ def notice_spans(lower: str, seeds: list[tuple[int, int]], notice: Notice) -> li
     for start, end in sorted(seeds):
         if start < done:
             continue
-        m = notice.fuzzy.search(lower, max(done, end - notice.reach), start + notice.reach)
+        low, high = max(done, end - notice.reach), start + notice.reach
+        # The best match around may be another notice, which has seeds of its own.
+        while (m := notice.fuzzy.search(lower, low, high)) and not m.start() < end:
+            high = m.start()
         if m and m.end() > m.start():
             found.append((m.start(), m.end(), sum(m.fuzzy_counts)))
             done = m.end()
@@ -118,11 +121,9 @@ def _scan(part: pa.RecordBatch, exact: list[tuple[str, re.Pattern]], fuzzy: list
     for label, pattern in exact:
         at = 0
         while m := pattern.search(data, at):
-            row = row_of(m.start())
+            row, at = row_of(m.start()), m.start() + 1
             if m.end() > bounds[row + 1]:  # it runs on into the next text
-                at = m.start() + 1
                 continue
-            at = m.end()
             word = int(np.searchsorted(w.start, m.start()))
             if word < len(w.start) and w.start[word] == m.start():
                 places[row].append({"label": label, "word": word - int(w.first[row])})

@@ -105,6 +105,7 @@ def nearest(
     """(query_id, rank, id, score): the ``k`` nearest vectors found for each row where ``is_query`` holds.
 
     Rows with the query's own id are no candidates; ties go to the smaller id.
+    An id that several query rows share is asked once.
     Vectors that are null, zero, of another length than most, or hold null or
     non-finite components take no part.  A query with fewer than ``k`` vectors
     within the radius is searched again with twice the radius, in the end among all.
@@ -120,7 +121,7 @@ def nearest(
     found = None
     if len(chosen):
         codes = fit(np.stack(chosen.to_numpy()), k)
-        queries = rows.where("asks").select("id", "v")
+        queries = rows.where("asks").groupBy("id").agg(F.min("v").alias("v"))
         radius = codes.radius
         while True:
             hits = _search(rows, queries, Codes(codes.rotation, radius), k, size, id_type, block)

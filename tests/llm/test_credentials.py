@@ -55,3 +55,12 @@ def test_random_strings_and_allowed_ones(spark):
     hidden = got.select(spans.redacted(F.col("row.text"), F.col("spans")).alias("t")).first()["t"]
     assert hidden == "use <entropy> now"
     assert got.limit(0).count() == 0
+
+
+def test_long_candidates(spark):
+    # Made-up strings: random without signs, and one of many characters.
+    rng = random.Random(10)
+    signs = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    texts = ["x" + "".join(rng.choices(signs, k=39)), "x" + "".join(rng.choices(signs, k=200_000)), "w" * 60 + "12345", "usr/lib/python3/site-packages/module2"]
+    got = credentials.find_secrets(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert [[(s["kind"], s["end"]) for s in r["spans"]] for r in got] == [[("entropy", 40)], [("entropy", 200_001)], [], []]

@@ -46,3 +46,16 @@ def test_edited_notices(spark):
 
 def test_empty_table(spark):
     assert licenses.scan(spark.createDataFrame([], "text string")).count() == 0
+
+
+def test_an_edited_notice_beside_an_exact_one(spark):
+    text = "licensed undr the apache licence version, licensed under the apache license version"
+    spans = licenses.scan(spark.createDataFrame([(text,)], "text string")).first()["spans"]
+    found = sorted((s["start"], s["edits"]) for s in spans if s["label"] == "apache")
+    assert found == [(0, 2), (42, 0)]
+
+
+def test_phrases_that_overlap(spark):
+    docs = spark.createDataFrame([("a b a b a",)], "text string")
+    places = licenses.scan(docs, phrases={"x": "a b a"}, notices={}).first()["places"]
+    assert [p["word"] for p in places] == [0, 2]

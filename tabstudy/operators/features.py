@@ -54,6 +54,11 @@ class CategoryEncoder:
             levels.append(tuple(ordered))
         return CategoryEncoder(tuple(categorical), tuple(numeric), tuple(levels))
 
+    def without(self, column: str) -> "CategoryEncoder":
+        """The same encoders for all columns but one."""
+        kept = [(c, lv) for c, lv in zip(self.categorical, self.levels) if c != column]
+        return CategoryEncoder(tuple(c for c, _ in kept), tuple(c for c in self.numeric if c != column), tuple(lv for _, lv in kept))
+
     # -- reports --------------------------------------------------------------
 
     def index_frame(self, spark: SparkSession) -> DataFrame:

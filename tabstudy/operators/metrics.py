@@ -220,6 +220,35 @@ def auc_value(scored: DataFrame, score: str = "probability", label: str = "label
         counts.unpersist()
 
 
+def gains(scored: DataFrame, score: str = "probability", label: str = "label", parts: int = 10) -> list[tuple]:
+    """(k, rows, found, captured, lift) of the best-scored k/parts of the rows, for k from 1 to parts.
+
+    ``found`` are positive rows among them, ``captured`` their share of all
+    positive rows, and ``lift`` that share against the share of rows taken.  Rows of equal score
+    share their positive rows evenly.
+    """
+    counts = score_counts(scored, score, label).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        total = counts.agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg")).first()
+        positives, n = total["pos"] or 0, (total["pos"] or 0) + (total["neg"] or 0)
+        taken = [-(-k * n // parts) for k in range(1, parts + 1)]
+        wanted = F.array(*(F.struct(F.lit(k).alias("k"), F.lit(r).cast("long").alias("rows")) for k, r in enumerate(taken, 1)))
+        size = F.col("pos") + F.col("neg")
+        ahead = n - F.col("pos_below") - F.col("neg_below") - size
+        below = running_below(counts).select("pos", "pos_below", size.alias("size"), ahead.alias("ahead"))
+        cut = F.filter(wanted, lambda w: (w["rows"] > F.col("ahead")) & (w["rows"] <= F.col("ahead") + F.col("size")))
+        hit = below.withColumn("w", F.explode(cut))
+        found = positives - F.col("pos_below") - F.col("pos") + (F.col("w.rows") - F.col("ahead")) * F.col("pos") / F.col("size")
+        by_part = {r["k"]: r["found"] for r in hit.select("w.k", found.alias("found")).collect()}  # one row for each part
+    finally:
+        counts.unpersist()
+    out = []
+    for k, r in enumerate(taken, 1):
+        captured = by_part[k] / positives if positives else None
+        out.append((k, r, by_part.get(k, 0.0), captured, captured / (r / n) if positives else None))
+    return out
+
+
 def majority_share(df: DataFrame, label: str = "label") -> float | None:
     """Share of rows in the larger of the two classes (0/1); None on no rows."""
     r = df.agg(F.count_if(F.col(label) == 0).alias("n0"), F.count_if(F.col(label) == 1).alias("n1")).first()

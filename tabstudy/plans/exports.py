@@ -28,6 +28,11 @@ def export_quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exports.quarantine_report(exports.rejected_lines(parsed))
 
 
+def infer_export_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each export file's columns load as by its own header, so that faulty files stand out."""
+    return exports.infer_types(tables.export_lines(spark, tables_dir))
+
+
 def union_contacts_and_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All loaded contacts, then all parsed export rows, on the 19 shared columns."""
     contacts = tables.contacts(spark, tables_dir).select(

@@ -76,6 +76,13 @@ def load_contacts_incremental(spark: SparkSession, tables_dir: str, run_folder:
     return jobs.read_current(spark, out, rows.columns)
 
 
+def stream_drive_progress(spark: SparkSession, tables_dir: str, run_folder: str | None = None) -> DataFrame:
+    """Contacts and subscriptions per drive and day, kept up to date over the contact stream."""
+    out = run_folder or run_dir(spark, "stream_drive_progress")
+    jobs.drive_progress(_stream(spark, tables_dir, tables.CONTACTS), out)
+    return jobs.read_progress(spark, out)
+
+
 def stream_apply_fixes(spark: SparkSession, tables_dir: str, run_folder: str | None = None) -> DataFrame:
     """The correction feed merged into the current records as it arrives."""
     out = run_folder or run_dir(spark, "stream_contact_fixes")
@@ -94,6 +101,19 @@ SELECT CASE lower(regexp_replace(y, '^[\t\n\x0b\f\r\p{Z}]+|[\t\n\x0b\f\r\p{Z}]+$
 FROM bank_contacts GROUP BY 1
 """
 
+STREAM_DRIVE_PROGRESS_SQL = r"""
+WITH labelled AS (
+  SELECT *, CASE lower(regexp_replace(y, '^[\t\n\x0b\f\r\p{Z}]+|[\t\n\x0b\f\r\p{Z}]+$', '', 'g'))
+    WHEN 'yes' THEN 1 WHEN 'no' THEN 0 END AS label
+  FROM bank_contacts),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY record_id
+    ORDER BY loaded_at DESC, contacted_at DESC, drive_id DESC, label DESC NULLS LAST) AS version
+  FROM labelled)
+SELECT drive_id, CAST(contacted_at AS DATE) AS call_date, count(*) AS contacts, count(*) FILTER (WHERE label = 1) AS yes_count
+FROM ranked WHERE version = 1 GROUP BY 1, 2
+"""
+
 STREAM_NULL_AUDIT_SQL = "\nUNION ALL ".join(
     f"SELECT '{n}' AS column_name, count(*) FILTER (WHERE {n} IS NULL) AS null_count, count(*) AS rows FROM bank_contacts"
     for n, _ in CONTACT_COLUMNS

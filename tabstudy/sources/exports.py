@@ -123,6 +123,60 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+# A decimal number with optional sign, fraction and exponent.
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def infer_types(lines: DataFrame) -> DataFrame:
+    """Per file and column of its own header: the type its values load as, and how many don't fit.
+
+    Columns: file_name, position from 1, column_name, data_type, rows,
+    ragged_rows, null_count and text_values (values that are neither number nor
+    time).  A file's first line that isn't blank is its header, wherever it is repeated.
+    """
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
+    kept = lines.select("file_name", "line_no", text.alias("line")).where(F.trim(F.col("line")) != "")
+    heads = kept.groupBy("file_name").agg(F.min_by("line", "line_no").alias("head"))
+    split = lambda c: F.transform(split_fields(F.col(c)), _clean_field)
+    heads = heads.select("file_name", "head", split("head").alias("names"))
+    # One-row generators, so that a line is split once.
+    parts = kept.select("file_name", "line", F.explode(F.array(split("line"))).alias("parts")).join(heads, "file_name")
+    cells = parts.select(
+        "file_name",
+        (F.col("line") != F.col("head")).alias("counts"),
+        (F.size("parts") != F.size("names")).alias("ragged"),
+        "parts",
+        F.posexplode("names").alias("i", "column_name"),
+    ).select("file_name", "counts", "ragged", "i", "column_name", F.get("parts", F.col("i")).alias("value"))
+    value = F.col("value")
+    fits = {
+        "int": _integer(value, "int").isNotNull(),
+        "bigint": _integer(value, "bigint").isNotNull(),
+        "double": value.rlike(_DECIMAL),
+        "timestamp": _utc_time(value).isNotNull(),
+    }
+    here = F.col("counts") & value.isNotNull()
+    found = cells.groupBy("file_name", "i", "column_name").agg(
+        F.count_if("counts").alias("rows"),
+        F.count_if(F.col("counts") & F.col("ragged")).alias("ragged_rows"),
+        F.count_if(F.col("counts") & value.isNull()).alias("null_count"),
+        F.count_if(here).alias("values"),
+        F.count_if(here & ~fits["double"] & ~fits["timestamp"]).alias("text_values"),
+        *(F.count_if(here & fit).alias(f"n_{kind}") for kind, fit in fits.items()),
+    )
+    all_fit = [F.when((F.col("values") > 0) & (F.col(f"n_{kind}") == F.col("values")), F.lit(kind)) for kind in fits]
+    return found.select(
+        "file_name",
+        (F.col("i") + 1).alias("position"),
+        "column_name",
+        F.coalesce(*all_fit, F.lit("string")).alias("data_type"),
+        "rows",
+        "ragged_rows",
+        "null_count",
+        "text_values",
+    )
+
+
 def valid_rows(parsed: DataFrame) -> DataFrame:
     """file_name, line_no and the 19 typed fields of the valid lines."""
     return parsed.where(F.col("reason").isNull()).select("file_name", "line_no", *COLUMNS)

@@ -20,10 +20,14 @@ is there and stops, and the next start resumes from the checkpoint.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tabstudy.functions.dates import utc_day
+from tabstudy.functions.labels import binary_label
 from tabstudy.functions.text import normalize_text
 from tabstudy.operators import records
 from tabstudy.operators.models import FittedModel
@@ -175,12 +179,15 @@ def _stage_then_replace(spark: SparkSession, merged_of, stage: str, table: str)
     _replace_buckets(spark.read.parquet(stage), table)
 
 
-def load_current(rows: DataFrame, key: str, order: str, out: str, buckets: int = 16) -> None:
+def load_current(
+    rows: DataFrame, key: str, order: str, out: str, buckets: int = 16, then: Callable[[DataFrame], None] | None = None
+) -> None:
     """Upsert arriving rows into a table holding, per key, the greatest `order` version.
 
     A late row, or a row replayed after a restart, never replaces a newer
     version: each touched bucket is recomputed as the latest version per key
-    over what the table holds and what arrived.
+    over what the table holds and what arrived.  ``then`` is called after every
+    batch with the new content of the touched buckets.
     """
     table = f"{out}/current"
 
@@ -199,6 +206,8 @@ def load_current(rows: DataFrame, key: str, order: str, out: str, buckets: int =
             return records.current_records(both, key, order)
 
         _stage_then_replace(spark, merged, _per_batch(f"{out}/staging", batch_id), table)
+        if then:
+            then(spark.read.parquet(table).where(F.col(BUCKET).isin(touched)))
 
     run_to_end(rows.writeStream.foreachBatch(write), f"{out}/checkpoint")
 
@@ -207,6 +216,31 @@ def read_current(spark: SparkSession, out: str, cols: list[str]) -> DataFrame:
     return spark.read.parquet(f"{out}/current").select(*cols)
 
 
+def drive_progress(rows: DataFrame, out: str, buckets: int = 16) -> None:
+    """Contacts and subscriptions per drive and UTC day, each record counted once, in its current version.
+
+    Every bucket of records has counts of its own, and a micro-batch counts only
+    the buckets it touches anew, so a correction leaves the group it was counted in.
+    """
+    label = binary_label("y", "yes", "no")
+    version = F.struct("loaded_at", "contacted_at", "drive_id", F.coalesce(label, F.lit(-1.0)).alias("label"))
+    narrow = rows.select(
+        "record_id", "drive_id", utc_day("contacted_at").alias("call_date"), (label == 1).alias("yes"), version.alias("version")
+    )
+
+    def count(held: DataFrame) -> None:
+        groups = held.groupBy(BUCKET, "drive_id", "call_date")
+        _replace_buckets(groups.agg(F.count(F.lit(1)).alias("contacts"), F.count_if("yes").alias("yes_count")), f"{out}/progress")
+
+    load_current(narrow, "record_id", "version", out, buckets, count)
+
+
+def read_progress(spark: SparkSession, out: str) -> DataFrame:
+    """The counts of all buckets together."""
+    groups = spark.read.parquet(f"{out}/progress").groupBy("drive_id", "call_date")
+    return groups.agg(F.sum("contacts").alias("contacts"), F.sum("yes_count").alias("yes_count"))
+
+
 def apply_fixes_stream(
     fixes: DataFrame, base: DataFrame, key: str, out: str, buckets: int = 16
 ) -> None:

@@ -24,6 +24,10 @@ from pyspark.sql import types as T
 
 from tabstudy.functions.text import normalize_text
 
+#: Every category becomes an expression, so columns with more, such as free text, are refused.
+MAX_CATEGORIES = 10_000
+
+
 @dataclass(frozen=True)
 class CategoryEncoder:
     categorical: tuple[str, ...]
@@ -32,7 +36,10 @@ class CategoryEncoder:
     levels: tuple[tuple[tuple[str | None, int], ...], ...]
 
     @staticmethod
-    def fit(train: DataFrame, categorical: list[str], numeric: list[str]) -> "CategoryEncoder":
+    def fit(
+        train: DataFrame, categorical: list[str], numeric: list[str], max_categories: int = MAX_CATEGORIES
+    ) -> "CategoryEncoder":
+        """The categories of the training rows; a column with more than ``max_categories`` is an error."""
         pairs = F.array(
             *[F.struct(F.lit(c).alias("column_name"), normalize_text(c).alias("category")) for c in categorical]
         )
@@ -40,11 +47,16 @@ class CategoryEncoder:
             train.select(F.explode(pairs).alias("kv"))
             .groupBy("kv.column_name", "kv.category")
             .agg(F.count(F.lit(1)).alias("rows"))
+            # With one more than this, some column has too many, which is an error below.
+            .limit(max_categories * len(categorical) + 1)
             .collect()
         )
         per_col: dict[str, list[tuple[str | None, int]]] = {c: [] for c in categorical}
         for r in counts:
             per_col[r["column_name"]].append((r["category"], int(r["rows"])))
+        for c, found in per_col.items():
+            if len(found) > max_categories:
+                raise ValueError(f"column {c} has more than {max_categories} categories")
         levels = []
         for c in categorical:
             ordered = sorted(

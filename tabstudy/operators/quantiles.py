@@ -6,27 +6,28 @@ a column, the answer is the value at rank ``ceil(p * n)`` in ascending order
 quartile is 1.
 
 A zero-error sketch would have to hold every value of a column in one buffer.
-Instead the exact path runs in two distributed passes:
-
-1. One aggregate gives n and an approximate quantile on each side of every
-   requested p (``percentile_approx`` with a fine rank error).  The two
-   approximations bracket the exact answer.
-2. One aggregate counts the values below the bracket and the rows per distinct
-   value inside it.  A running sum over that narrow slice finds the value at
-   rank ``ceil(p * n)``.
-
-Only the bracket's distinct values are ever ordered in one task, and the
-bracket shrinks as the requested rank error shrinks.  If a bracket ever misses
-(the sketch's bound is probabilistic in the merge), both passes are repeated
+Instead the exact path reads the columns three times, each in one aggregate:
+
+1. n, and an approximate quantile on each side of every requested p
+   (``percentile_approx`` with a fine rank error).  The two approximations
+   bracket the exact answer.
+2. How many values lie below each bracket.
+3. The rows per distinct value inside each bracket.  A running sum over that
+   narrow slice finds the value at rank ``ceil(p * n)``.
+
+Only values inside a bracket are ever shuffled and ordered.  If a bracket misses
+(the sketch's bound is probabilistic in the merge), its quantile is sought again
 with a wider one, so the answer is always exact.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,13 +35,10 @@ from pyspark.sql import types as T
 BRACKET_ACCURACY = 100_000
 
 
-def long_values(df: DataFrame, cols: list[str]) -> DataFrame:
-    """(column_name, value) rows for the non-null, non-NaN values of cols."""
-    pairs = F.array(
-        *[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in cols]
-    )
-    long = df.select(F.explode(pairs).alias("kv")).select("kv.column_name", "kv.value")
-    return long.where(F.col("value").isNotNull() & ~F.isnan("value"))
+def _numbers(df: DataFrame, cols: list[str]) -> DataFrame:
+    """The columns as doubles v0, v1, ..., with NaN as null."""
+    values = [F.col(c).cast("double") for c in cols]
+    return df.select(*(F.when(~F.isnan(v), v).alias(f"v{i}") for i, v in enumerate(values)))
 
 
 def rank_of(p: float, n: int) -> int:
@@ -48,87 +46,75 @@ def rank_of(p: float, n: int) -> int:
     return max(1, math.ceil(Fraction(str(p)) * n))
 
 
+@dataclass(frozen=True)
+class Bracket:
+    """The quantile ``prob`` (its place in the list) of column ``col``: the value at ``rank``, between ``low`` and ``high``."""
+
+    col: int
+    prob: int
+    rank: int
+    low: float
+    high: float
+
+    @property
+    def value(self) -> Column:
+        return F.col(f"v{self.col}")
+
+
 def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float]) -> dict[str, list[float | None]]:
     """Exact discrete quantiles, ``{column: [value per p]}``; None for no values."""
-    spark = df.sparkSession
-    long = long_values(df, cols)
+    numbers = _numbers(df, cols)
     result: dict[str, list[float | None]] = {c: [None] * len(probs) for c in cols}
-    eps, open_ = 2.0 / BRACKET_ACCURACY, None
-    while open_ is None or open_:
-        wanted = _brackets(long, cols, probs, eps)
-        open_ = {item[:2] for item in _solve(spark, long, [w for w in wanted if open_ is None or w[:2] in open_], result, probs)}
+    wanted = {i: list(range(len(probs))) for i in range(len(cols))}
+    eps = 2.0 / BRACKET_ACCURACY
+    while wanted:
+        brackets = _brackets(numbers, wanted, probs, eps)
+        found = _solve(numbers, brackets)
+        wanted = {}
+        for b, value in zip(brackets, found):
+            if value is None:
+                wanted.setdefault(b.col, []).append(b.prob)
+            else:
+                result[cols[b.col]][b.prob] = value
         eps *= 8
     return result
 
 
-def _brackets(long: DataFrame, cols: list[str], probs: list[float], eps: float) -> list[tuple]:
-    """(column, p, rank, low, high) for every quantile of a column with values."""
-    sides = []
-    for p in probs:
-        sides += [max(0.0, p - eps), min(1.0, p + eps)]
-    summary = {
-        r["column_name"]: (r["n"], r["approx"])
-        for r in long.groupBy("column_name")
-        .agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("value", sides, BRACKET_ACCURACY).alias("approx"))
-        .collect()
-    }
-    wanted = []
-    for c in cols:
-        if c not in summary:
-            continue
-        n, approx = summary[c]
-        for i, p in enumerate(probs):
-            wanted.append((c, float(p), rank_of(p, n), float(approx[2 * i]), float(approx[2 * i + 1])))
-    return wanted
-
-
-def _solve(spark: SparkSession, long: DataFrame, wanted, result, probs) -> list:
-    """Fill in the quantiles whose bracket holds them; return the others."""
-    if not wanted:
+def _brackets(numbers: DataFrame, wanted: dict[int, list[int]], probs: list[float], eps: float) -> list[Bracket]:
+    """Brackets of the wanted quantiles of all columns with values."""
+    aggs = []
+    for i, places in wanted.items():
+        sides = [side for j in places for side in (max(0.0, probs[j] - eps), min(1.0, probs[j] + eps))]
+        aggs += [F.count(f"v{i}").alias(f"n{i}"), F.percentile_approx(f"v{i}", sides, BRACKET_ACCURACY).alias(f"q{i}")]
+    row = numbers.agg(*aggs).first() if aggs else None
+    return [
+        Bracket(i, j, rank_of(probs[j], row[f"n{i}"]), row[f"q{i}"][2 * at], row[f"q{i}"][2 * at + 1])
+        for i, places in wanted.items()
+        if row[f"n{i}"]
+        for at, j in enumerate(places)
+    ]
+
+
+def _solve(numbers: DataFrame, brackets: list[Bracket]) -> list[float | None]:
+    """The value of each bracket's quantile, None where it lies outside."""
+    if not brackets:
         return []
-    schema = T.StructType(
-        [
-            T.StructField("column_name", T.StringType()),
-            T.StructField("p", T.DoubleType()),
-            T.StructField("k", T.LongType()),
-            T.StructField("lo", T.DoubleType()),
-            T.StructField("hi", T.DoubleType()),
-        ]
+    below = numbers.agg(*(F.count_if(b.value < b.low).alias(f"b{k}") for k, b in enumerate(brackets))).first()
+    inside = [b.value.between(b.low, b.high) for b in brackets]
+    held = F.array_compact(
+        F.array(*(F.when(here, F.struct(F.lit(k).alias("k"), b.value.alias("value"))) for k, (b, here) in enumerate(zip(brackets, inside))))
     )
-    brackets = spark.createDataFrame(wanted, schema)
-    tagged = long.join(F.broadcast(brackets), "column_name")
-    below = F.col("lo").isNotNull() & (F.col("value") < F.col("lo"))
-    inside = F.col("hi").isNull() | (F.col("value") <= F.col("hi"))
-    slot = F.when(below, F.lit(None).cast("double")).otherwise(F.col("value"))
     counts = (
-        tagged.where(below | inside)
-        .groupBy("column_name", "p", "k", slot.alias("slot"))
+        numbers.where(reduce(Column.__or__, inside))
+        .select(F.explode(held).alias("x"))
+        .groupBy("x.k", "x.value")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
-    w = Window.partitionBy("column_name", "p").orderBy(F.col("slot").asc_nulls_first())
-    running = counts.withColumn("upto", F.sum("rows").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    answers = (
-        running.groupBy("column_name", "p")
-        .agg(
-            F.min(F.when(F.col("slot").isNotNull() & (F.col("upto") >= F.col("k")), F.col("slot"))).alias("value"),
-            F.max(F.when(F.col("slot").isNull(), F.col("upto"))).alias("below"),
-            F.first("k").alias("k"),
-        )
-        .collect()
-    )
-    got = {}
-    for r in answers:
-        below_ok = r["below"] is None or r["below"] < r["k"]
-        if r["value"] is not None and below_ok:
-            got[(r["column_name"], r["p"])] = r["value"]
-    missing = []
-    for item in wanted:
-        c, p = item[0], item[1]
-        if (c, p) in got:
-            result[c][[float(q) for q in probs].index(p)] = got[(c, p)]
-        else:
-            missing.append(item)
-    return missing
+    rank = F.element_at(F.array(*(F.lit(b.rank - below[k]).cast("bigint") for k, b in enumerate(brackets))), F.col("k") + 1)
+    upto = F.sum("rows").over(Window.partitionBy("k").orderBy("value").rowsBetween(Window.unboundedPreceding, 0))
+    reached = counts.select("k", "value", rank.alias("rank"), upto.alias("upto")).where("rank >= 1 and upto >= rank")
+    found = {r["k"]: r["value"] for r in reached.groupBy("k").agg(F.min("value").alias("value")).collect()}
+    return [found.get(k) for k in range(len(brackets))]
 
 
 def approx_quantiles(
@@ -136,19 +122,13 @@ def approx_quantiles(
 ) -> dict[str, list[float | None]]:
     """Quantiles whose rank is within relative_error * n of the exact one.
 
-    One pass with mergeable sketches; every answer is a value of the column.
+    One pass with mergeable sketches, twice as fine as asked so that rounded ranks
+    stay within the error; every answer is a value of the column.
     """
-    accuracy = max(1, int(round(1.0 / relative_error)))
-    rows = (
-        long_values(df, cols)
-        .groupBy("column_name")
-        .agg(F.percentile_approx("value", [float(p) for p in probs], accuracy).alias("q"))
-        .collect()
-    )
-    result: dict[str, list[float | None]] = {c: [None] * len(probs) for c in cols}
-    for r in rows:
-        result[r["column_name"]] = [float(v) for v in r["q"]]
-    return result
+    accuracy = max(1, math.ceil(2.0 / relative_error))
+    asked = [float(p) for p in probs]
+    row = _numbers(df, cols).agg(*(F.percentile_approx(f"v{i}", asked, accuracy).alias(f"q{i}") for i in range(len(cols)))).first()
+    return {c: list(row[f"q{i}"] or [None] * len(probs)) for i, c in enumerate(cols)}
 
 
 def quantile_frame(

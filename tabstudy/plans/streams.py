@@ -3,7 +3,9 @@
 Each job streams one table's files from the tables folder, writes below a run
 folder (tables plus the stream's checkpoint) and returns the final table.  The
 run folder is a new one unless ``run_folder`` names it; started again on the same
-folder, a job resumes from its checkpoint.
+folder, a job resumes from its checkpoint.  A micro-batch reads at most ``max_files``
+new files, by default all.  Tables with a key are kept in ``buckets`` parts, of which a
+micro-batch rewrites those it touches; the number stays the same for a run folder.
 """
 
 from __future__ import annotations
@@ -20,12 +22,12 @@ from tabstudy.sources import exports, tables
 from tabstudy.streaming import jobs
 
 
-def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def _stream(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """The table's files as a stream: all in its folder, or the one file with its name."""
     path = table_path(tables_dir, name)
     schema = spark.read.parquet(path).schema
     if is_folder(spark, path):
-        return jobs.file_stream(spark, path, "*", schema)
+        return jobs.file_stream(spark, path, "*", schema, max_files)
     return jobs.file_stream(spark, tables_dir, f"{name}.parquet", schema)
 
 
@@ -68,26 +70,32 @@ def stream_score_contacts(spark: SparkSession, tables_dir: str, run_folder: str
     return spark.read.parquet(f"{out}/scores")
 
 
-def load_contacts_incremental(spark: SparkSession, tables_dir: str, run_folder: str | None = None) -> DataFrame:
+def load_contacts_incremental(
+    spark: SparkSession, tables_dir: str, run_folder: str | None = None, buckets: int = 16, max_files: int | None = None
+) -> DataFrame:
     """Current records per record_id, upserted from the contact stream."""
     out = run_folder or run_dir(spark, "stream_current_contacts")
-    rows = _stream(spark, tables_dir, tables.CONTACTS)
-    jobs.load_current(rows, "record_id", "loaded_at", out)
+    rows = _stream(spark, tables_dir, tables.CONTACTS, max_files)
+    jobs.load_current(rows, "record_id", "loaded_at", out, buckets)
     return jobs.read_current(spark, out, rows.columns)
 
 
-def stream_drive_progress(spark: SparkSession, tables_dir: str, run_folder: str | None = None) -> DataFrame:
+def stream_drive_progress(
+    spark: SparkSession, tables_dir: str, run_folder: str | None = None, buckets: int = 16, max_files: int | None = None
+) -> DataFrame:
     """Contacts and subscriptions per drive and day, kept up to date over the contact stream."""
     out = run_folder or run_dir(spark, "stream_drive_progress")
-    jobs.drive_progress(_stream(spark, tables_dir, tables.CONTACTS), out)
+    jobs.drive_progress(_stream(spark, tables_dir, tables.CONTACTS, max_files), out, buckets)
     return jobs.read_progress(spark, out)
 
 
-def stream_apply_fixes(spark: SparkSession, tables_dir: str, run_folder: str | None = None) -> DataFrame:
+def stream_apply_fixes(
+    spark: SparkSession, tables_dir: str, run_folder: str | None = None, buckets: int = 16, max_files: int | None = None
+) -> DataFrame:
     """The correction feed merged into the current records as it arrives."""
     out = run_folder or run_dir(spark, "stream_contact_fixes")
     base = current_contacts(spark, tables_dir)
-    jobs.apply_fixes_stream(_stream(spark, tables_dir, tables.CONTACT_FIXES), base, "record_id", out)
+    jobs.apply_fixes_stream(_stream(spark, tables_dir, tables.CONTACT_FIXES, max_files), base, "record_id", out, buckets)
     return jobs.read_fixed(spark, out, base.columns)
 
 

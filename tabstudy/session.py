@@ -2,9 +2,10 @@
 
 Everything goes below the shared folder the cluster names in
 ``spark.checkpoint.dir``.  When a session has none, the folder falls back to a
-``_tabstudy`` folder in the session's warehouse directory, which is shared
-storage on a cluster as well.  Each run takes a fresh sub-folder, so a job
-never overwrites or removes what another run wrote.
+``_tabstudy`` folder in the session's warehouse directory.  On a cluster a
+warehouse on a local disk is refused, as each executor would write to its own.
+Each run takes a fresh sub-folder, so a job never overwrites or removes what
+another run wrote.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ def shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if not sc.master.startswith("local") and (warehouse.startswith("file:") or ":" not in warehouse):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = warehouse.rstrip("/") + "/_tabstudy"
     sc.setCheckpointDir(configured)
     # setCheckpointDir adds a per-application sub-folder; use what it chose.

@@ -24,7 +24,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from tabstudy.functions.dates import utc_day
 from tabstudy.functions.labels import binary_label
@@ -34,7 +34,7 @@ from tabstudy.operators.models import FittedModel
 from tabstudy.operators.outliers import Fences, flag_outliers
 from tabstudy.sources import exports
 
-BUCKET = "__bucket"
+BUCKET, BATCH = "__bucket", "__batch"
 
 
 def file_stream(
@@ -167,16 +167,21 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
 
 
-def _stage_then_replace(spark: SparkSession, merged_of, stage: str, table: str) -> None:
-    """Write the merged buckets to a staging folder, then replace them in the table.
+def _stage(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write merged buckets to a staging folder that every micro-batch uses anew."""
+    df.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+
+
+def _staged(spark: SparkSession, path: str, batch_id: int) -> bool:
+    """Whether the staging folder holds this micro-batch, whole (it has Spark's success marker)."""
+    if not _exists(spark, f"{path}/_SUCCESS"):
+        return False
+    held = spark.read.schema(f"{BATCH} bigint").parquet(path).first()
+    return held is not None and held[BATCH] == batch_id
 
-    The staging folder is complete (it has Spark's success marker) before the
-    table is touched.  A batch replayed after a crash finds it and copies it
-    again, instead of re-reading a table whose buckets were half replaced.
-    """
-    if not _exists(spark, f"{stage}/_SUCCESS"):
-        merged_of().write.mode("overwrite").partitionBy(BUCKET).parquet(stage)
-    _replace_buckets(spark.read.parquet(stage), table)
+
+def _read_stage(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(path)
 
 
 def load_current(
@@ -188,6 +193,11 @@ def load_current(
     version: each touched bucket is recomputed as the latest version per key
     over what the table holds and what arrived.  ``then`` is called after every
     batch with the new content of the touched buckets.
+
+    The new buckets are complete in a staging folder before the table is touched.
+    A batch replayed after a crash finds them and copies them again, instead of
+    reading a table whose buckets were half replaced.  The next batch starts only
+    when this one is done, so one staging folder serves them all.
     """
     table = f"{out}/current"
 
@@ -198,14 +208,14 @@ def load_current(
         if not touched:
             return
 
-        def merged() -> DataFrame:
+        stage = f"{out}/staging"
+        if not _staged(spark, stage, batch_id):
             both = arrived
             if _exists(spark, table):
                 held = spark.read.parquet(table).where(F.col(BUCKET).isin(touched))
                 both = held.select(*arrived.columns).unionByName(arrived)
-            return records.current_records(both, key, order)
-
-        _stage_then_replace(spark, merged, _per_batch(f"{out}/staging", batch_id), table)
+            _stage(records.current_records(both, key, order), stage, batch_id)
+        _replace_buckets(_read_stage(spark, stage, arrived.schema), table)
         if then:
             then(spark.read.parquet(table).where(F.col(BUCKET).isin(touched)))
 
@@ -268,30 +278,30 @@ def apply_fixes_stream(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        known_base = s.read.parquet(base_path)
+        arrived = _bucketed(records.fix_state(batch, key), key, buckets)
+        touched = _touched(arrived)
+        known_base = s.read.parquet(base_path).where(F.col(BUCKET).isin(touched))
         records.unknown_fixes(known_base.select(key), batch).write.mode("overwrite").parquet(
             _per_batch(rejects, batch_id)
         )
-        arrived = _bucketed(records.fix_state(batch, key), key, buckets)
-        touched = _touched(arrived)
         if not touched:
             return
-        stage = _per_batch(f"{out}/staging", batch_id)
-        if not _exists(s, f"{stage}/records/_SUCCESS"):
+        new_state, new_records = f"{out}/staging/state", f"{out}/staging/records"
+        # Deleted records stay as tombstones, so a bucket whose records are
+        # all deleted still has a partition that replaces the old one.
+        held_base = known_base.select(*cols, BUCKET)
+        if not _staged(s, new_records, batch_id):
             states = arrived
             if _exists(s, state_path):
                 held = s.read.parquet(state_path).where(F.col(BUCKET).isin(touched))
                 states = held.select(*arrived.columns).unionByName(arrived)
             merged_state = records.merge_fix_states(states.drop(BUCKET), key)
-            _bucketed(merged_state, key, buckets).write.mode("overwrite").partitionBy(BUCKET).parquet(f"{stage}/state")
-            state = s.read.parquet(f"{stage}/state")
-            # Deleted records stay as tombstones, so a bucket whose records are
-            # all deleted still has a partition that replaces the old one.
-            held_base = known_base.where(F.col(BUCKET).isin(touched)).select(*cols, BUCKET)
-            fixed = records.apply_fix_state(held_base, state.drop(BUCKET), key, keep_deleted=True)
-            fixed.write.mode("overwrite").partitionBy(BUCKET).parquet(f"{stage}/records")
-        _replace_buckets(s.read.parquet(f"{stage}/state"), state_path)
-        _replace_buckets(s.read.parquet(f"{stage}/records"), table)
+            _stage(_bucketed(merged_state, key, buckets), new_state, batch_id)
+            state = _read_stage(s, new_state, arrived.schema)
+            _stage(records.apply_fix_state(held_base, state.drop(BUCKET), key, keep_deleted=True), new_records, batch_id)
+        _replace_buckets(_read_stage(s, new_state, arrived.schema), state_path)
+        fixed = StructType([*held_base.schema.fields, StructField("deleted", BooleanType())])
+        _replace_buckets(_read_stage(s, new_records, fixed), table)
 
     run_to_end(fixes.writeStream.foreachBatch(write), f"{out}/checkpoint")
 

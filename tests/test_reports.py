@@ -22,7 +22,7 @@ def test_approx_quartiles_within_rank_error(spark, tables):
         for p, q in zip((0.25, 0.75), got[c]):
             ranks = [i + 1 for i, v in enumerate(values) if v == q]
             target = math.ceil(p * n)
-            assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n + 1
+            assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n
 
 
 def test_schema_report_follows_the_table(spark, tables):

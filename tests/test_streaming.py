@@ -5,7 +5,9 @@ import os
 from pyspark.sql import functions as F
 
 from tabstudy.operators import records
+from tabstudy.plans import streams
 from tabstudy.plans.context import study
+from tabstudy.plans.records import apply_contact_fixes, current_contacts
 from tabstudy.sources import exports
 from tabstudy.streaming import jobs
 
@@ -109,6 +111,23 @@ def test_scores_are_written_once_across_restarts(spark, data_dir, scratch):
     assert nulls == contacts.where("balance is null or duration is null").count()
 
 
+def test_a_replayed_batch_neither_loses_nor_doubles_records(spark, data_dir, scratch):
+    tables, run = f"{data_dir}/sf0.001", f"{scratch}/run"
+    want = {
+        "load": current_contacts(spark, tables),
+        "fixes": apply_contact_fixes(spark, tables, f"{scratch}/batch"),
+    }
+    for name, job in (("load", streams.load_contacts_incremental), ("fixes", streams.stream_apply_fixes)):
+        job(spark, tables, f"{run}_{name}", buckets=4)
+        # A stop after the tables were written, before the batch was noted as done.
+        for note in ("0", ".0.crc"):
+            os.remove(f"{run}_{name}/checkpoint/commits/{note}")
+        got = job(spark, tables, f"{run}_{name}", buckets=4)
+        assert got.count() == want[name].count()
+        assert got.select("record_id", "loaded_at").exceptAll(want[name].select("record_id", "loaded_at")).count() == 0
+        assert len([f for f in os.listdir(f"{run}_{name}/staging") if "batch_id" in f]) == 0
+
+
 def test_null_audit_survives_a_restart(spark, data_dir, scratch):
     contacts = spark.read.parquet(f"{data_dir}/sf0.001/bank_contacts.parquet")
     _split_into_files(_numbered(contacts), f"{scratch}/src", 3)

@@ -28,6 +28,8 @@ UNKNOWN = "und"
 ORDER = 3
 #: About so many different texts of each language are read to count contexts.
 TRAIN_DOCS = 2000
+#: Text whose code lengths a task holds at once, as each byte takes some bits of every language.
+SLICE_BYTES = 1 << 19
 
 
 @dataclass
@@ -165,7 +167,7 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
         m = shared.value
         names = np.array([*m.languages, UNKNOWN], object)
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 best, score = np.full(len(part), len(m.languages)), np.zeros(len(part))
                 if m.languages:
                     bits = code_lengths(part.column("text"), m)

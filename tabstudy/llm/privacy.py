@@ -1,12 +1,13 @@
 """Personal data in texts and the words that give it away, with DataFrame functions only.
 
 Four patterns find mail addresses, IP addresses, payment cards and phone
-numbers.  Each is a protected entity.  The words around an entity's occurrences
-may reveal it even when it is taken out: how strongly a term does so is its
-pointwise mutual information with the entity, estimated from how often both
-occur together in the whole corpus, as a share of the entity's own information
-content.  A term at share 1 stands near that entity and no other.  Terms above
-one threshold are generalised, terms above a higher one removed.
+numbers.  Each is a protected entity.  Other words of the texts that state an
+entity may reveal it even when it is taken out: how strongly a term does so is
+its pointwise mutual information with the entity, from the numbers of distinct
+texts in the whole corpus that hold either or both, as a share of the entity's
+own information content.  A term at share 1 stands in texts with that entity and
+in no other.  Terms above one threshold are generalised, terms above a higher
+one removed.
 """
 
 from __future__ import annotations
@@ -28,12 +29,18 @@ BASE_KINDS = ["email", "ip", "card", "phone"]
 GENERALISED, REMOVED = "hint", "giveaway"
 KINDS = [*BASE_KINDS, GENERALISED, REMOVED]
 
-#: Characters on either side of an entity that are its context, and occurrences with a term that count as evidence.
-CONTEXT, SUPPORT = 60, 3
+#: Characters on either side of an entity where terms are marked.
+CONTEXT = 60
 #: Share of an entity's information that a term may reveal before it is generalised, and before it is removed.
 GENERALISE_AT, REMOVE_AT = 0.8, 0.95
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]++"
+#: Terms in more than this share of all texts are few, however large the corpus.
+COMMON = 0.0003
+
+_LETTER = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
+WORD = _LETTER + "++"
+#: A short piece of text whose end cuts through no word.
+PIECE = rf"[\s\S]{{1,100}}{_LETTER}*+"
 
 
 def _digits(value: Column) -> Column:
@@ -61,33 +68,54 @@ def base_spans(text: Column) -> Column:
     )
 
 
-def _context(text: Column, span: Column) -> Column:
-    """Whole words near an entity, lower-cased, with their places."""
-    first = F.greatest(span["start"] - CONTEXT, F.lit(0))
-    cut = lambda a, b: F.lower(F.substring(text, (a + 1).cast("int"), (b - a).cast("int")))
-    # A word that a cut runs through is not whole; the cut at the entity runs through none.
-    before = F.filter(matches(cut(first, span["start"]), WORD), lambda m: (m["start"] > 0) | (first == 0))
-    after = F.filter(matches(cut(span["end"], span["end"] + CONTEXT), WORD), lambda m: m["end"] < CONTEXT)
-    at = lambda m, by: F.struct(m["value"].alias("term"), (m["start"] + by).alias("start"), (m["end"] + by).alias("end"))
-    return F.concat(F.transform(before, lambda m: at(m, first)), F.transform(after, lambda m: at(m, span["end"])))
+def _entities(found: Column) -> Column:
+    """The entities of spans, equal however they are written."""
+    plain = lambda s: F.when(s["kind"] == "email", F.lower(s["value"])).otherwise(F.regexp_replace(s["value"], "[ ()-]", ""))
+    return F.array_distinct(F.transform(found, lambda s: F.xxhash64(s["kind"], plain(s))))
+
+
+def term_counts(texts: DataFrame) -> DataFrame:
+    """(term, n_term): in how many distinct texts each lower-cased word stands; the null term stands in all."""
+    terms = F.array_distinct(F.transform(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.lower))
+    each = texts.select("text").distinct().select(F.explode(F.array_append(terms, F.lit(None).cast("string"))).alias("term"))
+    return each.groupBy("term").agg(F.count("*").alias("n_term"))
 
 
-def revealing_terms(contexts: DataFrame, support: int = SUPPORT) -> DataFrame:
-    """(entity, term, share) over all occurrences ``(entity, words)``.
+def placed_words(texts: DataFrame) -> DataFrame:
+    """Every word of ``text`` as ``term``, with its ``start`` and ``value``, beside the other columns."""
+    # Short pieces keep the running sums of places short.
+    pieces = F.aggregate(
+        F.regexp_extract_all("text", F.lit(PIECE), F.lit(0)),
+        F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<struct<at:bigint,piece:string>>").alias("all")),
+        lambda s, p: F.struct((s["at"] + F.length(p)).alias("at"), F.concat(s["all"], F.array(F.struct(s["at"].alias("at"), p.alias("piece")))).alias("all")),
+        lambda s: s["all"],
+    )
+    others = [c for c in texts.columns if c != "text"]
+    cut = texts.select(*others, F.explode(pieces).alias("p")).select(*others, "p.at", F.explode(matches(F.col("p.piece"), WORD)).alias("w"))
+    return cut.select(*others, F.lower("w.value").alias("term"), (F.col("at") + F.col("w.start")).alias("start"), "w.value")
+
 
-    ``share`` is log(p(term | entity) / p(term)) / -log(p(entity)), for terms
-    that stand in at least ``support`` contexts of the entity.
+def revealing_terms(words: DataFrame, held: DataFrame, counts: DataFrame, n: int, at_least: float) -> DataFrame:
+    """(term, share): terms that reveal some entity to a share of ``at_least``, with the highest share.
+
+    ``words`` has the words (text, term) of texts with entities, ``held`` the
+    entities (text, entity, n_entity) of each text and in how many of all ``n``
+    texts they stand.  ``share`` is log(p(term | entity) / p(term)) / -log(p(entity)).
     """
-    total = contexts.agg(F.count("*").alias("n"))
-    entities = contexts.groupBy("entity").agg(F.count("*").alias("n_entity"))
-    terms = contexts.select("entity", F.explode(F.array_distinct(F.transform("words", lambda w: w["term"]))).alias("term"))
-    both = terms.groupBy("entity", "term").agg(F.count("*").alias("n_both"))
-    each = both.groupBy("term").agg(F.sum("n_both").alias("n_term"))
-    n = total.first()["n"]
-    found = both.where(F.col("n_both") >= support).join(entities, "entity").join(each, "term").where(F.col("n_entity") < n)
     information = F.log(F.lit(float(n)) / F.col("n_entity"))
-    shared = F.log(F.col("n_both") * F.lit(float(n)) / (F.col("n_entity") * F.col("n_term")))
-    return found.select("entity", "term", (shared / information).alias("share"))
+    share = lambda n_both: 1 - F.log(F.col("n_term") / n_both) / information
+    # A term that would fall short even if it stood in all texts of the entity is left out before pairs are counted.
+    able = share(F.least("n_term", "n_entity")) >= at_least
+    both = (
+        words.select("text", "term")
+        .distinct()
+        .join(counts, "term")
+        .join(held.where(F.col("n_entity") < n), "text")
+        .where(able)
+        .groupBy("entity", "term", "n_entity", "n_term")
+        .agg(F.count("*").alias("n_both"))
+    )
+    return both.select("term", share(F.col("n_both")).alias("share")).where(F.col("share") >= at_least).groupBy("term").agg(F.max("share").alias("share"))
 
 
 def find_personal_data(
@@ -100,36 +128,36 @@ def find_personal_data(
     the only one of a corpus has no information, and no term reveals it.
     """
     scratch = Scratch(docs.sparkSession, "personal_data")
-    text = F.coalesce(F.col("text"), F.lit(""))
-    rows = docs.select(F.struct(*(F.col(c) for c in keep or docs.columns)).alias("row"), F.col(text_col).cast("string").alias("text"))
-    found = rows.select("row", "text", base_spans(text).alias("spans"))
-    kept = scratch.keep(
-        found.select(
-            "row",
-            "spans",
-            F.monotonically_increasing_id().alias("at"),
-            F.transform("spans", lambda s: _context(text, s)).alias("contexts"),
-        )
-    )
-    entity = F.when(F.col("s.kind") == "email", F.lower("s.value")).otherwise(F.regexp_replace("s.value", "[ ()-]", ""))
-    contexts = (
-        kept.where(F.size("spans") > 0)
-        .select("at", F.explode(F.arrays_zip(F.col("spans").alias("s"), F.col("contexts").alias("words"))).alias("x"))
-        .select("at", "x.s", "x.words")
-        .select("at", F.xxhash64("s.kind", entity).alias("entity"), "words")
-    )
-    terms = revealing_terms(contexts).where(F.col("share") >= generalise_at)
-    places = contexts.select("at", "entity", F.explode("words").alias("w")).select("at", "entity", "w.*")
+    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    rows = docs.select(F.struct(*(F.col(c) for c in keep or docs.columns)).alias("row"), text.alias("text"))
+    same = F.xxhash64("text")
+    kept = scratch.keep(rows.select("row", same.alias("text"), base_spans(F.col("text")).alias("spans")))
+    held = kept.where(F.size("spans") > 0).select("text", F.explode(_entities(F.col("spans"))).alias("entity")).distinct()
+    entities = scratch.keep(held.groupBy("entity").agg(F.count("*").alias("n_entity")))
+    most = entities.agg(F.max("n_entity")).first()[0]
+    if most is None:
+        return kept.select("row", "spans")
+
+    counts = scratch.keep(term_counts(rows))
+    n = counts.where("term is null").first()["n_term"]
+    # No entity is revealed by terms in more texts than this.
+    limit = max(n * COMMON, n ** (1 - generalise_at) * most**generalise_at)
+    common = counts.where(F.col("n_term") > limit).select("term")
+    words = placed_words(rows.select(same.alias("same"), "text")).withColumnRenamed("same", "text")
+    words = scratch.keep(words.join(F.broadcast(common), "term", "left_anti"))
+    near = words.join(held.select("text").distinct(), "text", "left_semi")
+    terms = scratch.keep(revealing_terms(near, held.join(entities, "entity"), counts, n, generalise_at))
+    kind = F.when(F.col("share") >= remove_at, REMOVED).otherwise(GENERALISED)
     more = (
-        places.join(terms, ["entity", "term"])
-        .groupBy("at", "start", "end", "term")
-        .agg(F.max("share").alias("share"))
-        .select("at", F.struct(F.when(F.col("share") >= remove_at, REMOVED).otherwise(GENERALISED).alias("kind"), "start", "end", F.col("term").alias("value")).alias("s"))
-        .groupBy("at")
-        .agg(F.collect_list("s").cast(SPANS).alias("more"))
+        words.join(terms, "term")
+        .select("text", F.struct(kind.alias("kind"), "start", (F.col("start") + F.length("value")).alias("end"), "value").alias("s"))
+        .groupBy("text")
+        .agg(F.collect_set("s").cast(SPANS).alias("more"))
     )
-    joined = kept.drop("contexts").join(more, "at", "left")
-    return joined.select("row", F.concat("spans", F.coalesce("more", F.array().cast(SPANS))).alias("spans"))
+    apart = lambda m: ~F.exists("spans", lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"]))
+    close = lambda m: F.exists("spans", lambda s: (s["start"] - CONTEXT <= m["start"]) & (m["end"] <= s["end"] + CONTEXT))
+    more = kept.join(more, "text", "left").withColumn("more", F.coalesce("more", F.array().cast(SPANS)))
+    return more.select("row", F.concat("spans", F.filter("more", lambda m: apart(m) & close(m))).alias("spans"))
 
 
 def sanitised(text: Column, found: Column) -> Column:

@@ -52,6 +52,14 @@ def test_terms_that_give_an_entity_away(spark):
         assert texts[0][s["start"] : s["end"]] == s["value"]
 
 
+def test_common_words_near_a_repeated_entity_stay(spark):
+    # Made-up people: "garden" is common in the corpus, but near addresses it stands only with one.
+    texts = [f"garden {w} ann@zoo.example" for w in ("one", "two", "three", "four")] + [f"my garden number{i}" for i in range(30)] + [f"user{i}@mail.example" for i in range(9)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r["row"]["doc_id"]: [s["value"] for s in r["spans"]] for r in privacy.find_personal_data(docs).collect()}
+    assert sorted(got[0]) == ["ann@zoo.example", "one"]
+
+
 def test_odd_rows(spark):
     schema = "doc_id long, text string"
     assert privacy.find_personal_data(spark.createDataFrame([], schema)).count() == 0

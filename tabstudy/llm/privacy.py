@@ -7,7 +7,7 @@ its pointwise mutual information with the entity, from the numbers of distinct
 texts in the whole corpus that hold either or both, as a share of the entity's
 own information content.  A term at share 1 stands in texts with that entity and
 in no other.  Terms above one threshold are generalised, terms above a higher
-one removed.
+one removed, wherever they stand in the corpus.
 """
 
 from __future__ import annotations
@@ -29,8 +29,6 @@ BASE_KINDS = ["email", "ip", "card", "phone"]
 GENERALISED, REMOVED = "hint", "giveaway"
 KINDS = [*BASE_KINDS, GENERALISED, REMOVED]
 
-#: Characters on either side of an entity where terms are marked.
-CONTEXT = 60
 #: Share of an entity's information that a term may reveal before it is generalised, and before it is removed.
 GENERALISE_AT, REMOVE_AT = 0.8, 0.95
 
@@ -155,9 +153,8 @@ def find_personal_data(
         .agg(F.collect_set("s").cast(SPANS).alias("more"))
     )
     apart = lambda m: ~F.exists("spans", lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"]))
-    close = lambda m: F.exists("spans", lambda s: (s["start"] - CONTEXT <= m["start"]) & (m["end"] <= s["end"] + CONTEXT))
     more = kept.join(more, "text", "left").withColumn("more", F.coalesce("more", F.array().cast(SPANS)))
-    return more.select("row", F.concat("spans", F.filter("more", lambda m: apart(m) & close(m))).alias("spans"))
+    return more.select("row", F.concat("spans", F.filter("more", apart)).alias("spans"))
 
 
 def sanitised(text: Column, found: Column) -> Column:

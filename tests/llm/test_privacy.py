@@ -60,6 +60,17 @@ def test_common_words_near_a_repeated_entity_stay(spark):
     assert sorted(got[0]) == ["ann@zoo.example", "one"]
 
 
+def test_terms_are_marked_wherever_they_stand(spark):
+    # Made-up people: "Zebrafish" stands far from the address, and in a text without it.
+    far = "ann@zoo.example " + "so it is " * 40 + "Zebrafish"
+    texts = [far, far + " too", "the zebrafish again"] + [f"so it is the again too {i % 3}" + " it" * i for i in range(60)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r["row"]["doc_id"]: [(s["kind"], s["start"], s["value"]) for s in r["spans"]] for r in privacy.find_personal_data(docs).collect()}
+    assert got[0] == [("email", 0, "ann@zoo.example"), (privacy.GENERALISED, len(far) - 9, "Zebrafish")]
+    assert got[2] == [(privacy.GENERALISED, 4, "zebrafish")]
+    assert not got[9]
+
+
 def test_odd_rows(spark):
     schema = "doc_id long, text string"
     assert privacy.find_personal_data(spark.createDataFrame([], schema)).count() == 0

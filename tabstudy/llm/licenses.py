@@ -4,7 +4,9 @@ Exact phrases are places where a phrase's words stand one after the other.
 Short notices are also found with a bounded number of character edits: a notice
 is split into one more part than it may have edits, so at least one part stands
 unharmed; such exact seeds locate candidates, and the ``regex`` library's
-bounded-error matching verifies the edits around them and reports the span.
+bounded-error matching verifies the edits around them and reports the span.  It
+reads the text with one space between words, so that line breaks, indents and
+comment signs are no edits.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabstudy.llm.arrow import flat, slices
-from tabstudy.llm.words import IN_WORD_RE, words_of
+from tabstudy.llm.words import IN_WORD, IN_WORD_RE, words_of
 
 #: Labels of exact phrases.
 PHRASES = {"cc-by": "cc by", "gpl": "general public license", "reserved": "all rights reserved"}
@@ -62,10 +64,8 @@ class Notice:
         self.edits = min(len(words) - 1, max(1, sum(map(len, words)) // LETTERS_PER_EDIT))
         parts = np.array_split(np.arange(len(words)), self.edits + 1)
         self.seeds = [re.compile(_GAP.join(re.escape(words[i].encode()) for i in part)) for part in parts]
-        # Between words, any run of up to eight other characters stands for one space.
-        body = r"[^0-9a-z\x80-\U0010ffff]{1,8}".join(map(regex.escape, words))
-        self.fuzzy = regex.compile(f"(?b)(?:{body}){{e<={self.edits}}}")
-        self.reach = len(self.text) + 7 * len(words) + self.edits
+        self.fuzzy = regex.compile(f"(?b)(?:{regex.escape(' '.join(words))}){{e<={self.edits}}}")
+        self.reach = len(self.text) + self.edits
 
 
 def notice_spans(lower: str, seeds: list[tuple[int, int]], notice: Notice) -> list[tuple[int, int, int]]:
@@ -84,6 +84,21 @@ def notice_spans(lower: str, seeds: list[tuple[int, int]], notice: Notice) -> li
     return found
 
 
+def spaced(raw: np.ndarray) -> tuple[str, np.ndarray, np.ndarray]:
+    """A lower-cased text with one space for each run of other characters between words.
+
+    Also the place in it of each byte of ``raw``, and the place in the text of
+    each of its characters, both in characters.
+    """
+    inside, first = IN_WORD[raw], (raw & 0xC0) != 0x80
+    kept = inside.copy()
+    kept[1:] |= inside[:-1]
+    kept[:1] = True
+    begins = kept & first
+    place = np.concatenate([[0], np.cumsum(begins)])
+    return np.where(inside, raw, 32).astype(np.uint8)[kept].tobytes().decode(), place, (np.cumsum(first) - 1)[begins]
+
+
 def scan(docs: DataFrame, text_col: str = "text", phrases: dict[str, str] | None = None, notices: dict[str, str] | None = None) -> DataFrame:
     """(row, n_words, places, spans): every row of ``docs`` as a struct and the notices in its text.
 
@@ -135,11 +150,10 @@ def _scan(part: pa.RecordBatch, exact: list[tuple[str, re.Pattern]], fuzzy: list
     spans: list[list[dict]] = [[] for _ in range(len(part))]
     for row, by_notice in seeds.items():
         raw = w.data[bounds[row] : bounds[row + 1]]
-        lower = raw.tobytes().decode()
-        place = np.concatenate([[0], np.cumsum((raw & 0xC0) != 0x80)])  # of each byte, in characters
+        lower, place, origin = spaced(raw)
         for k, found in by_notice.items():
             near = [(int(place[a - bounds[row]]), int(place[min(b, bounds[row + 1]) - bounds[row]])) for a, b in found]
-            spans[row] += [{"label": fuzzy[k].label, "start": a, "end": b, "edits": e} for a, b, e in notice_spans(lower, near, fuzzy[k])]
+            spans[row] += [{"label": fuzzy[k].label, "start": int(origin[a]), "end": int(origin[b - 1]) + 1, "edits": e} for a, b, e in notice_spans(lower, near, fuzzy[k])]
     kind = pa.struct([("label", pa.string()), ("word", pa.int64())])
     return pa.RecordBatch.from_arrays(
         [part.column("row"), pa.array(np.diff(w.first), pa.int64()), pa.array(places, pa.list_(kind)), pa.array(spans, pa.list_(_SPAN))],

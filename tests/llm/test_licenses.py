@@ -55,6 +55,16 @@ def test_an_edited_notice_beside_an_exact_one(spark):
     assert found == [(0, 2), (42, 0)]
 
 
+def test_notices_wrapped_in_indented_comments(spark):
+    texts = []
+    for notice in licenses.NOTICES.values():
+        words = notice.split()
+        texts.append("é: " + " ".join(words[:2]) + "\n" + " " * 40 + " * " + " ".join(words[2:]) + ".")
+    got = licenses.scan(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    for label, r in zip(licenses.NOTICES, got):
+        assert (label, 3, len(r["row"]["text"]) - 1, 0) in [tuple(s) for s in r["spans"]]
+
+
 def test_phrases_that_overlap(spark):
     docs = spark.createDataFrame([("a b a b a",)], "text string")
     places = licenses.scan(docs, phrases={"x": "a b a"}, notices={}).first()["places"]

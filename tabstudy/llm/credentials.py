@@ -24,7 +24,8 @@ KINDS = [*BASE_KINDS, "entropy"]
 
 WINDOW = 20
 #: Per character class, first match wins: its pattern, and the bits per character from which a window counts as random.
-CLASSES = [("[0-9a-fA-F]+", 3.0), (".*", 3.8)]
+#: Of random windows of the class's alphabet (16, 36 and 62 characters), 99 in 100 reach them.
+CLASSES = [("[0-9a-fA-F]+", 2.9), ("[0-9a-z]+=*|[0-9A-Z]+=*", 3.4), (".*", 3.64)]
 #: Strings that look random but aren't secret: words without digits, numbers, UUIDs, and paths or names of joined words.
 ALLOWED = [
     r"[A-Za-z/_=-]+",

@@ -57,6 +57,16 @@ def test_random_strings_and_allowed_ones(spark):
     assert got.limit(0).count() == 0
 
 
+def test_random_strings_of_every_alphabet(spark):
+    # Made-up tokens, each with a digit and a letter that is no hex digit.
+    rng = random.Random(11)
+    lower, upper, digits = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+    for signs in (lower + digits, upper + digits, lower + upper + digits):
+        texts = [("z7" if signs[0] == "a" else "Z7") + "".join(rng.choices(signs, k=18)) for _ in range(500)]
+        got = credentials.find_secrets(spark.createDataFrame([(t,) for t in texts], "text string"))
+        assert got.where(F.size("spans") == 0).count() <= 15
+
+
 def test_long_candidates(spark):
     # Made-up strings: random without signs, and one of many characters.
     rng = random.Random(10)

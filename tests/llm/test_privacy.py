@@ -71,6 +71,15 @@ def test_terms_are_marked_wherever_they_stand(spark):
     assert not got[9]
 
 
+def test_terms_of_an_entity_that_occurs_once(spark):
+    # A made-up person whose address stands in one text only.
+    texts = ["the zebrafish of ann@zoo.example"] + ["the end of it" + " it" * i for i in range(30)]
+    found = privacy.find_personal_data(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string"))
+    got = {r["row"]["doc_id"]: [(s["kind"], s["value"]) for s in r["spans"]] for r in found.collect()}
+    assert got.pop(0) == [("email", "ann@zoo.example"), (privacy.REMOVED, "zebrafish")]
+    assert not any(got.values())
+
+
 def test_odd_rows(spark):
     schema = "doc_id long, text string"
     assert privacy.find_personal_data(spark.createDataFrame([], schema)).count() == 0

@@ -1,8 +1,8 @@
 """From raw documents to training sequences.
 
-Documents in no known language go, then lines that repeat across the corpus, all
-but one of near-identical documents, and documents with benchmark passages.  What
-is left is encoded into pieces.  Each stage is a function of the session, the
+Documents without a letter go, as no language can be told, then lines that repeat
+across the corpus, all but one of near-identical documents, and documents with
+benchmark passages.  What is left is encoded into pieces.  Each stage is a function of the session, the
 documents and the folder of tables; ``run`` writes every stage's result to the
 session's shared folder and reads it again, so a lost executor costs one stage at
 most.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabstudy.llm import archive, credentials, decontaminate, language, licenses, lines, neighbours, privacy, segment, simhash
+from tabstudy.llm import archive, credentials, decontaminate, infill, language, licenses, lines, neighbours, privacy, quality, segment, simhash
 from tabstudy.llm.spans import of_kinds, ordered, written
 from tabstudy.session import read_table
 
@@ -112,3 +112,25 @@ def sampled_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     found = segment.encode(docs, segment.load_vocabulary(), k=2)
     return found.select("row.doc_id", "sample", "pieces", "log_probability", "log_inclusion")
+
+
+def fill_in_middle_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as a fill-in-middle example, and digests of the example and of the text rebuilt from it."""
+    found = infill.fill_in_middle(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return found.select(
+        "row.doc_id",
+        F.col("n_lines").alias("n"),
+        "form",
+        F.length("prefix").cast("long").alias("prefix_chars"),
+        F.length("middle").cast("long").alias("middle_chars"),
+        digest(F.col("output")).alias("output_sha256"),
+        digest(infill.restored(F.col("output"), F.col("form"))).alias("restored_sha256"),
+    )
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document its measures, and whether it stays by its own rules and its host's."""
+    docs = read_table(spark, tables_dir, "documents")
+    found = quality.judge(docs, quality.host_of(F.col("source")), keep=["doc_id"])
+    return found.select("row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "host", "host_rejected")

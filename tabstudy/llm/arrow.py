@@ -24,6 +24,12 @@ def flat(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[starts[0] : starts[-1]], starts - starts[0]
 
 
+def with_text(batch: pa.RecordBatch, column: str) -> pa.RecordBatch:
+    """The batch with the text in its ``row`` struct as a column ``text``, without a copy."""
+    text = pc.struct_field(batch.column("row"), [column])
+    return pa.RecordBatch.from_arrays([*batch.columns, text.cast(pa.string())], [*batch.schema.names, "text"])
+
+
 def slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows with about ``size`` bytes of text each.
 

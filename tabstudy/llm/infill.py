@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabstudy.llm.arrow import flat, slices
+from tabstudy.llm.arrow import flat, slices, with_text
 
 PREFIX, SUFFIX, MIDDLE = "<P>", "<S>", "<M>"
 #: Largest distance in bytes between an offset and its segment, so that the rest fits one byte.
@@ -101,7 +101,6 @@ def fill_in_middle(
     names = ["h1", "h2", "h3", "h4"]
     rows = docs.select(
         F.struct("*").alias("row"),
-        F.col(text_col).cast("string").alias("text"),
         *(h.alias(n) for n, h in zip(names, choices(F.col(key), seed))),
     )
     schema = rows.select("row", F.lit(0).cast("long").alias("n_lines"), *(F.lit("").alias(c) for c in ("form", "prefix", "middle", "output"))).schema
@@ -110,7 +109,7 @@ def fill_in_middle(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(with_text(batch, text_col), "text"):
                 yield _examples(part, rate, spm_rate)
 
     return rows.mapInArrow(run, schema)

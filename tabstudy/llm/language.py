@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabstudy.llm.arrow import flat, slices
+from tabstudy.llm.arrow import flat, slices, with_text
 
 UNKNOWN = "und"
 ORDER = 3
@@ -134,14 +134,14 @@ def build(languages: list[str], table: np.ndarray, size: int, grams: dict[str, t
     return LanguageModel(languages, fresh[table].astype(np.uint8), n, context, bits)
 
 
-def code_lengths(texts: pa.Array, model: LanguageModel) -> np.ndarray:
-    """Bits of each text in each language."""
+def code_lengths(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
+    """Bits of each text in each language, and the bits of as many symbols chosen by chance."""
     code, symbol, starts = contexts(*symbols(texts, model.symbol), model.size)
     bits = model.bits.reshape(-1, len(model.languages))[model.context[code] * np.int64(model.size) + symbol]
     bits = np.concatenate([bits, np.zeros((1, bits.shape[1]), np.float32)])  # for texts without symbols at the end
     total = np.add.reduceat(bits, starts[:-1], axis=0, dtype=np.float64)
     total[np.diff(starts) == 0] = 0
-    return total
+    return total, np.diff(starts) * np.log2(model.size)
 
 
 def has_letter(texts: pa.Array) -> np.ndarray:
@@ -153,28 +153,32 @@ def has_letter(texts: pa.Array) -> np.ndarray:
 
 
 def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """(row, lang_pred, score): every row of ``docs`` as a struct, its language, and that language's share of belief.
+    """(row, lang_pred, score, surprise): every row of ``docs`` as a struct, its language, and that language's share of belief.
 
     ``score`` is the posterior under equal priors: 2 to the minus code length,
     as a share of all languages.  Texts that are null or hold no letter, and all
     texts under a model without languages, are ``und`` with score 0.  Equal code
-    lengths go to the first language in alphabetical order.
+    lengths go to the first language in alphabetical order.  ``surprise`` is the text's
+    code length in its language over that of symbols chosen by chance: from 1 on, the
+    text is in none of the known languages.  It is null where the language is ``und``.
     """
-    rows = docs.select(F.struct("*").alias("row"), F.col(text_col).cast("string").alias("text"))
+    rows = docs.select(F.struct("*").alias("row"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
         names = np.array([*m.languages, UNKNOWN], object)
         for batch in batches:
-            for part in slices(batch, "text", SLICE_BYTES):
-                best, score = np.full(len(part), len(m.languages)), np.zeros(len(part))
+            for part in slices(with_text(batch, text_col), "text", SLICE_BYTES):
+                best, score, surprise = np.full(len(part), len(m.languages)), np.zeros(len(part)), np.full(len(part), np.nan)
                 if m.languages:
-                    bits = code_lengths(part.column("text"), m)
+                    bits, chance = code_lengths(part.column("text"), m)
                     known = has_letter(part.column("text"))
                     least = bits.min(axis=1, keepdims=True)
                     best = np.where(known, bits.argmin(axis=1), best)
                     score = np.where(known, 1 / np.exp2(least - bits).sum(axis=1), 0.0)
-                yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(names[best], pa.string()), pa.array(score)], ["row", "lang_pred", "score"])
+                    surprise = np.where(known, least[:, 0] / np.maximum(chance, 1), np.nan)
+                new = [pa.array(names[best], pa.string()), pa.array(score), pa.array(surprise, from_pandas=True)]
+                yield pa.RecordBatch.from_arrays([part.column("row"), *new], ["row", "lang_pred", "score", "surprise"])
 
-    return rows.mapInArrow(run, rows.select("row", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema)
+    return rows.mapInArrow(run, rows.select("row", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(None).cast("double").alias("surprise")).schema)

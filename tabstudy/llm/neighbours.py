@@ -99,6 +99,13 @@ def _matrix(column: pa.Array, size: int) -> np.ndarray:
     return np.asarray(column.flatten(), np.float64).reshape(-1, size)
 
 
+def _leading(score: np.ndarray, k: int) -> np.ndarray:
+    """Places of the ``k`` greatest scores and of all that rounding may have put behind them."""
+    if len(score) <= k:
+        return np.arange(len(score))
+    return np.flatnonzero(score >= np.partition(score, -k)[-k] - 1e-9)
+
+
 def nearest(
     vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_id", vector_col: str = "embedding", sample: int = SAMPLE, block: int = BLOCK
 ) -> DataFrame:
@@ -162,7 +169,9 @@ def _search(rows: DataFrame, queries: DataFrame, codes: Codes, k: int, size: int
                     near = np.flatnonzero(probe(signs[q], tables, len(v), codes.radius))
                     near = near[np.bitwise_count(stored[near] ^ signs[q]).sum(axis=1) <= codes.radius]
                     near = near[own[near] != ids[q]]
-                    score = v[near] @ asked[q] / (lengths[near] * norms[q])
+                    near = near[_leading(v[near] @ asked[q] / (lengths[near] * norms[q]), k)]
+                    # Summed row by row, equal vectors have equal scores wherever they stand.
+                    score = (v[near] * asked[q]).sum(axis=1) / (lengths[near] * norms[q])
                     best = np.lexsort((own[near], -score))[:k]
                     parts.append((np.full(len(best), q), own[near][best], score[best]))
                 if parts:

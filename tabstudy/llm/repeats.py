@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabstudy.llm.arrow import flat, slices
+from tabstudy.llm.arrow import flat, slices, with_text
 
 #: Words of the sequences that show whether a place can be part of a run.
 GRAM = 3
@@ -107,14 +107,14 @@ def find_runs(docs: DataFrame, text_col: str = "text", min_words: int = 6, min_p
     """
     if min_periods < 3 or min_words < GRAM + 1:
         raise ValueError(f"runs have three periods and {GRAM + 1} words at least")
-    rows = docs.select(F.struct("*").alias("row"), F.col(text_col).cast("string").alias("text"))
+    rows = docs.select(F.struct("*").alias("row"))
     run_type = "array<struct<start:bigint,length:bigint,period:bigint>>"
     schema = rows.select("row", *(F.lit(None).cast(t).alias(c) for c, t in (("n_words", "long"), ("runs", run_type), ("collapsed", "string")))).schema
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([(c, pa.int64()) for c in ("start", "length", "period")]))
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(with_text(batch, text_col), "text"):
                 data, starts = flat(part.column("text"))
                 whole, texts = data.tobytes(), []
                 for a, b in zip(starts[:-1], starts[1:]):

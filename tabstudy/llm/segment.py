@@ -72,7 +72,10 @@ def load_vocabulary(model_file: str | None = None) -> Vocabulary:
 
 @lru_cache(maxsize=2)
 def _trie(v: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
-    """Children of each node by byte (0: none), and the piece that ends at each node (-1: none)."""
+    """Children of each node by byte (0: none), and the piece that ends at each node (-1: none).
+
+    Nodes with children come first, as only they have a row in the table.
+    """
     children: list[dict[int, int]] = [{}]
     ends = [-1]
     byte_pieces = set(v.single)
@@ -87,11 +90,14 @@ def _trie(v: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
                 ends.append(-1)
             at = children[at][b]
         ends[at] = i
-    table = np.zeros((len(children), 256), np.int32)
-    for at, c in enumerate(children):
-        if c:
-            table[at, list(c)] = list(c.values())
-    return table, np.array(ends, np.int32)
+    leaf = np.array([not c for c in children])
+    leaf[0] = False
+    order = np.argsort(leaf, kind="stable")
+    number = np.argsort(order)
+    table = np.zeros((np.count_nonzero(~leaf), 256), np.min_scalar_type(len(children)))
+    for row, at in enumerate(order[: len(table)]):
+        table[row, list(children[at])] = number[list(children[at].values())]
+    return table, np.array(ends, np.int32)[order]
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -169,7 +175,7 @@ def lattice(data: np.ndarray, sizes: np.ndarray, v: Vocabulary, theta: float) ->
         lengths.append(np.full(len(here), depth, np.int32))
         pieces.append(piece[full])
         known[here[width[here] == depth]] = True
-        more = np.flatnonzero(at + depth < limit[at])
+        more = np.flatnonzero((at + depth < limit[at]) & (state < len(table)))
         at, state = at[more], state[more]
     # Characters without a piece of their own are spelled in bytes.
     spelled = np.flatnonzero(np.repeat(~known[lead], width[lead]))

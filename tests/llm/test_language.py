@@ -30,7 +30,8 @@ def test_code_length_matches_dictionaries(spark):
     rows = [(lang, text(lang, 30, rng)) for lang in SYLLABLES for _ in range(5)]
     model = language.train(spark.createDataFrame(rows, "lang string, text string"))
     probes = [text("bb", 12, rng), "Ünder 12 the!", "ж", ""]
-    got = language.code_lengths(pa.array(probes), model)
+    got, chance = language.code_lengths(pa.array(probes), model)
+    assert chance[0] > chance[2] > 0
     coded = lambda t: language.symbols(pa.array([t]), model.symbol)[0].tolist()
     for at, lang in enumerate(model.languages):
         counts = slow_bits(None, [coded(t) for k, t in rows if k == lang])

@@ -50,3 +50,15 @@ def test_few_and_odd_vectors(spark):
     assert [(r["query_id"], r["id"]) for r in got] == [(0, 1), (0, 2), (0, 3), (1, 0), (1, 2), (1, 3), (2, 0), (2, 1), (2, 3), (3, 0), (3, 1), (3, 2)]
     assert neighbours.nearest(df.limit(0), F.lit(True)).count() == 0
     assert neighbours.nearest(df, F.lit(False)).count() == 0
+
+
+def test_equal_vectors_rank_by_id(spark):
+    rng = np.random.default_rng(3)
+    same, others = rng.standard_normal(64).tolist(), rng.standard_normal((300, 64))
+    rows = [(i, same, 0) for i in range(1, 40)] + [(100 + i, x.tolist(), 0) for i, x in enumerate(others)]
+    rng.shuffle(rows)
+    df = spark.createDataFrame([(int(i), list(map(float, v)), 0) for i, v, _ in rows], SCHEMA)
+    for parts in (1, 7):
+        got = neighbours.nearest(df.repartition(parts), F.col("vec_id").isin(1, 20), k=5).orderBy("query_id", "rank").collect()
+        assert [r["id"] for r in got] == [2, 3, 4, 5, 6, 1, 2, 3, 4, 5]
+        assert len({r["score"] for r in got}) == 1

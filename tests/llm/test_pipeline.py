@@ -46,3 +46,10 @@ def test_each_stage_on_repeated_and_missing_rows(spark, scratch):
     counts = [stage(spark, odd, scratch).count() for _, stage in pipeline.STAGES[:-1]]
     assert counts == [6, 6, 3, 7]
     assert [stage(spark, odd.limit(0), scratch).count() for _, stage in pipeline.STAGES[:-1]] == [0] * 4
+
+
+def test_texts_in_no_known_language_go(spark, scratch):
+    # Made-up documents in two labelled languages, one in an unknown script and one of random letters.
+    odd = [(20, "Этот текст никто не сможет прочесть здесь", None, None, None), (21, "xqzj vwkq jjxz qqzv kxwj zzqx vjqk", None, None, None)]
+    kept = pipeline.keep_known_languages(spark, spark.createDataFrame([*ROWS, *odd], COLUMNS), scratch)
+    assert {r["doc_id"] for r in kept.collect()} == {1, 2, 3, 6, 7}

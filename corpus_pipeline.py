@@ -1,7 +1,6 @@
 """From raw documents to training sequences.
 
-Documents without a letter go, as no language can be told, then lines that repeat
-across the corpus, all but one of near-identical documents, and documents with
+Documents in no known language go, then lines that repeat across the corpus, all but one of near-identical documents, and documents with
 benchmark passages.  What is left is encoded into pieces.  Each stage is a function of the session, the
 documents and the folder of tables; ``run`` writes every stage's result to the
 session's shared folder and reads it again, so a lost executor costs one stage at
@@ -21,9 +20,9 @@ from tabstudy.session import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents whose text is null or holds no letter, so that no language can be told."""
+    """Drop documents without a letter, and those that every language the corpus labels predicts no better than chance."""
     found = language.identify(docs, language.train(docs))
-    return found.where(F.col("lang_pred") != language.UNKNOWN).select("row.*")
+    return found.where(F.col("surprise") < 1).select("row.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

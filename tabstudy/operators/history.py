@@ -82,3 +82,46 @@ def known_before(rows: DataFrame, customer: str, record: str, at: str, loaded: s
         total("n_yes", "yes_since").alias("prior_yes"),
         F.greatest(*others).alias(f"last_{at}"),
     )
+
+
+def follow_up(leads: DataFrame, contacts: DataFrame, pair: list[str], days: int) -> DataFrame:
+    """(lead_id, contacts, first_contacted_at, subscribed) for every lead.
+
+    ``leads`` have lead_id, the ``pair`` columns and ``at``; ``contacts`` have record_id, the
+    pair, ``at`` and ``yes``.  A contact follows a lead of the same pair when it happens at the
+    lead's time or up to ``days`` later; a record counts once, however many rows it has.
+
+    Leads and contacts are never paired.  A contact is open to leads for the ``days`` before
+    it, so running totals over a time line of openings, leads and contacts give each lead
+    its count, and the next contact from there is its first.  Time lines are cut into pieces
+    of ``days``, so that a busy pair is spread over several tasks.
+    """
+    width = days * 86_400_000_000
+    time = F.unix_micros("at")
+    piece = ((time - F.pmod(time, F.lit(width))) / width).cast("long")
+    line = [*pair, "piece"]
+    placed = (
+        contacts.dropna(subset=pair)
+        .select("record_id", *pair, time.alias("t"), "yes", F.explode(F.array(piece - 1, piece)).alias("piece"))
+        .where("t is not null")
+    )
+    # Where the rows of one record are open at the same time, the later one opens after the earlier one.
+    previous = F.lag("t").over(Window.partitionBy(*line, "record_id").orderBy("t"))
+    opening = F.greatest(F.col("t") - width, previous + 1)
+    event = lambda t, turn, one, called, yes: F.struct(t.alias("t"), F.lit(turn).alias("turn"), F.lit(one).alias("one"), called.alias("called"), yes.alias("yes"))
+    none = F.lit(None).cast("long")
+    both = F.array(event(F.col("opens"), 0, 1, none, none), event(F.col("t"), 2, -1, F.col("t"), F.when(F.col("yes"), F.col("t"))))
+    calls = placed.withColumn("opens", opening).select(*line, F.explode(both).alias("e"))
+    asked = leads.select("lead_id", *pair, piece.alias("piece"), event(time, 1, 0, none, none).alias("e"))
+    events = asked.unionByName(calls, allowMissingColumns=True).select("lead_id", *line, "e.*")
+    upto = Window.partitionBy(*line).orderBy("t", "turn")
+    onwards = Window.partitionBy(*line).orderBy(F.desc("t"), F.desc("turn"))
+    rows = lambda w: w.rowsBetween(Window.unboundedPreceding, 0)
+    seen = events.withColumn("contacts", F.sum("one").over(rows(upto))).withColumns({c: F.min(c).over(rows(onwards)) for c in ("called", "yes")})
+    in_time = lambda c: F.col(c) <= F.col("t") + width
+    return seen.where("turn = 1").select(
+        "lead_id",
+        F.col("contacts").cast("long").alias("contacts"),
+        F.when(in_time("called"), F.timestamp_micros("called")).alias("first_contacted_at"),
+        F.coalesce(in_time("yes"), F.lit(False)).alias("subscribed"),
+    )

@@ -4,8 +4,7 @@ Each job streams one table's files from the tables folder, writes below a run
 folder (tables plus the stream's checkpoint) and returns the final table.  The
 run folder is a new one unless ``run_folder`` names it; started again on the same
 folder, a job resumes from its checkpoint.  A micro-batch reads at most ``max_files``
-new files, by default all.  Tables with a key are kept in ``buckets`` parts, of which a
-micro-batch rewrites those it touches; the number stays the same for a run folder.
+new files, by default all.
 """
 
 from __future__ import annotations
@@ -70,33 +69,42 @@ def stream_score_contacts(spark: SparkSession, tables_dir: str, run_folder: str
     return spark.read.parquet(f"{out}/scores")
 
 
-def load_contacts_incremental(
-    spark: SparkSession, tables_dir: str, run_folder: str | None = None, buckets: int = 16, max_files: int | None = None
-) -> DataFrame:
+def load_contacts_incremental(spark: SparkSession, tables_dir: str, run_folder: str | None = None, max_files: int | None = None) -> DataFrame:
     """Current records per record_id, upserted from the contact stream."""
     out = run_folder or run_dir(spark, "stream_current_contacts")
     rows = _stream(spark, tables_dir, tables.CONTACTS, max_files)
-    jobs.load_current(rows, "record_id", "loaded_at", out, buckets)
-    return jobs.read_current(spark, out, rows.columns)
+    jobs.load_current(rows, "record_id", "loaded_at", out)
+    return jobs.read_current(spark, out, "record_id", "loaded_at", rows.schema)
 
 
-def stream_drive_progress(
-    spark: SparkSession, tables_dir: str, run_folder: str | None = None, buckets: int = 16, max_files: int | None = None
-) -> DataFrame:
+def stream_drive_progress(spark: SparkSession, tables_dir: str, run_folder: str | None = None, max_files: int | None = None) -> DataFrame:
     """Contacts and subscriptions per drive and day, kept up to date over the contact stream."""
     out = run_folder or run_dir(spark, "stream_drive_progress")
-    jobs.drive_progress(_stream(spark, tables_dir, tables.CONTACTS, max_files), out, buckets)
-    return jobs.read_progress(spark, out)
+    jobs.drive_progress(_stream(spark, tables_dir, tables.CONTACTS, max_files), out)
+    return jobs.read_progress(spark, out).drop("labelled")
 
 
-def stream_apply_fixes(
-    spark: SparkSession, tables_dir: str, run_folder: str | None = None, buckets: int = 16, max_files: int | None = None
-) -> DataFrame:
+def stream_drive_alarms(spark: SparkSession, tables_dir: str, run_folder: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Per drive and day, whether the yes rate has fallen to half of the drive's own past."""
+    out = run_folder or run_dir(spark, "stream_drive_alarms")
+    jobs.drive_alarms(_stream(spark, tables_dir, tables.CONTACTS, max_files), out)
+    return jobs.read_alarms(spark, out)
+
+
+def stream_lead_follow_up(spark: SparkSession, tables_dir: str, run_folder: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Per lead the calls to its customer in its drive within 30 days, the first one, and whether they subscribed."""
+    out = run_folder or run_dir(spark, "stream_lead_follow_up")
+    leads, contacts = (_stream(spark, tables_dir, name, max_files) for name in (tables.FRESH_LEADS, tables.CONTACTS))
+    jobs.lead_follow_up(leads, contacts, out)
+    return jobs.read_follow_ups(spark, out)
+
+
+def stream_apply_fixes(spark: SparkSession, tables_dir: str, run_folder: str | None = None, max_files: int | None = None) -> DataFrame:
     """The correction feed merged into the current records as it arrives."""
     out = run_folder or run_dir(spark, "stream_contact_fixes")
-    base = current_contacts(spark, tables_dir)
-    jobs.apply_fixes_stream(_stream(spark, tables_dir, tables.CONTACT_FIXES, max_files), base, "record_id", out, buckets)
-    return jobs.read_fixed(spark, out, base.columns)
+    fixes = _stream(spark, tables_dir, tables.CONTACT_FIXES, max_files)
+    jobs.apply_fixes_stream(fixes, current_contacts(spark, tables_dir), "record_id", out)
+    return jobs.read_fixed(spark, out, "record_id", fixes.schema)
 
 
 # -- the same results in SQL (DuckDB) -------------------------------------------
@@ -122,6 +130,14 @@ SELECT drive_id, CAST(contacted_at AS DATE) AS call_date, count(*) AS contacts,
 FROM ranked WHERE version = 1 GROUP BY 1, 2
 """
 
+STREAM_LEAD_FOLLOW_UP_SQL = r"""
+SELECT l.lead_id, count(DISTINCT c.record_id) AS contacts, min(c.contacted_at) AS first_contacted_at,
+  coalesce(bool_or(lower(regexp_replace(c.y, '^[\t\n\x0b\f\r\p{Z}]+|[\t\n\x0b\f\r\p{Z}]+$', '', 'g')) = 'yes'), false) AS subscribed
+FROM fresh_leads l LEFT JOIN bank_contacts c ON c.customer_id = l.customer_id AND c.drive_id = l.drive_id
+  AND c.contacted_at >= l.created_at AND c.contacted_at <= l.created_at + INTERVAL 720 HOUR
+GROUP BY l.lead_id
+"""
+
 STREAM_NULL_AUDIT_SQL = "\nUNION ALL ".join(
     f"SELECT '{n}' AS column_name, count(*) FILTER (WHERE {n} IS NULL) AS null_count, count(*) AS rows FROM bank_contacts"
     for n, _ in CONTACT_COLUMNS

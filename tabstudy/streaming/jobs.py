@@ -8,9 +8,8 @@ doubles:
   micro-batch rewrites the small result table;
 * row outputs use the exactly-once Parquet file sink, or write one folder per
   micro-batch id, which a replayed batch overwrites instead of appending to;
-* keyed tables (current records, records after fixes) are hash-bucketed by
-  key; a micro-batch recomputes only the buckets its rows touch and replaces
-  just those partitions.
+* keyed tables (current records, fixes, counts, follow-ups) grow by layers: a
+  micro-batch appends its own rows, and readers merge them.
 
 The generic functions take a source folder and a file-name pattern, so the
 same job runs on a folder that keeps receiving files.  With ``max_files`` each
@@ -24,17 +23,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tabstudy.functions.dates import utc_day
 from tabstudy.functions.labels import binary_label
 from tabstudy.functions.text import normalize_text
 from tabstudy.operators import records
+from tabstudy.operators.alarms import rate_alarms
+from tabstudy.operators.history import follow_up
 from tabstudy.operators.models import FittedModel
 from tabstudy.operators.outliers import Fences, flag_outliers
+from tabstudy.session import exists, sub_folders
 from tabstudy.sources import exports
-
-BUCKET, BATCH = "__bucket", "__batch"
+from tabstudy.streaming.layers import Layers
 
 
 def file_stream(
@@ -147,165 +148,151 @@ def ingest_exports(lines: DataFrame, out: str) -> None:
 # -- keyed tables -----------------------------------------------------------------
 
 
-def _bucketed(df: DataFrame, key: str, buckets: int) -> DataFrame:
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
-
+def _current(spark: SparkSession, out: str, key: str, order: str, schema: StructType | str) -> Layers:
+    return Layers(spark, f"{out}/current", schema, lambda rows: records.current_records(rows, key, order))
 
-def _replace_buckets(df: DataFrame, path: str) -> None:
-    """Overwrite only the bucket partitions present in df."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
 
+def load_current(rows: DataFrame, key: str, order: str, out: str) -> None:
+    """Keep, per key, the greatest ``order`` version of all arriving rows.
 
-def _touched(batch: DataFrame) -> list[int]:
-    # At most `buckets` values: the partitions this micro-batch must rewrite.
-    return [r[0] for r in batch.select(BUCKET).distinct().collect()]
-
+    A late row, or one replayed after a restart, never replaces a newer version.
+    """
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        _current(batch.sparkSession, out, key, order, rows.schema).append(batch, batch_id)
 
+    run_to_end(rows.writeStream.foreachBatch(write), f"{out}/checkpoint")
 
-def _stage(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write merged buckets to a staging folder that every micro-batch uses anew."""
-    df.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
 
+def read_current(spark: SparkSession, out: str, key: str, order: str, schema: StructType) -> DataFrame:
+    return _current(spark, out, key, order, schema).read()
 
-def _staged(spark: SparkSession, path: str, batch_id: int) -> bool:
-    """Whether the staging folder holds this micro-batch, whole (it has Spark's success marker)."""
-    if not _exists(spark, f"{path}/_SUCCESS"):
-        return False
-    held = spark.read.schema(f"{BATCH} bigint").parquet(path).first()
-    return held is not None and held[BATCH] == batch_id
 
+VERSIONS = "record_id bigint, version struct<loaded_at: timestamp, contacted_at: timestamp, drive_id: bigint, label: double>"
+PROGRESS = "drive_id bigint, call_date date, contacts bigint, labelled bigint, yes_count bigint"
+FOLLOW_UPS = "lead_id bigint, contacts bigint, first_contacted_at timestamp, subscribed boolean, batch_id bigint"
+COUNTS = ("contacts", "labelled", "yes_count")
 
-def _read_stage(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
 
+def _progress(spark: SparkSession, out: str) -> Layers:
+    counts = [F.sum(c).alias(c) for c in COUNTS]
+    return Layers(spark, f"{out}/progress", PROGRESS, lambda rows: rows.groupBy("drive_id", "call_date").agg(*counts))
 
-def load_current(
-    rows: DataFrame, key: str, order: str, out: str, buckets: int = 16, then: Callable[[DataFrame], None] | None = None
-) -> None:
-    """Upsert arriving rows into a table holding, per key, the greatest `order` version.
 
-    A late row, or a row replayed after a restart, never replaces a newer
-    version: each touched bucket is recomputed as the latest version per key
-    over what the table holds and what arrived.  ``then`` is called after every
-    batch with the new content of the touched buckets.
+def drive_progress(rows: DataFrame, out: str, then: Callable[[DataFrame, int], None] | None = None) -> None:
+    """Contacts and subscriptions per drive and UTC day, each record counted once, in its current version.
 
-    The new buckets are complete in a staging folder before the table is touched.
-    A batch replayed after a crash finds them and copies them again, instead of
-    reading a table whose buckets were half replaced.  The next batch starts only
-    when this one is done, so one staging folder serves them all.
+    A micro-batch adds what it changes: its new versions count, and the versions
+    that they replace are taken back.  ``then`` gets the counts after every batch.
     """
-    table = f"{out}/current"
+    label = F.coalesce(binary_label("y", "yes", "no"), F.lit(-1.0))
+    version = F.struct("loaded_at", "contacted_at", "drive_id", label.alias("label"))
+    narrow = rows.select("record_id", version.alias("version"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        arrived = _bucketed(batch, key, buckets)
-        touched = _touched(arrived)
-        if not touched:
-            return
-
-        stage = f"{out}/staging"
-        if not _staged(spark, stage, batch_id):
-            both = arrived
-            if _exists(spark, table):
-                held = spark.read.parquet(table).where(F.col(BUCKET).isin(touched))
-                both = held.select(*arrived.columns).unionByName(arrived)
-            _stage(records.current_records(both, key, order), stage, batch_id)
-        _replace_buckets(_read_stage(spark, stage, arrived.schema), table)
+        held, progress = _current(spark, out, "record_id", "version", VERSIONS), _progress(spark, out)
+        held.append(batch, batch_id)
+        new, old = held.batch(batch_id), held.read(before=batch_id).withColumnRenamed("version", "old")
+        changed = new.join(old, "record_id", "left").where("old is null or version > old")
+        signed = F.array(F.struct(F.lit(1).alias("sign"), F.col("version").alias("v")), F.struct(F.lit(-1).alias("sign"), F.col("old").alias("v")))
+        counted = changed.select(F.explode(signed).alias("c")).where("c.v is not null").select("c.sign", "c.v.*")
+        progress.append(
+            counted.select(
+                "drive_id",
+                utc_day("contacted_at").alias("call_date"),
+                F.col("sign").alias("contacts"),
+                F.when(F.col("label") >= 0, F.col("sign")).otherwise(0).alias("labelled"),
+                F.when(F.col("label") == 1, F.col("sign")).otherwise(0).alias("yes_count"),
+            ),
+            batch_id,
+        )
         if then:
-            then(spark.read.parquet(table).where(F.col(BUCKET).isin(touched)))
+            then(read_progress(spark, out), batch_id)
+
+    run_to_end(narrow.writeStream.foreachBatch(write), f"{out}/checkpoint")
 
-    run_to_end(rows.writeStream.foreachBatch(write), f"{out}/checkpoint")
 
+def read_progress(spark: SparkSession, out: str) -> DataFrame:
+    """drive_id, call_date, contacts, those with a label, and subscriptions."""
+    return _progress(spark, out).read().where("contacts > 0")
 
-def read_current(spark: SparkSession, out: str, cols: list[str]) -> DataFrame:
-    return spark.read.parquet(f"{out}/current").select(*cols)
 
+def drive_alarms(rows: DataFrame, out: str) -> None:
+    """After every micro-batch, each drive's days anew with the evidence that its yes rate has halved."""
 
-def drive_progress(rows: DataFrame, out: str, buckets: int = 16) -> None:
-    """Contacts and subscriptions per drive and UTC day, each record counted once, in its current version.
+    def write(progress: DataFrame, batch_id: int) -> None:
+        days = progress.where("labelled > 0").select("drive_id", "call_date", F.col("labelled").alias("contacts"), "yes_count")
+        rate_alarms(days, "drive_id", "call_date", "contacts", "yes_count").write.mode("overwrite").parquet(f"{out}/alarms/{batch_id:09d}")
+
+    drive_progress(rows, out, write)
 
-    Every bucket of records has counts of its own, and a micro-batch counts only
-    the buckets it touches anew, so a correction leaves the group it was counted in.
+
+def read_alarms(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.parquet(f"{out}/alarms/{max(sub_folders(spark, f'{out}/alarms'))}")
+
+
+def lead_follow_up(leads: DataFrame, contacts: DataFrame, out: str, days: int = 30) -> None:
+    """Whether each lead was called in its drive within ``days``, kept up to date over both streams.
+
+    A micro-batch looks again at the leads of those customers and drives that it
+    has leads or calls of, whichever came first.
     """
-    label = binary_label("y", "yes", "no")
-    version = F.struct("loaded_at", "contacted_at", "drive_id", F.coalesce(label, F.lit(-1.0)).alias("label"))
-    narrow = rows.select(
-        "record_id", "drive_id", utc_day("contacted_at").alias("call_date"), (label == 1).alias("yes"), version.alias("version")
-    )
+    pair = ["customer_id", "drive_id"]
+    asked = leads.select("lead_id", *pair, F.col("created_at").alias("at"))
+    called = contacts.select("record_id", *pair, F.col("contacted_at").alias("at"), F.coalesce(binary_label("y", "yes", "no") == 1, F.lit(False)).alias("yes"))
+    both = asked.unionByName(called, allowMissingColumns=True)
 
-    def count(held: DataFrame) -> None:
-        groups = held.groupBy(BUCKET, "drive_id", "call_date")
-        _replace_buckets(groups.agg(F.count(F.lit(1)).alias("contacts"), F.count_if("yes").alias("yes_count")), f"{out}/progress")
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        events = Layers(spark, f"{out}/events", both.schema, lambda rows: rows.distinct())
+        events.append(batch, batch_id)
+        touched = events.batch(batch_id).select(*pair).distinct()
+        known = events.read(before=batch_id + 1).join(touched, pair, "left_semi")
+        found = follow_up(known.where("lead_id is not null"), known.where("lead_id is null"), pair, days)
+        _follow_ups(spark, out).append(found.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
 
-    load_current(narrow, "record_id", "version", out, buckets, count)
+    run_to_end(both.writeStream.foreachBatch(write), f"{out}/checkpoint")
 
 
-def read_progress(spark: SparkSession, out: str) -> DataFrame:
-    """The counts of all buckets together."""
-    groups = spark.read.parquet(f"{out}/progress").groupBy("drive_id", "call_date")
-    return groups.agg(F.sum("contacts").alias("contacts"), F.sum("yes_count").alias("yes_count"))
+def _follow_ups(spark: SparkSession, out: str) -> Layers:
+    return Layers(spark, f"{out}/follow_up", FOLLOW_UPS, lambda rows: records.current_records(rows, "lead_id", "batch_id"))
+
+
+def read_follow_ups(spark: SparkSession, out: str) -> DataFrame:
+    """lead_id, contacts, first_contacted_at and subscribed of every lead."""
+    return _follow_ups(spark, out).read().drop("batch_id")
 
 
-def apply_fixes_stream(
-    fixes: DataFrame, base: DataFrame, key: str, out: str, buckets: int = 16
-) -> None:
+def apply_fixes_stream(fixes: DataFrame, base: DataFrame, key: str, out: str) -> None:
     """Merge arriving fixes into the records, in correction order whatever the arrival order.
 
-    The base records are written once, bucketed by key.  A fix state per
-    record (deleted or not, and per column the latest non-null value with its
-    correction order) is kept, bucketed the same way.  Each micro-batch merges
-    its fixes into the state of the buckets it touches and recomputes those
-    buckets' records from the base records and the new state: late fixes take
-    their place in fixed_at order, a delete stays final, and a replayed batch
-    changes nothing, because merging the same fixes again gives the same state.
-    The state holds one row per fixed record, whatever the number of fixes.
+    The base records are written once.  A micro-batch appends what its fixes say of each
+    record: deleted or not, and per column the latest value with its correction order.
+    Such states merge in any order, so late fixes take their place in fixed_at order, a
+    delete stays final, and a replayed batch changes nothing.  Readers apply the merged
+    states to the base records.
     """
     spark = base.sparkSession
-    base_path, state_path = f"{out}/base", f"{out}/fix_state"
-    table, rejects = f"{out}/contacts", f"{out}/rejected_fixes"
+    base_path, rejects = f"{out}/base", f"{out}/rejected_fixes"
     # A stop during set-up leaves a table without its success marker, which is then written anew.
-    if not _exists(spark, f"{base_path}/_SUCCESS"):
-        _bucketed(base, key, buckets).write.mode("overwrite").partitionBy(BUCKET).parquet(base_path)
-    if not _exists(spark, f"{table}/_SUCCESS"):
-        whole = spark.read.parquet(base_path).withColumn("deleted", F.lit(False))
-        whole.write.mode("overwrite").partitionBy(BUCKET).parquet(table)
-    cols = base.columns
+    if not exists(spark, f"{base_path}/_SUCCESS"):
+        base.write.mode("overwrite").parquet(base_path)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        arrived = _bucketed(records.fix_state(batch, key), key, buckets)
-        touched = _touched(arrived)
-        known_base = s.read.parquet(base_path).where(F.col(BUCKET).isin(touched))
-        records.unknown_fixes(known_base.select(key), batch).write.mode("overwrite").parquet(
-            _per_batch(rejects, batch_id)
-        )
-        if not touched:
-            return
-        new_state, new_records = f"{out}/staging/state", f"{out}/staging/records"
-        # Deleted records stay as tombstones, so a bucket whose records are
-        # all deleted still has a partition that replaces the old one.
-        held_base = known_base.select(*cols, BUCKET)
-        if not _staged(s, new_records, batch_id):
-            states = arrived
-            if _exists(s, state_path):
-                held = s.read.parquet(state_path).where(F.col(BUCKET).isin(touched))
-                states = held.select(*arrived.columns).unionByName(arrived)
-            merged_state = records.merge_fix_states(states.drop(BUCKET), key)
-            _stage(_bucketed(merged_state, key, buckets), new_state, batch_id)
-            state = _read_stage(s, new_state, arrived.schema)
-            _stage(records.apply_fix_state(held_base, state.drop(BUCKET), key, keep_deleted=True), new_records, batch_id)
-        _replace_buckets(_read_stage(s, new_state, arrived.schema), state_path)
-        fixed = StructType([*held_base.schema.fields, StructField("deleted", BooleanType())])
-        _replace_buckets(_read_stage(s, new_records, fixed), table)
+        known = s.read.schema(base.schema).parquet(base_path).select(key)
+        records.unknown_fixes(known, batch).write.mode("overwrite").parquet(_per_batch(rejects, batch_id))
+        _fix_states(s, out, key, fixes.schema).append(records.fix_state(batch, key), batch_id)
 
     run_to_end(fixes.writeStream.foreachBatch(write), f"{out}/checkpoint")
 
 
-def read_fixed(spark: SparkSession, out: str, cols: list[str]) -> DataFrame:
+def _fix_states(spark: SparkSession, out: str, key: str, fixes: StructType) -> Layers:
+    schema = records.fix_state(spark.createDataFrame([], fixes), key).schema
+    return Layers(spark, f"{out}/fix_state", schema, lambda states: records.merge_fix_states(states, key))
+
+
+def read_fixed(spark: SparkSession, out: str, key: str, fixes: StructType) -> DataFrame:
     """The records after every fix merged so far, without the deleted ones."""
-    return spark.read.parquet(f"{out}/contacts").where(~F.col("deleted")).select(*cols)
+    return records.apply_fix_state(spark.read.parquet(f"{out}/base"), _fix_states(spark, out, key, fixes).read(), key)

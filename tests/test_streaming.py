@@ -57,9 +57,9 @@ def test_fix_stream_equals_batch_merge(spark, data_dir, scratch):
     out = f"{scratch}/out"
     for _ in range(2):
         jobs.apply_fixes_stream(
-            jobs.file_stream(spark, f"{scratch}/src", "rows_*.parquet", fixes.schema, 1), current, "record_id", out, 4
+            jobs.file_stream(spark, f"{scratch}/src", "rows_*.parquet", fixes.schema, 1), current, "record_id", out
         )
-    streamed = jobs.read_fixed(spark, out, current.columns)
+    streamed = jobs.read_fixed(spark, out, "record_id", fixes.schema)
     batch = records.apply_fixes(current, fixes)
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0
@@ -69,8 +69,8 @@ def test_incremental_load_keeps_latest_version(spark, data_dir, scratch):
     contacts = spark.read.parquet(f"{data_dir}/sf0.001/bank_contacts.parquet")
     _split_into_files(_numbered(contacts), f"{scratch}/src", 3)
     out = f"{scratch}/out"
-    jobs.load_current(jobs.file_stream(spark, f"{scratch}/src", "rows_*.parquet", contacts.schema, 1), "record_id", "loaded_at", out, 4)
-    got = jobs.read_current(spark, out, contacts.columns)
+    jobs.load_current(jobs.file_stream(spark, f"{scratch}/src", "rows_*.parquet", contacts.schema, 1), "record_id", "loaded_at", out)
+    got = jobs.read_current(spark, out, "record_id", "loaded_at", contacts.schema)
     assert got.count() == contacts.select("record_id").distinct().count()
     latest = contacts.groupBy("record_id").agg(F.max("loaded_at").alias("loaded_at"))
     assert got.select("record_id", "loaded_at").exceptAll(latest).count() == 0
@@ -118,14 +118,14 @@ def test_a_replayed_batch_neither_loses_nor_doubles_records(spark, data_dir, scr
         "fixes": apply_contact_fixes(spark, tables, f"{scratch}/batch"),
     }
     for name, job in (("load", streams.load_contacts_incremental), ("fixes", streams.stream_apply_fixes)):
-        job(spark, tables, f"{run}_{name}", buckets=4)
+        job(spark, tables, f"{run}_{name}")
         # A stop after the tables were written, before the batch was noted as done.
         for note in ("0", ".0.crc"):
             os.remove(f"{run}_{name}/checkpoint/commits/{note}")
-        got = job(spark, tables, f"{run}_{name}", buckets=4)
+        got = job(spark, tables, f"{run}_{name}")
         assert got.count() == want[name].count()
         assert got.select("record_id", "loaded_at").exceptAll(want[name].select("record_id", "loaded_at")).count() == 0
-        assert len([f for f in os.listdir(f"{run}_{name}/staging") if "batch_id" in f]) == 0
+        assert got.select("record_id").distinct().count() == got.count()
 
 
 def test_null_audit_survives_a_restart(spark, data_dir, scratch):

@@ -17,7 +17,9 @@ from tabstudy.operators import outliers, profiling
 from tabstudy.operators.quantiles import approx_quantiles as _approx
 from tabstudy.operators.quantiles import exact_quantiles as _exact
 from tabstudy.operators.quantiles import quantile_frame
+from tabstudy.operators.summaries import add_days, span_fences
 from tabstudy.plans.context import study
+from tabstudy.session import run_dir
 from tabstudy.sources import tables
 
 QUARTILES = [0.25, 0.75]
@@ -119,6 +121,18 @@ def outlier_share_by_drive(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def rolling_outlier_fences(spark: SparkSession, tables_dir: str, run_folder: str | None = None) -> DataFrame:
+    """Fences of each month's last twelve months by load day, from daily summaries kept below ``run_folder``."""
+    s = study(spark, tables_dir)
+    path = f"{run_folder or run_dir(spark, 'load_day_summaries')}/summaries"
+    add_days(s.base(), "loaded_at", list(s.spec.outlier_columns), path)
+    summaries = spark.read.schema("rows bigint, column_name string, sketch binary, day date").parquet(path)
+    month = F.trunc("day", "month")
+    months = summaries.select(month.alias("month")).distinct()
+    spans = months.select("month", F.add_months("month", -11).alias("first"), F.last_day("month").alias("last"))
+    return span_fences(summaries, spans)
+
+
 def drive_outcome_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per drive in the drives table: clean labelled contacts, yes count and rate."""
     s = study(spark, tables_dir)

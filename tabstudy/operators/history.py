@@ -1,4 +1,4 @@
-"""What was known of a customer at the time of each contact.
+"""Time lines: what was known at each contact, what followed a lead, and every state of a record.
 
 A contact is known from the moment when it has both happened and been loaded.
 Running totals over a customer's time line give every contact what came before
@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabstudy.operators.records import FIX_VALUES, fix_state
+
 
 def _running(rows: DataFrame, over: list[str], order: list[str]) -> DataFrame:
     """Append, over the rows up to each one, n, n_yes and the two greatest marks (time, record) of different records."""
@@ -125,3 +127,53 @@ def follow_up(leads: DataFrame, contacts: DataFrame, pair: list[str], days: int)
         F.when(in_time("called"), F.timestamp_micros("called")).alias("first_contacted_at"),
         F.coalesce(in_time("yes"), F.lit(False)).alias("subscribed"),
     )
+
+
+def record_spans(loads: DataFrame, fixes: DataFrame, key: str = "record_id", loaded: str = "loaded_at", values: tuple[str, ...] = FIX_VALUES) -> DataFrame:
+    """Every state each record has had: its columns, valid_from and valid_to (null while it is current).
+
+    A record's state changes when a row of it is loaded or a fix of it is made.  At any
+    instant it is the latest loaded row, with the latest value that fixes gave each column;
+    a deleted record never returns.  Of different rows loaded at one instant the greatest
+    counts, comparing columns from left to right.  States that differ in nothing are one span.
+    """
+    cols = loads.columns
+    rows = loads.groupBy(key, F.col(loaded).alias("at")).agg(F.max(F.struct(*cols)).alias("row"))
+    made = fix_state(fixes.withColumn("at", F.col("fixed_at")), [key, "at"], values)
+    given = {c: f"__new_{c}" for c in values}
+    events = rows.unionByName(made.select(key, "at", "__deleted", *given.values()), allowMissingColumns=True)
+    events = events.groupBy(key, "at").agg(*(F.max(c).alias(c) for c in ("row", "__deleted", *given.values())))
+    line = Window.partitionBy(key).orderBy("at")
+    upto = line.rowsBetween(Window.unboundedPreceding, 0)
+    latest = events.select(
+        key, "at", F.coalesce(F.max("__deleted").over(upto), F.lit(False)).alias("deleted"), *(F.last(c, True).over(upto).alias(c) for c in ("row", *given.values()))
+    )
+    state = F.struct(*((F.coalesce(given[c], f"row.{c}") if c in given else F.col(f"row.{c}")).alias(c) for c in cols))
+    states = latest.select(key, "at", F.when(F.col("row").isNotNull() & ~F.col("deleted"), state).alias("state"))
+    changed = states.withColumn("before", F.lag("state").over(line)).where(~F.col("state").eqNullSafe(F.col("before")))
+    spans = changed.withColumn("valid_to", F.lead("at").over(line)).where("state is not null")
+    return spans.select("state.*", F.col("at").alias("valid_from"), "valid_to")
+
+
+def as_of(spans: DataFrame, instant: str) -> DataFrame:
+    """The records as they were at an instant, from their spans."""
+    at = F.lit(instant).cast("timestamp")
+    return spans.where((F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at))).drop("valid_from", "valid_to")
+
+
+def efforts_until(rows: DataFrame, customer: str, order: list[str], effort: Column, positive: Column) -> DataFrame:
+    """(calls, at_risk, subscribed, not_yet_share): how much effort it takes until a customer's first positive row.
+
+    A customer's efforts add up in ``order``, through the first positive row.  Those without
+    one count as followed up to their total, not as refusals: not_yet_share is the
+    Kaplan-Meier estimate.  Rows without a customer take no part.
+    """
+    placed = rows.where(F.col(customer).isNotNull()).select(customer, F.struct(*order).alias("place"), effort.alias("effort"), positive.alias("yes"))
+    first = placed.groupBy(customer).agg(F.min(F.when(F.col("yes"), F.col("place"))).alias("first"))
+    counted = placed.join(first, customer).where("first is null or place <= first")
+    totals = counted.groupBy(customer).agg(F.sum("effort").cast("bigint").alias("calls"), F.max(F.col("first").isNotNull()).alias("yes"))
+    steps = totals.groupBy("calls").agg(F.count("*").alias("n"), F.count_if("yes").alias("subscribed"))
+    # One row for each distinct total.
+    at_risk = F.sum("n").over(Window.orderBy(F.desc("calls")).rowsBetween(Window.unboundedPreceding, 0))
+    share = F.product(1 - F.col("subscribed") / F.col("at_risk")).over(Window.orderBy("calls").rowsBetween(Window.unboundedPreceding, 0))
+    return steps.withColumn("at_risk", at_risk).select("calls", "at_risk", "subscribed", share.alias("not_yet_share"))

@@ -38,7 +38,7 @@ def _fix_order() -> Column:
     return F.struct(F.col("fixed_at"), F.col("fix_id"))
 
 
-def fix_state(fixes: DataFrame, key: str = "record_id", values: tuple[str, ...] = FIX_VALUES) -> DataFrame:
+def fix_state(fixes: DataFrame, key: str | list[str] = "record_id", values: tuple[str, ...] = FIX_VALUES) -> DataFrame:
     """Per record: whether any fix deletes it, and per value column the last non-null
     upsert value with its correction order (fixed_at, fix_id)."""
     upsert = F.col("op") == "upsert"

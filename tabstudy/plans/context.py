@@ -55,6 +55,8 @@ class Study:
         self._memo: dict[str, object] = {}
         # Run folder of the clean table, once it is written.
         self.clean_path: str | None = None
+        # Folder of the category encoders, once they are fitted.
+        self.encoder_path: str | None = None
         # Concurrent fits during a model search: enough to keep the cores busy
         # while each fit runs its short jobs, bounded for large clusters.
         self.parallelism = min(8, max(2, spark.sparkContext.defaultParallelism))
@@ -138,11 +140,16 @@ class Study:
     # -- encoding, models and tuning -------------------------------------------
 
     def encoder(self) -> CategoryEncoder:
-        """Category encoders fitted on the oversampled training rows."""
+        """Category encoders fitted on the oversampled training rows, saved in ``encoder_path`` for other tables."""
+        return self._once("encoder", self._fit_encoder)
+
+    def _fit_encoder(self) -> CategoryEncoder:
         s = self.spec
-        return self._once(
-            "encoder", lambda: CategoryEncoder.fit(self.oversampled_train(), list(s.categorical), list(s.numeric))
-        )
+        found = CategoryEncoder.fit(self.oversampled_train(), list(s.categorical), list(s.numeric))
+        path = run_dir(self.spark, "encoder")
+        found.save(self.spark, path)
+        self.encoder_path = path
+        return found
 
     def model(self, kind: str) -> FittedModel:
         """The study's untuned model of this kind, fitted and kept with its encoders."""

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabstudy.functions.labels import binary_label
+from tabstudy.functions.text import normalize_text
 from tabstudy.operators import records
-from tabstudy.operators.history import known_before
+from tabstudy.operators.groups import unusual_groups
+from tabstudy.operators.history import efforts_until, known_before, record_spans
 from tabstudy.plans.exports import ingest_contact_exports
 from tabstudy.session import run_dir
 from tabstudy.sources import exports, tables
@@ -71,6 +73,30 @@ def customer_history_features(spark: SparkSession, tables_dir: str) -> DataFrame
     return known_before(tables.contacts(spark, tables_dir), "customer_id", "record_id", "contacted_at", "loaded_at", yes)
 
 
+def contact_history(spark: SparkSession, tables_dir: str, run_folder: str | None = None) -> DataFrame:
+    """Every state of each contact record with its time, written below ``run_folder``; ``history.as_of`` reads any instant."""
+    out = f"{run_folder or run_dir(spark, 'contact_history')}/history"
+    record_spans(tables.contacts(spark, tables_dir), tables.contact_fixes(spark, tables_dir)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def calls_until_subscription(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many calls it takes until a customer subscribes, counting those who haven't yet as not decided."""
+    calls = F.greatest(F.coalesce("campaign", F.lit(1)), F.lit(1))
+    yes = F.coalesce(binary_label("y", "yes", "no") == 1, F.lit(False))
+    return efforts_until(build_current_contacts(spark, tables_dir), "customer_id", ["contacted_at", "record_id"], calls, yes)
+
+
+TRAITS = ["job", "marital", "education", "in_default", "housing", "loan", "contact", "poutcome"]
+
+
+def unusual_customer_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of current contacts whose yes rate differs from that of every broader group beyond chance."""
+    label = binary_label("y", "yes", "no")
+    labelled = build_current_contacts(spark, tables_dir).where(label.isNotNull())
+    return unusual_groups(labelled.select(*(normalize_text(t).alias(t) for t in TRAITS), label.alias("label")), TRAITS, F.col("label") == 1)
+
+
 # The same result in SQL (DuckDB), by joining every contact with the rows known to it.
 CUSTOMER_HISTORY_FEATURES_SQL = r"""
 SELECT c.record_id, c.customer_id, c.contacted_at,

@@ -108,10 +108,14 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
 
 
 def sampled_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Two distinct random segmentations of every document, for training that is robust to how words are cut."""
+    """Two distinct random segmentations of every document, for training that is robust to how words are cut.
+
+    Each is decoded again; ``decoded_sha256`` is the digest of the text it stands for.
+    """
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    found = segment.encode(docs, segment.load_vocabulary(), k=2)
-    return found.select("row.doc_id", "sample", "pieces", "log_probability", "log_inclusion")
+    vocabulary = segment.load_vocabulary()
+    found = segment.encode(docs, vocabulary, k=2).select("row.doc_id", "sample", "pieces", "log_probability", "log_inclusion")
+    return segment.decode(found, vocabulary).select("row.*", F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
 
 
 def fill_in_middle_examples(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -409,15 +409,33 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, k: int = 2, key_col: str = "
     return rows.mapInArrow(run, schema)
 
 
+#: Rows that a task decodes at once.
+DECODED_ROWS = 500
+
+
 def decode(encoded: DataFrame, vocabulary: Vocabulary, pieces_col: str = "pieces") -> DataFrame:
     """(row, text): every row as a struct and the text that its pieces stand for; null pieces give a null text."""
-    rows = encoded.select(F.struct("*").alias("row"), F.col(pieces_col).alias("pieces"))
+    rows = encoded.select(F.struct("*").alias("row"))
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            known = shared.value.pieces
-            texts = [b"".join(map(known.__getitem__, p))[1:].decode(errors="replace") if p is not None else None for p in b.column("pieces").to_pylist()]
-            yield pa.RecordBatch.from_arrays([b.column("row"), pa.array(texts, pa.string())], ["row", "text"])
-
-    return rows.mapInArrow(run, rows.select("row", F.lit("").alias("text")).schema)
+        known = pa.array(shared.value.pieces, pa.binary())
+        for batch in batches:
+            for at in range(0, len(batch), DECODED_ROWS):
+                part = batch.slice(at, DECODED_ROWS)
+                pieces = pc.struct_field(part.column("row"), [pieces_col])
+                yield pa.RecordBatch.from_arrays([part.column("row"), joined(pieces, known)], ["row", "text"])
+
+    return rows.mapInArrow(run, rows.select("row", F.lit(None).cast("string").alias("text")).schema)
+
+
+def joined(pieces: pa.ListArray, known: pa.Array) -> pa.Array:
+    """The text of each list of pieces, without the space that every first word begins with."""
+    sizes = pc.fill_null(pc.list_value_length(pieces), 0).to_numpy()
+    offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
+    found = pc.binary_replace_slice(pc.binary_join(pa.ListArray.from_arrays(offsets, known.take(pieces.flatten())), b""), 0, 1, b"")
+    found = pc.if_else(pieces.is_valid(), found, pa.scalar(None, pa.binary()))
+    try:
+        return found.cast(pa.string())
+    except pa.ArrowInvalid:  # single bytes that don't make up characters
+        return pa.array([t if t is None else t.decode(errors="replace") for t in found.to_pylist()], pa.string())

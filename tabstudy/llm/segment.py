@@ -113,7 +113,7 @@ def uniform(seed: np.ndarray, use: int) -> np.ndarray:
 
 
 #: Text whose lattice a task holds at once.
-SLICE_BYTES = 3 << 20
+SLICE_BYTES = 3 << 18
 
 #: What noise is used for: steps of each draw, the first cut's noise, the noise of open sets, and the choice where a set is opened.
 STEPS, FIRST, OPEN, CHOICE = 1 << 32, 1, 2, 1 << 20

@@ -113,9 +113,9 @@ def sampled_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
     Each is decoded again; ``decoded_sha256`` is the digest of the text it stands for.
     """
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    vocabulary = segment.load_vocabulary()
-    found = segment.encode(docs, vocabulary, k=2).select("row.doc_id", "sample", "pieces", "log_probability", "log_inclusion")
-    return segment.decode(found, vocabulary).select("row.*", F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+    found = segment.encode(docs, segment.load_vocabulary(), k=2, with_text=True)
+    digest = F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256")
+    return found.select("row.doc_id", "sample", "pieces", "log_probability", "log_inclusion", digest)
 
 
 def fill_in_middle_examples(spark: SparkSession, tables_dir: str) -> DataFrame:

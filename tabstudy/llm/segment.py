@@ -372,7 +372,7 @@ def _log_inclusion(log_p: float, bound: float) -> float:
     return x if x < -30 else float(np.log(-np.expm1(-np.exp(min(x, 700.0)))))
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, k: int = 2, key_col: str = "doc_id", text_col: str = "text", theta: float = 1.0) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, k: int = 2, key_col: str = "doc_id", text_col: str = "text", theta: float = 1.0, with_text: bool = False) -> DataFrame:
     """(row, sample, pieces, log_probability, log_inclusion): up to ``k`` distinct cuts of each text, drawn without replacement.
 
     ``row`` holds all columns but the text.  Null and empty texts have one cut,
@@ -380,31 +380,36 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, k: int = 2, key_col: str = "
     ``log_inclusion`` is the logarithm of a cut's chance to be among the ``k``:
     dividing by it corrects estimates for sampling without replacement.  Higher
     ``theta`` favours likely cuts.  Rows with the same key and text get the same cuts.
+    ``with_text`` adds the text that each cut decodes to.
     """
     row = F.struct(*(F.col(c) for c in docs.columns if c != text_col))
     rows = docs.select(row.alias("row"), F.col(text_col).cast("string").alias("text"), F.xxhash64(F.col(key_col)).alias("seed"))
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = pa.array(shared.value.pieces, pa.binary())
         for batch in batches:
             for part in slices(batch, "text", SLICE_BYTES):
                 cuts = sample_slice(part.column("text"), part.column("seed").to_numpy().view(np.uint64), shared.value, k, theta)
                 sizes = [len(c) for c in cuts]
                 each = [c for cut in cuts for c in cut]
                 offsets = np.concatenate([[0], np.cumsum([len(p) for p, _, _ in each])]).astype(np.int32)
+                pieces = pa.ListArray.from_arrays(offsets, np.concatenate([p for p, _, _ in each]).astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column("row").take(pa.array(np.repeat(np.arange(len(part)), sizes))),
                         pa.array(np.concatenate([np.arange(n) for n in sizes]), pa.int32()),
-                        pa.ListArray.from_arrays(offsets, np.concatenate([p for p, _, _ in each]).astype(np.int32)),
+                        pieces,
                         pa.array([p for _, p, _ in each], pa.float64()),
                         pa.array([q for _, _, q in each], pa.float64()),
+                        *([joined(pieces, known)] if with_text else []),
                     ],
-                    ["row", "sample", "pieces", "log_probability", "log_inclusion"],
+                    schema.names,
                 )
 
     schema = rows.select(
-        "row", F.lit(0).alias("sample"), F.array().cast("array<int>").alias("pieces"), F.lit(0.0).alias("log_probability"), F.lit(0.0).alias("log_inclusion")
+        "row", F.lit(0).alias("sample"), F.array().cast("array<int>").alias("pieces"), F.lit(0.0).alias("log_probability"), F.lit(0.0).alias("log_inclusion"),
+        *([F.lit(None).cast("string").alias("text")] if with_text else []),
     ).schema
     return rows.mapInArrow(run, schema)
 

@@ -1,3 +1,4 @@
+import hashlib
 import math
 import os
 from collections import Counter
@@ -6,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tabstudy.llm import segment
+from tabstudy.llm import queries, segment
 
 MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
 
@@ -75,3 +76,11 @@ def test_round_trip(spark):
     again = segment.encode(docs.repartition(3), v, k=3).select("row.doc_id", "sample", "pieces", "log_probability")
     assert {(r[0], r[1], tuple(r[2])) for r in again.collect()} == {(r[0], r[1], tuple(r[2])) for r in rows.collect()}
     assert segment.encode(docs.limit(0), v).count() == 0
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the tokenizer files")
+def test_query_returns_digests_of_the_same_texts(spark, scratch):
+    texts = ["Two words", " spaces  stay ", "é𝄞\n\tж", "", None, "long " * 30_000]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    got = {(r["doc_id"], r["decoded_sha256"]) for r in queries.sampled_segmentations(spark, scratch).collect()}
+    assert got == {(i, hashlib.sha256((t or "").encode()).hexdigest()) for i, t in enumerate(texts)}

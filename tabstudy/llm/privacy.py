@@ -1,13 +1,14 @@
 """Personal data in texts and the words that give it away, with DataFrame functions only.
 
 Four patterns find mail addresses, IP addresses, payment cards and phone
-numbers.  Each is a protected entity.  Other words of the texts that state an
-entity may reveal it even when it is taken out: how strongly a term does so is
-its pointwise mutual information with the entity, from the numbers of distinct
-texts in the whole corpus that hold either or both, as a share of the entity's
-own information content.  A term at share 1 stands in texts with that entity and
-in no other.  Terms above one threshold are generalised, terms above a higher
-one removed, wherever they stand in the corpus.
+numbers.  Each is a protected entity.  Other words may reveal it even when it is
+taken out: how strongly a term does so is its pointwise mutual information with
+the entity, from the numbers of distinct texts in the whole corpus that hold
+either or both, as a share of the entity's own information content.  A term at
+share 1 stands in texts with that entity and in no other.  As any rare word of a
+text would do so by chance, a term needs evidence: it stands close to the
+entity, or in two or more texts with it.  Terms above one threshold are
+generalised, terms above a higher one removed, wherever they stand in the corpus.
 """
 
 from __future__ import annotations
@@ -32,8 +33,10 @@ KINDS = [*BASE_KINDS, GENERALISED, REMOVED]
 #: Share of an entity's information that a term may reveal before it is generalised, and before it is removed.
 GENERALISE_AT, REMOVE_AT = 0.8, 0.95
 
-#: Terms in more than this share of all texts are few, however large the corpus.
-COMMON = 0.0003
+#: Characters between a term and an entity that make them close.
+CLOSE = 40
+#: Texts that a term further away must share with the entity.
+SHARED = 2
 
 _LETTER = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 WORD = _LETTER + "++"
@@ -67,16 +70,14 @@ def base_spans(text: Column) -> Column:
 
 
 def _entities(found: Column) -> Column:
-    """The entities of spans, equal however they are written."""
+    """The entities of spans with their places; the same entity is equal however it is written."""
     plain = lambda s: F.when(s["kind"] == "email", F.lower(s["value"])).otherwise(F.regexp_replace(s["value"], "[ ()-]", ""))
-    return F.array_distinct(F.transform(found, lambda s: F.xxhash64(s["kind"], plain(s))))
+    return F.transform(found, lambda s: F.struct(F.xxhash64(s["kind"], plain(s)).alias("entity"), s["start"].alias("from"), s["end"].alias("to")))
 
 
-def term_counts(texts: DataFrame) -> DataFrame:
-    """(term, n_term): in how many distinct texts each lower-cased word stands; the null term stands in all."""
-    terms = F.array_distinct(F.transform(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.lower))
-    each = texts.select("text").distinct().select(F.explode(F.array_append(terms, F.lit(None).cast("string"))).alias("term"))
-    return each.groupBy("term").agg(F.count("*").alias("n_term"))
+def _texts_of(column: str) -> list[Column]:
+    """Aggregates that are equal for groups that hold the same distinct texts."""
+    return [F.count("*").alias(f"n_{column}"), *(F.bit_xor(F.xxhash64(F.lit(seed), "text")).alias(f"{column}_texts{seed}") for seed in (1, 2))]
 
 
 def placed_words(texts: DataFrame) -> DataFrame:
@@ -93,27 +94,48 @@ def placed_words(texts: DataFrame) -> DataFrame:
     return cut.select(*others, F.lower("w.value").alias("term"), (F.col("at") + F.col("w.start")).alias("start"), "w.value")
 
 
-def revealing_terms(words: DataFrame, held: DataFrame, counts: DataFrame, n: int, at_least: float) -> DataFrame:
-    """(term, share): terms that reveal some entity to a share of ``at_least``, with the highest share.
+def share(n: int, n_both: Column) -> Column:
+    """log(p(term | entity) / p(term)) / -log(p(entity)), from numbers of texts; null for an entity that all texts hold."""
+    return F.when(F.col("n_entity") < n, 1 - F.log(F.col("n_term") / n_both) / F.log(F.lit(float(n)) / F.col("n_entity")))
 
-    ``words`` has the words (text, term) of texts with entities, ``held`` the
-    entities (text, entity, n_entity) of each text and in how many of all ``n``
-    texts they stand.  ``share`` is log(p(term | entity) / p(term)) / -log(p(entity)).
+
+def close_terms(words: DataFrame, spots: DataFrame) -> DataFrame:
+    """(term, entity, n_both): in how many texts a word stands close to an entity.
+
+    Both are dealt into stretches of text, so each word only meets the entities around it.
+    """
+    stretch = lambda c: F.floor(c / CLOSE)
+    around = spots.withColumn("stretch", F.explode(F.sequence(stretch(F.col("from") - CLOSE), stretch(F.col("to") + CLOSE))))
+    close = (F.col("start") < F.col("to") + CLOSE) & (F.col("start") + F.length("value") > F.col("from") - CLOSE)
+    met = words.withColumn("stretch", stretch(F.col("start"))).join(around, ["text", "stretch"]).where(close)
+    return met.select("term", "entity", "text").distinct().groupBy("term", "entity").agg(F.count("*").alias("n_both"))
+
+
+def shared_terms(words: DataFrame, held: DataFrame, n: int, at_least: float) -> DataFrame:
+    """(term, share): words that stand in several texts with an entity, and reveal it to a share of ``at_least``.
+
+    ``words`` has (text, term, n_term), ``held`` has (text, entity).  Entities in
+    the same texts are judged as one, and so are words in the same texts, so a
+    list of very many addresses costs no more than its length.
     """
-    information = F.log(F.lit(float(n)) / F.col("n_entity"))
-    share = lambda n_both: 1 - F.log(F.col("n_term") / n_both) / information
-    # A term that would fall short even if it stood in all texts of the entity is left out before pairs are counted.
-    able = share(F.least("n_term", "n_entity")) >= at_least
+    held = held.join(held.groupBy("entity").agg(*_texts_of("entity")).where(F.col("n_entity") >= SHARED), "entity")
+    entities = held.select("text", "n_entity", "entity_texts1", "entity_texts2").distinct()
+    words = words.where(F.col("n_term") >= SHARED).join(entities.select("text").distinct(), "text", "left_semi")
+    sets = words.groupBy("term", "n_term").agg(*_texts_of("here"))
+    alike = ["n_term", "n_here", "here_texts1", "here_texts2"]
     both = (
-        words.select("text", "term")
+        words.join(sets, ["term", "n_term"])
+        .select("text", *alike)
         .distinct()
-        .join(counts, "term")
-        .join(held.where(F.col("n_entity") < n), "text")
-        .where(able)
-        .groupBy("entity", "term", "n_entity", "n_term")
+        .join(entities, "text")
+        # A term that would fall short even if it stood in all texts of the entity is left out before pairs are counted.
+        .where(share(n, F.least("n_term", "n_entity")) >= at_least)
+        .groupBy(*alike, "n_entity", "entity_texts1", "entity_texts2")
         .agg(F.count("*").alias("n_both"))
+        .where(F.col("n_both") >= SHARED)
     )
-    return both.select("term", share(F.col("n_both")).alias("share")).where(F.col("share") >= at_least).groupBy("term").agg(F.max("share").alias("share"))
+    best = both.groupBy(*alike).agg(F.max(share(n, F.col("n_both"))).alias("share")).where(F.col("share") >= at_least)
+    return sets.join(best, alike).select("term", "share")
 
 
 def find_personal_data(
@@ -122,35 +144,43 @@ def find_personal_data(
     """(row, spans): the ``keep`` columns of every row as a struct (default: all), and the personal data in its text.
 
     Spans have the four base kinds, ``hint`` for terms to generalise and
-    ``giveaway`` for terms to remove.  Null texts are empty.  An entity that is
-    the only one of a corpus has no information, and no term reveals it.
+    ``giveaway`` for terms to remove.  Null texts are empty.  An entity that
+    all texts of a corpus hold has no information, and no term reveals it.
     """
     scratch = Scratch(docs.sparkSession, "personal_data")
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    rows = docs.select(F.struct(*(F.col(c) for c in keep or docs.columns)).alias("row"), text.alias("text"))
-    same = F.xxhash64("text")
-    kept = scratch.keep(rows.select("row", same.alias("text"), base_spans(F.col("text")).alias("spans")))
-    held = kept.where(F.size("spans") > 0).select("text", F.explode(_entities(F.col("spans"))).alias("entity")).distinct()
-    entities = scratch.keep(held.groupBy("entity").agg(F.count("*").alias("n_entity")))
-    most = entities.agg(F.max("n_entity")).first()[0]
-    if most is None:
+    rows = docs.select(F.struct(*(F.col(c) for c in keep or docs.columns)).alias("row"), text.alias("body"))
+    same = F.xxhash64("body").alias("text")
+    found = rows.select("row", same, "body", base_spans(F.col("body")).alias("spans"))
+    found = scratch.keep(found.withColumn("body", F.when(F.size("spans") > 0, F.col("body"))))
+    kept = found.select("row", "text", "spans")
+    stating = found.where("body is not null").dropDuplicates(["text"])
+    spots = scratch.keep(stating.select("text", F.explode(_entities(F.col("spans"))).alias("e")).select("text", "e.*"))
+    if spots.isEmpty():
         return kept.select("row", "spans")
 
-    counts = scratch.keep(term_counts(rows))
-    n = counts.where("term is null").first()["n_term"]
-    # No entity is revealed by terms in more texts than this.
-    limit = max(n * COMMON, n ** (1 - generalise_at) * most**generalise_at)
-    common = counts.where(F.col("n_term") > limit).select("term")
-    words = placed_words(rows.select(same.alias("same"), "text")).withColumnRenamed("same", "text")
-    words = scratch.keep(words.join(F.broadcast(common), "term", "left_anti"))
-    near = words.join(held.select("text").distinct(), "text", "left_semi")
-    terms = scratch.keep(revealing_terms(near, held.join(entities, "entity"), counts, n, generalise_at))
-    kind = F.when(F.col("share") >= remove_at, REMOVED).otherwise(GENERALISED)
+    terms = F.array_distinct(F.transform(F.regexp_extract_all("body", F.lit(WORD), F.lit(0)), F.lower))
+    lists = scratch.keep(rows.select(same, terms.alias("terms")).groupBy("text").agg(F.first("terms").alias("terms")))
+    n = lists.count()
+    words = lists.select("text", F.explode("terms").alias("term"))
+    counts = scratch.keep(words.groupBy("term").agg(F.count("*").alias("n_term")))
+    held = spots.select("text", "entity").distinct()
+    close = close_terms(placed_words(stating.select(F.col("text").alias("same"), F.col("body").alias("text"))).withColumnRenamed("same", "text"), spots)
+    close = close.join(counts, "term").join(held.groupBy("entity").agg(F.count("*").alias("n_entity")), "entity")
+    near = words.join(held.select("text").distinct(), "text", "left_semi").join(counts, "term")
+    revealing = close.select("term", share(n, F.col("n_both")).alias("share")).unionByName(shared_terms(near, held, n, generalise_at))
+    kind = F.when(F.max("share") >= remove_at, REMOVED).otherwise(GENERALISED).alias("kind")
+    revealing = scratch.keep(revealing.where(F.col("share") >= generalise_at).groupBy("term").agg(kind))
+
+    # Words are placed only in texts that hold one of the terms.
+    marked = scratch.keep(words.join(revealing, "term"))
+    bodies = rows.select(same, "body").join(marked.select("text").distinct(), "text", "left_semi").dropDuplicates(["text"])
+    places = placed_words(bodies.select(F.col("text").alias("same"), F.col("body").alias("text"))).withColumnRenamed("same", "text")
     more = (
-        words.join(terms, "term")
-        .select("text", F.struct(kind.alias("kind"), "start", (F.col("start") + F.length("value")).alias("end"), "value").alias("s"))
+        places.join(marked, ["text", "term"])
+        .select("text", F.struct("kind", "start", (F.col("start") + F.length("value")).alias("end"), "value").alias("s"))
         .groupBy("text")
-        .agg(F.collect_set("s").cast(SPANS).alias("more"))
+        .agg(F.collect_list("s").cast(SPANS).alias("more"))
     )
     apart = lambda m: ~F.exists("spans", lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"]))
     more = kept.join(more, "text", "left").withColumn("more", F.coalesce("more", F.array().cast(SPANS)))

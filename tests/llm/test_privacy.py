@@ -80,6 +80,25 @@ def test_terms_of_an_entity_that_occurs_once(spark):
     assert not any(got.values())
 
 
+def test_rare_words_far_from_an_entity_stay(spark):
+    # A made-up person; "osprey" stands beside the address, "walrus" far away in the same text only.
+    texts = ["the osprey of ann@zoo.example" + " and so on" * 10 + " walrus"] + ["the end of it and so on" + " it" * i for i in range(30)]
+    found = privacy.find_personal_data(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string"))
+    got = {r["row"]["doc_id"]: [s["value"] for s in r["spans"]] for r in found.collect()}
+    assert got.pop(0) == ["ann@zoo.example", "osprey"]
+    assert not any(got.values())
+
+
+def test_words_of_an_address_list(spark):
+    # Made-up staff lists: two texts share all addresses and, at the end, one rare word.
+    staff = " ".join(f"user{i}@mail.example" for i in range(3000))
+    texts = [staff + " and so on" * 10 + " walrus", "so on " + staff + " and so on" * 10 + " Walrus"] + ["and so on" + " on" * i for i in range(100)]
+    found = privacy.find_personal_data(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string"))
+    got = {r["row"]["doc_id"]: [s["value"] for s in r["spans"] if s["kind"] == privacy.REMOVED] for r in found.collect()}
+    assert (got.pop(0), got.pop(1)) == (["walrus"], ["Walrus"])
+    assert not any(got.values())
+
+
 def test_odd_rows(spark):
     schema = "doc_id long, text string"
     assert privacy.find_personal_data(spark.createDataFrame([], schema)).count() == 0

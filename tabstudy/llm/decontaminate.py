@@ -24,6 +24,8 @@ from tabstudy.llm.words import words_of
 WINDOW = 10
 #: Text of the benchmark that tasks hold at once.
 BLOCK_BYTES = 16 << 20
+#: Names of items that a task returns at once; a document with more is returned alone.
+NAMES = 1 << 18
 
 MATCHES = "array<struct<item_id:string,doc_word:long,item_word:long,length:long>>"
 _MATCH = pa.struct([("item_id", pa.string()), ("doc_word", pa.int64()), ("item_word", pa.int64()), ("length", pa.int64())])
@@ -31,28 +33,42 @@ _MATCH = pa.struct([("item_id", pa.string()), ("doc_word", pa.int64()), ("item_w
 
 @dataclass
 class Suffixes:
-    """The benchmark's windows: for each, its words (as numbers), width, item and place."""
+    """The benchmark's windows: for each, its words (as numbers), width, item and place.
+
+    Items of the same words are one item with several names.
+    """
 
     vocabulary: np.ndarray
     words: np.ndarray
     width: np.ndarray
     item: np.ndarray
     place: np.ndarray
-    names: list[str]
+    names: list[list[str]]
 
 
 def suffixes_of(items: list[tuple[str, str | None]], window: int) -> Suffixes:
+    alike: dict[bytes, int] = {}
+    names: list[list[str]] = []
+    texts = []
     w = words_of(pa.array([t for _, t in items], pa.large_string()))
+    hashes = w.hashes()
+    for (name, text), a, b in zip(items, w.first[:-1], w.first[1:]):
+        k = alike.setdefault(hashes[a:b].tobytes(), len(names))
+        if k == len(names):
+            names.append([])
+            texts.append(text)
+        names[k].append(name)
+    w = words_of(pa.array(texts, pa.large_string()))
     vocabulary, number = np.unique(w.hashes(), return_inverse=True)
     number = np.append(number + 1, np.zeros(window, np.int64))
     sizes = np.diff(w.first)
     windows = np.where(sizes > 0, np.maximum(sizes - window + 1, 1), 0)
-    item = np.repeat(np.arange(len(items)), windows)
+    item = np.repeat(np.arange(len(texts)), windows)
     place = np.arange(len(item)) - np.repeat(np.cumsum(windows) - windows, windows)
     width = np.minimum(sizes[item], window)
     words = number[(w.first[:-1][item] + place)[:, None] + np.arange(window)]
     words[np.arange(window) >= width[:, None]] = 0
-    return Suffixes(vocabulary, words, width, item, place, [str(i) for i, _ in items])
+    return Suffixes(vocabulary, words, width, item, place, [sorted(set(n)) for n in names])
 
 
 def suffix_array(stream: np.ndarray, depth: int) -> np.ndarray:
@@ -86,13 +102,14 @@ def search(stream: np.ndarray, order: np.ndarray, s: Suffixes) -> tuple[np.ndarr
     return bounds[0], bounds[1]
 
 
-def shard_matches(texts: pa.Array, s: Suffixes) -> tuple[np.ndarray, list[list[dict]]]:
-    """Word counts of a shard's texts, and each text's longest verbatim matches."""
+def shard_matches(texts: pa.Array, s: Suffixes) -> tuple[np.ndarray, list[list[dict]], list[set[int]]]:
+    """Word counts of a shard's texts, each text's longest verbatim matches, and the item numbers behind them."""
     w = words_of(texts)
     found: list[list[dict]] = [[] for _ in range(len(texts))]
+    items: list[set[int]] = [set() for _ in range(len(texts))]
     counts = np.diff(w.first)
     if not len(w.start) or not len(s.width):
-        return counts, found
+        return counts, found, items
     h = w.hashes()
     number = np.minimum(np.searchsorted(s.vocabulary, h), len(s.vocabulary) - 1)
     number = np.where(s.vocabulary[number] == h, number + 1, 0)
@@ -102,7 +119,7 @@ def shard_matches(texts: pa.Array, s: Suffixes) -> tuple[np.ndarray, list[list[d
     long_enough = np.bincount(run, ~breaks)[run] >= s.width.min()
     place = np.flatnonzero(long_enough & ~breaks)
     if not len(place):
-        return counts, found
+        return counts, found, items
     gap = np.cumsum(np.diff(run[place], prepend=run[place[0]]) > 0)
     spot = np.arange(len(place)) + gap  # a zero stands between runs
     stream = np.zeros(spot[-1] + 1, np.int64)
@@ -124,8 +141,20 @@ def shard_matches(texts: pa.Array, s: Suffixes) -> tuple[np.ndarray, list[list[d
     heads = np.flatnonzero(new)
     lengths = np.diff(np.append(heads, len(o))) - 1 + width[heads]
     for k, n in zip(heads, lengths):
-        found[doc[k]].append({"item_id": s.names[item[k]], "doc_word": int(at[k] - w.first[doc[k]]), "item_word": int(step[k]), "length": int(n)})
-    return counts, found
+        found[doc[k]].append({"item_id": s.names[item[k]][0], "doc_word": int(at[k] - w.first[doc[k]]), "item_word": int(step[k]), "length": int(n)})
+        items[doc[k]].add(int(item[k]))
+    return counts, found, items
+
+
+def _parts(sizes: list[int], most: int) -> Iterator[tuple[int, int]]:
+    """Ranges of consecutive places whose sizes add up to ``most``, or of one larger place."""
+    start = total = 0
+    for i, size in enumerate(sizes):
+        if i > start and total + size > most:
+            yield start, i
+            start, total = i, 0
+        total += size
+    yield start, len(sizes)
 
 
 def find_passages(
@@ -137,10 +166,11 @@ def find_passages(
     window: int = WINDOW,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """(row, n_words, matches): every row of ``docs`` as a struct, with its benchmark matches.
+    """(row, n_words, matches, items): every row of ``docs`` as a struct, with its benchmark matches.
 
     A match is at least ``window`` consecutive words long, or a whole item of
-    fewer words.  Null texts have no words; items without words match nothing.
+    fewer words.  Items of the same words match as the one with the smallest id;
+    ``items`` lists the ids of all of them.  Null texts have no words; items without words match nothing.
     A benchmark of more than ``block_bytes`` takes one pass over the documents
     for each block.
     """
@@ -152,6 +182,7 @@ def find_passages(
         F.col(text_col).cast("string").alias("text"),
         F.lit(0).cast("long").alias("n_words"),
         F.array().cast(MATCHES).alias("matches"),
+        F.array().cast("array<string>").alias("items"),
     )
     scratch = Scratch(docs.sparkSession, "find_passages") if blocks > 1 else None
     for k in range(blocks):
@@ -161,13 +192,17 @@ def find_passages(
         def run(batches: Iterator[pa.RecordBatch], suffixes=suffixes) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for part in slices(batch, "text"):
-                    counts, found = shard_matches(part.column("text"), suffixes.value)
-                    if pa.compute.list_value_length(part.column("matches")).to_numpy(zero_copy_only=False).any():
-                        found = [a + b for a, b in zip(part.column("matches").to_pylist(), found)]
-                    yield pa.RecordBatch.from_arrays(
-                        [part.column("row"), part.column("text"), pa.array(counts, pa.int64()), pa.array(found, pa.list_(_MATCH))],
-                        ["row", "text", "n_words", "matches"],
-                    )
+                    counts, found, items = shard_matches(part.column("text"), suffixes.value)
+                    names = suffixes.value.names
+                    for a, b in _parts([sum(len(names[i]) for i in x) for x in items], NAMES):
+                        now = part.slice(a, b - a)
+                        new = [pa.array(found[a:b], pa.list_(_MATCH)), pa.array([[n for i in x for n in names[i]] for x in items[a:b]], pa.list_(pa.string()))]
+                        for k, c in enumerate(("matches", "items")):
+                            if pa.compute.list_value_length(now.column(c)).to_numpy(zero_copy_only=False).any():
+                                new[k] = pa.array([x + y for x, y in zip(now.column(c).to_pylist(), new[k].to_pylist())], new[k].type)
+                        yield pa.RecordBatch.from_arrays(
+                            [now.column("row"), now.column("text"), pa.array(counts[a:b], pa.int64()), *new], ["row", "text", "n_words", "matches", "items"]
+                        )
 
         rows = rows.mapInArrow(run, rows.schema)
         if k + 1 < blocks:
@@ -189,6 +224,6 @@ def hit_words(matches: str = "matches"):
     )
 
 
-def matched_items(matches: str = "matches"):
+def matched_items(items: str = "items"):
     """The distinct items a document holds, sorted as text."""
-    return F.array_sort(F.array_distinct(F.transform(matches, lambda m: m["item_id"])))
+    return F.array_sort(F.array_distinct(items))

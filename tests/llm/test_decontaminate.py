@@ -45,6 +45,14 @@ def test_matches_brute_force(spark):
                 assert any(part == w[m["item_word"] : m["item_word"] + m["length"]] for w in item)
 
 
+def test_many_equal_short_items(spark):
+    bench = spark.range(10_000).selectExpr("id item_id", "if(id % 2 = 0, 'yes', ' Yes!') text")
+    docs = spark.createDataFrame([(i, "yes " * 1000 + "no") for i in range(60)] + [(60, "no")], "doc_id long, text string").repartition(1)
+    found = find_passages(docs, bench).select("row.doc_id", "n_words", hit_words().alias("n_hit"), matched_items().alias("items"))
+    got = found.selectExpr("doc_id = 60 clean", "n_words", "n_hit", "size(items) n", "get(items, 0) least").distinct().collect()
+    assert sorted(map(tuple, got), key=str) == [(False, 1001, 1000, 10_000, "0"), (True, 1, 0, 0, None)]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     bench = spark.createDataFrame([(1, "a b")], "item_id long, text string")

@@ -26,12 +26,14 @@ WINDOW = 20
 #: Per character class, first match wins: its pattern, and the bits per character from which a window counts as random.
 #: Of random windows of the class's alphabet (16, 36 and 62 characters), 99 in 100 reach them.
 CLASSES = [("[0-9a-fA-F]+", 2.9), ("[0-9a-z]+=*|[0-9A-Z]+=*", 3.4), (".*", 3.64)]
-#: Strings that look random but aren't secret: words without digits, numbers, UUIDs, and paths or names of joined words.
+#: Letters that can't be joined words: seven consonants of one case in a row, or twice a small letter alone between capitals.
+UNREADABLE = r".*(?:[bcdfghjklmnpqrstvwxz]{7}|[BCDFGHJKLMNPQRSTVWXZ]{7})|.*[A-Z][a-z][A-Z].*[A-Z][a-z][A-Z]"
+#: Strings that look random but aren't secret: joined words without digits, numbers, UUIDs, and paths or names of joined words.
 ALLOWED = [
-    r"[A-Za-z/_=-]+",
+    rf"(?!{UNREADABLE})[A-Za-z/_=-]+",
     r"[0-9/_=-]+",
     r"[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}",
-    r"/?+(?:[A-Za-z]{2,}+[0-9]{0,4}+[/_-]){2,}+(?:[A-Za-z]{2,}+[0-9]{0,4}+)?+",
+    rf"(?!{UNREADABLE})/?+(?:[A-Za-z]{{2,}}+[0-9]{{0,4}}+[/_-]){{2,}}+(?:[A-Za-z]{{2,}}+[0-9]{{0,4}}+)?+",
 ]
 _SIGNS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-="
 

@@ -67,6 +67,19 @@ def test_random_strings_of_every_alphabet(spark):
         assert got.where(F.size("spans") == 0).count() <= 15
 
 
+def test_tokens_of_letters_only(spark):
+    # Made-up tokens without a digit are found; joined words are not.
+    rng = random.Random(12)
+    lower = "abcdefghijklmnopqrstuvwxyz"
+    for signs, missed in ((lower, 120), (lower + lower.upper(), 50)):
+        texts = ["".join(rng.choices(signs, k=40)) for _ in range(500)]
+        got = credentials.find_secrets(spark.createDataFrame([(t,) for t in texts], "text string"))
+        assert got.where(F.size("spans") == 0).count() <= missed
+    words = ["getElementsByTagNameAndClassName", "Rechtsschutzversicherungsgesellschaften", "XMLHttpRequestEventTarget", "/usr/share/common-licenses/apache", "anticonstitutionnellement"]
+    got = credentials.find_secrets(spark.createDataFrame([(t,) for t in words], "text string"))
+    assert got.where(F.size("spans") > 0).count() == 0
+
+
 def test_long_candidates(spark):
     # Made-up strings: random without signs, and one of many characters.
     rng = random.Random(10)

@@ -18,6 +18,8 @@ at row-weighted quantiles, so only one row per bin is ever ordered.
 
 from __future__ import annotations
 
+from itertools import groupby
+
 from pyspark import StorageLevel
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -117,6 +119,16 @@ def auc(
     return _auc_from_below(running_below(score_counts(scored, score, label), ranges))
 
 
+def auc_of_counts(counts: list[tuple[float, int, int]]) -> float | None:
+    """The same AUC from a short list of (score, positive rows, negative rows), such as a tree's leaves."""
+    wins, positives, negatives = 0.0, 0, 0
+    for _, tied in groupby(sorted(counts), key=lambda c: c[0]):
+        pos, neg = (sum(n) for n in list(zip(*tied))[1:])
+        wins += pos * (negatives + neg * 0.5)
+        positives, negatives = positives + pos, negatives + neg
+    return wins / (positives * negatives) if positives and negatives else None
+
+
 def roc_points(
     scored: DataFrame, score: Column | str = "score", label: Column | str = "label", ranges: int | None = None
 ) -> DataFrame:

@@ -161,6 +161,41 @@ def fit(train: DataFrame, encoder: CategoryEncoder, kind: str, partitions: int |
         encoded.unpersist()
 
 
+def first_rounds(model: FittedModel, rounds: int) -> FittedModel:
+    """The boosted model as it was after so many rounds: each round only adds a tree to those before it."""
+    fitted = model.model
+    gateway = SparkSession.active().sparkContext._gateway
+    ml = gateway.jvm.org.apache.spark.ml
+    trees = gateway.new_array(ml.regression.DecisionTreeRegressionModel, rounds)
+    weights = gateway.new_array(gateway.jvm.double, rounds)
+    for i, tree in enumerate(fitted._java_obj.trees()[:rounds]):
+        trees[i], weights[i] = tree, float(fitted.treeWeights[i])
+    shorter = ml.classification.GBTClassificationModel(fitted.uid, trees, weights)
+    return FittedModel(model.kind, model.encoder, GBTClassificationModel(shorter), {**model.params, "maxIter": rounds})
+
+
+def leaf_probabilities(model: FittedModel, depth: int) -> list[float]:
+    """What the tree would give the rows of each of its leaves, had it been grown to this depth only.
+
+    A node's split doesn't depend on how deep the tree may grow.  As in a fitted
+    tree, two leaves with the same prediction are one.
+    """
+
+    def cut(node, left: int) -> tuple[float | None, list[float]]:
+        """The prediction, if the node ends up as a leaf, and the probability for each leaf below it."""
+        counts = list(node.impurityStats().stats())
+        own = counts[1] / sum(counts)
+        if node.subtreeDepth() == 0:
+            return node.prediction(), [own]
+        (a, below), (b, above) = (cut(child, left - 1) for child in (node.leftChild(), node.rightChild()))
+        found = below + above
+        if left <= 0 or (a is not None and a == b):
+            return node.prediction(), [own] * len(found)
+        return None, found
+
+    return cut(model.model._call_java("rootNode"), depth)[1]
+
+
 def tree_shape(model) -> tuple[int, int, int]:
     """(depth, leaves, nodes) of one fitted tree."""
     nodes = int(model.numNodes)

@@ -8,6 +8,10 @@ validation fold.  The encoders are fitted once per fold and shared by all
 candidates, and one fold's tables are kept at a time.
 Fits run concurrently on a small thread pool, each as its own Spark jobs.
 
+Candidates that differ only in a tree's depth, or only in the number of boosting
+rounds, share one fit: the smaller models are the first levels, or the first
+rounds, of the largest.
+
 The winner has the highest mean AUC, ties going to the earlier candidate in
 grid order, and is refitted on all oversampled training rows.
 """
@@ -23,7 +27,8 @@ from pyspark.sql import functions as F
 
 from tabstudy.operators import metrics
 from tabstudy.operators.features import CategoryEncoder
-from tabstudy.operators.models import encode, fit_encoded, repacked
+from tabstudy.operators.explain import leaf_profile
+from tabstudy.operators.models import DEFAULTS, FittedModel, encode, first_rounds, fit_encoded, leaf_probabilities, repacked
 from tabstudy.operators.sampling import oversample
 
 # The study's search grids, in grid order (ties go to the earlier candidate).
@@ -38,6 +43,10 @@ GRIDS = {
 }
 
 
+# The parameter that only adds to a smaller model of the same kind.
+GROWS_BY = {"tree": "maxDepth", "boosted": "maxIter"}
+
+
 @dataclass
 class TuningResult:
     kind: str
@@ -67,6 +76,30 @@ def pick_best(means: list[float | None]) -> int:
     return 0 if best is None else best
 
 
+def shared_fits(kind: str, grid: list[dict]) -> list[list[int]]:
+    """The candidates of the grid by index, those together that one fit serves."""
+    groups: dict[object, list[int]] = {}
+    for i, params in enumerate(grid):
+        rest = {**DEFAULTS[kind], **params}
+        rest.pop(GROWS_BY.get(kind), None)
+        groups.setdefault(tuple(sorted(rest.items())) if kind in GROWS_BY else i, []).append(i)
+    return list(groups.values())
+
+
+def held_out_aucs(model: FittedModel, sizes: list[int], held: DataFrame) -> list[float | None]:
+    """AUC on the held rows of the model at each of these sizes (depths or rounds)."""
+    if model.kind == "tree":
+        leaves = leaf_profile(model, held.where(F.col("label").isNotNull())).collect()  # one row for each leaf
+        scores = [leaf_probabilities(model, depth) for depth in sizes]
+        return [
+            metrics.auc_of_counts([(p[r["leaf"]], r["positive_rows"], r["rows"] - r["positive_rows"]) for r in leaves])
+            for p in scores
+        ]
+    largest = model.params["maxIter"]
+    models = [model if n == largest else first_rounds(model, n) for n in sizes]
+    return [metrics.auc_value(m.score(held), "probability", "label") for m in models]
+
+
 def cross_validate(
     train: DataFrame,
     kind: str,
@@ -95,13 +128,20 @@ def cross_validate(
             encoded.count()
             held.count()
 
-            def run(params: dict) -> float | None:
-                model = fit_encoded(encoded, encoder, kind, **params)
-                return metrics.auc_value(model.score(held), "probability", "label")
+            def run(together: list[int]) -> list[float | None]:
+                if kind not in GROWS_BY:
+                    model = fit_encoded(encoded, encoder, kind, **grid[together[0]])
+                    return [metrics.auc_value(model.score(held), "probability", "label")]
+                name = GROWS_BY[kind]
+                sizes = [{**DEFAULTS[kind], **grid[i]}[name] for i in together]
+                model = fit_encoded(encoded, encoder, kind, **{**grid[together[0]], name: max(sizes)})
+                return held_out_aucs(model, sizes, held)
 
+            fits = shared_fits(kind, grid)
             with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-                for ci, a in enumerate(pool.map(run, grid)):
-                    aucs[ci][k] = a
+                for together, found in zip(fits, pool.map(run, fits)):
+                    for ci, a in zip(together, found):
+                        aucs[ci][k] = a
         finally:
             encoded.unpersist()
             held.unpersist()

@@ -1,10 +1,11 @@
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
-from tabstudy.operators import explain, metrics
+from tabstudy.operators import explain, metrics, tuning
 from tabstudy.operators.features import CategoryEncoder
-from tabstudy.operators.models import fit
+from tabstudy.operators.models import fit, fit_encoded
 
 
 def _cats(spark, values):
@@ -85,3 +86,21 @@ def test_model_round_trip(spark, scratch):
     assert a == b
     n, auc, acc = metrics.evaluate(back.score(train))
     assert n == 400 and 0 <= auc <= 1
+
+
+@pytest.mark.parametrize(
+    ("kind", "grid", "fits"),
+    [
+        ("tree", [{"maxDepth": d} for d in (1, 2, 3, 5)], 1),
+        ("boosted", [{"maxDepth": d, "maxIter": i} for d in (1, 2) for i in (2, 4)], 2),
+    ],
+)
+def test_one_fit_serves_all_smaller_models_exactly(spark, monkeypatch, kind, grid, fits):
+    train = _training(spark).withColumn("fold", F.col("n") % 2).repartition(2, "n").persist()
+    fitted = []
+    monkeypatch.setattr(tuning, "fit_encoded", lambda *a, **p: fitted.append(p) or fit_encoded(*a, **p))
+    together = tuning.cross_validate(train, kind, ["c"], ["n"], grid, folds=2)
+    assert len(fitted) == 2 * fits
+    alone = [tuning.cross_validate(train, kind, ["c"], ["n"], [params], folds=2).fold_aucs[0] for params in grid]
+    assert together.fold_aucs == alone
+    assert len({tuple(a) for a in alone}) > 1

@@ -25,6 +25,10 @@ from tabstudy.session import run_dir, table_path, table_state
 from tabstudy.sources import tables
 from tabstudy.spec import CONTACTS, StudySpec
 
+#: Rows of one written file.  A solver reads whole files in one task in every pass, so large
+#: tables come in many files of even size.
+ROWS_PER_FILE = 50_000
+
 _STUDIES: dict[tuple, "Study"] = {}
 _LOCK = threading.Lock()
 
@@ -71,7 +75,7 @@ class Study:
     def write(self, df: DataFrame, name: str) -> DataFrame:
         """Write df as a Parquet table in a new run folder and read it back."""
         path = run_dir(self.spark, name)
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").option("maxRecordsPerFile", ROWS_PER_FILE).parquet(path)
         return self.spark.read.parquet(path)
 
     # -- loading and cleaning ----------------------------------------------
@@ -100,7 +104,7 @@ class Study:
     def _write_clean(self) -> DataFrame:
         cols = [self.spec.key, *self.spec.model_columns]
         path = run_dir(self.spark, "clean_contacts")
-        drop_outliers(self.base(), self.fences()).select(*cols).write.parquet(f"{path}/rows")
+        drop_outliers(self.base(), self.fences()).select(*cols).write.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(f"{path}/rows")
         self.fences().to_frame(self.spark).coalesce(1).write.parquet(f"{path}/fences")
         row_loss(self.base(), self.fences()).coalesce(1).write.parquet(f"{path}/row_loss")
         self.clean_path = path

@@ -119,3 +119,13 @@ def test_streams_read_tables_of_several_files_and_resume(spark, data_dir, scratc
         assert fixed.exceptAll(apply_contact_fixes(spark, scratch, f"{scratch}/batch").select(fixed.columns)).count() == 0
         lines = streams.stream_ingest_exports(spark, scratch, f"{scratch}/run_lines").count()
         assert lines == ingest_contact_exports(spark, scratch, f"{scratch}/run_batch_lines").count()
+
+
+def test_large_tables_are_written_in_files_of_even_size(spark, tables, monkeypatch):
+    from tabstudy.plans import context
+
+    monkeypatch.setattr(context, "ROWS_PER_FILE", 100)
+    s = context.Study(spark, tables, context.CONTACTS)
+    for rows in (s.clean(), s.train(), s.oversampled_train()):
+        sizes = [r["count"] for r in rows.groupBy(F.input_file_name()).count().collect()]
+        assert len(sizes) > 1 and max(sizes) <= 100

@@ -41,12 +41,15 @@ class CategoryEncoder:
     ) -> "CategoryEncoder":
         """The categories of the training rows; a column with more than ``max_categories`` is an error."""
         pairs = F.array(
-            *[F.struct(F.lit(c).alias("column_name"), normalize_text(c).alias("category")) for c in categorical]
+            *[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("written")) for c in categorical]
         )
         counts = (
             train.select(F.explode(pairs).alias("kv"))
-            .groupBy("kv.column_name", "kv.category")
+            .groupBy("kv.column_name", "kv.written")
             .agg(F.count(F.lit(1)).alias("rows"))
+            # Each way of writing a category is normalised once, not in every row.
+            .groupBy("column_name", normalize_text("written").alias("category"))
+            .agg(F.sum("rows").alias("rows"))
             # With one more than this, some column has too many, which is an error below.
             .limit(max_categories * len(categorical) + 1)
             .collect()

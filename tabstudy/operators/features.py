@@ -7,7 +7,8 @@ descending, ties by category in binary order, null after non-null.
 
 Applying the encoders is pure column expressions: a column with k categories
 becomes k - 1 indicator slots (the last index, and any category unseen in
-training, sets none), followed by the numeric columns unscaled.  No join and
+training, sets none), followed by the numeric columns unscaled, or as numbers
+of intervals for trees, which only compare them with few thresholds.  No join and
 no Python per row, so encoding stays inside the scan's generated code and
 works the same on a batch table and on a stream.
 """
@@ -15,7 +16,8 @@ works the same on a batch table and on a stream.
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,12 +30,26 @@ from tabstudy.functions.text import normalize_text
 MAX_CATEGORIES = 10_000
 
 
+def by_interval(value: Column, edges: tuple[float, ...], results: list[float]) -> Column:
+    """The result of the interval that holds the value; each interval ends with its edge, and the last has none."""
+
+    def pick(low: int, high: int) -> Column:
+        if low == high:
+            return F.lit(results[low])
+        middle = (low + high) // 2
+        return F.when(value <= edges[middle], pick(low, middle)).otherwise(pick(middle + 1, high))
+
+    return F.when(value.isNotNull(), pick(0, len(edges)))
+
+
 @dataclass(frozen=True)
 class CategoryEncoder:
     categorical: tuple[str, ...]
     numeric: tuple[str, ...]
     # Per categorical column: (category, training_rows) in index order.
     levels: tuple[tuple[tuple[str | None, int], ...], ...]
+    # Per numeric column the edges of its intervals; without them numbers are encoded as they are.
+    edges: tuple[tuple[float, ...], ...] | None = None
 
     @staticmethod
     def fit(
@@ -72,7 +88,12 @@ class CategoryEncoder:
     def without(self, column: str) -> "CategoryEncoder":
         """The same encoders for all columns but one."""
         kept = [(c, lv) for c, lv in zip(self.categorical, self.levels) if c != column]
-        return CategoryEncoder(tuple(c for c, _ in kept), tuple(c for c in self.numeric if c != column), tuple(lv for _, lv in kept))
+        edges = self.edges and tuple(e for c, e in zip(self.numeric, self.edges) if c != column)
+        return CategoryEncoder(tuple(c for c, _ in kept), tuple(c for c in self.numeric if c != column), tuple(lv for _, lv in kept), edges)
+
+    def with_edges(self, edges: tuple[tuple[float, ...], ...]) -> "CategoryEncoder":
+        """The same encoders, with each numeric column as the number of its interval."""
+        return replace(self, edges=edges)
 
     # -- reports --------------------------------------------------------------
 
@@ -124,7 +145,10 @@ class CategoryEncoder:
     def feature_values(self) -> list[Column]:
         """One double expression per slot, in slot order."""
         norm = {c: normalize_text(c) for c in self.categorical}
-        return self._indicators(norm) + [F.col(c).cast("double") for c in self.numeric]
+        numbers = [F.col(c).cast("double") for c in self.numeric]
+        if self.edges is not None:
+            numbers = [by_interval(v, e, [float(i) for i in range(len(e) + 1)]) for v, e in zip(numbers, self.edges)]
+        return self._indicators(norm) + numbers
 
     def feature_array(self) -> Column:
         """The feature vector as array<double>; a null numeric leaves a null element."""
@@ -137,6 +161,20 @@ class CategoryEncoder:
             cond = cond & F.col(c).isNotNull()
         return cond
 
+    def distinct_inputs(self, rows: DataFrame) -> DataFrame:
+        """The input columns and label of rows, each combination that the features tell apart once, with its number of ``rows``.
+
+        A number stands for its interval.  With edges there are only so many combinations, however many rows.
+        """
+        numbers = [F.col(c).cast("double") for c in self.numeric]
+        if self.edges is not None:
+            numbers = [by_interval(v, e, [*e, math.nextafter(e[-1], math.inf) if e else 0.0]) for v, e in zip(numbers, self.edges)]
+        numbers = [v.alias(c) for v, c in zip(numbers, self.numeric)]
+        written = rows.groupBy(*self.categorical, *numbers, "label").agg(F.count(F.lit(1)).alias("rows"))
+        # Each way of writing a category is normalised once, not in every row.
+        categories = [normalize_text(c).alias(c) for c in self.categorical]
+        return written.groupBy(*categories, *self.numeric, "label").agg(F.sum("rows").alias("rows"))
+
     def with_vector(self, df: DataFrame, out: str = "features") -> DataFrame:
         """Append an MLlib vector column; rows with a missing numeric get null."""
         return df.withColumn(out, F.when(self.complete(), array_to_vector(self.feature_array())))
@@ -145,14 +183,15 @@ class CategoryEncoder:
 
     def to_json(self) -> str:
         return json.dumps(
-            {"categorical": self.categorical, "numeric": self.numeric, "levels": [list(map(list, lv)) for lv in self.levels]}
+            {"categorical": self.categorical, "numeric": self.numeric, "levels": [list(map(list, lv)) for lv in self.levels], "edges": self.edges}
         )
 
     @staticmethod
     def from_json(text: str) -> "CategoryEncoder":
         d = json.loads(text)
         levels = tuple(tuple((cat, int(n)) for cat, n in lv) for lv in d["levels"])
-        return CategoryEncoder(tuple(d["categorical"]), tuple(d["numeric"]), levels)
+        edges = d.get("edges")
+        return CategoryEncoder(tuple(d["categorical"]), tuple(d["numeric"]), levels, None if edges is None else tuple(map(tuple, edges)))
 
     def save(self, spark: SparkSession, path: str) -> None:
         spark.createDataFrame([(self.to_json(),)], T.StructType([T.StructField("encoder", T.StringType())])).coalesce(

@@ -53,13 +53,14 @@ def with_range(df: DataFrame, score: str, edges: list[float], out: str) -> DataF
     return cut.transform(df).withColumn(out, F.col(out).cast("int"))
 
 
-def score_counts(scored: DataFrame, score: Column | str, label: Column | str) -> DataFrame:
-    """score, pos, neg: positive and negative rows per distinct score."""
+def score_counts(scored: DataFrame, score: Column | str, label: Column | str, rows: Column | str | None = None) -> DataFrame:
+    """score, pos, neg: positive and negative rows per distinct score; each counts once, or as many ``rows``."""
     lab = _col(label)
+    n = F.lit(1) if rows is None else _col(rows)
     return (
         scored.where(_col(score).isNotNull() & lab.isNotNull())
         .groupBy(_col(score).cast("double").alias("score"))
-        .agg(F.count_if(lab == 1).alias("pos"), F.count_if(lab == 0).alias("neg"))
+        .agg(F.sum(F.when(lab == 1, n).otherwise(0)).alias("pos"), F.sum(F.when(lab == 0, n).otherwise(0)).alias("neg"))
     )
 
 
@@ -183,11 +184,15 @@ def roc_points_binned(
     return _rates(_binned(scored, score, label, bins))
 
 
-def accuracy(scored: DataFrame, prediction: Column | str = "prediction", label: Column | str = "label") -> DataFrame:
-    """rows, correct and accuracy = correct / rows (null on no rows)."""
+def accuracy(
+    scored: DataFrame, prediction: Column | str = "prediction", label: Column | str = "label", rows: Column | str | None = None
+) -> DataFrame:
+    """rows, correct and accuracy = correct / rows (null on no rows); each row counts once, or as many ``rows``."""
+    n = F.lit(1) if rows is None else _col(rows)
+    right = _col(prediction).cast("double") == _col(label).cast("double")
     agg = scored.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(_col(prediction).cast("double") == _col(label).cast("double")).alias("correct"),
+        F.coalesce(F.sum(n), F.lit(0)).alias("rows"),
+        F.coalesce(F.sum(F.when(right, n)), F.lit(0)).alias("correct"),
     )
     return agg.select("rows", "correct", F.try_divide(F.col("correct").cast("double"), F.col("rows")).alias("accuracy"))
 
@@ -208,24 +213,26 @@ def breakdown(scored: DataFrame, by: list[Column | str]) -> DataFrame:
     return out.orderBy(*[F.col(c).asc_nulls_first() for c in out.columns[: len(by)]])
 
 
-def evaluate(scored: DataFrame, score: str = "probability", label: str = "label", prediction: str = "prediction"):
+def evaluate(
+    scored: DataFrame, score: str = "probability", label: str = "label", prediction: str = "prediction", rows: str | None = None
+):
     """(rows, auc, accuracy) of scored rows as numbers; AUC is exact on the score.
 
     The three needed columns are kept in memory (spilling to disk) for the
     few jobs the metrics take, so the rows are scored once.
     """
-    kept = scored.select(score, label, prediction).persist(StorageLevel.MEMORY_AND_DISK)
+    kept = scored.select(score, label, prediction, *([rows] if rows else [])).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        acc = accuracy(kept, prediction, label).first()
-        a = auc(kept, score, label).first()
+        acc = accuracy(kept, prediction, label, rows).first()
+        a = _auc_from_below(running_below(score_counts(kept, score, label, rows))).first()
     finally:
         kept.unpersist()
     return int(acc["rows"]), a["auc"], acc["accuracy"]
 
 
-def auc_value(scored: DataFrame, score: str = "probability", label: str = "label") -> float | None:
+def auc_value(scored: DataFrame, score: str = "probability", label: str = "label", rows: str | None = None) -> float | None:
     """Exact AUC of scored rows as a number; the counts per score are kept for its few jobs."""
-    counts = score_counts(scored, score, label).persist(StorageLevel.MEMORY_AND_DISK)
+    counts = score_counts(scored, score, label, rows).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return _auc_from_below(running_below(counts)).first()["auc"]
     finally:

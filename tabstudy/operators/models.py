@@ -12,12 +12,19 @@ is scored.  Logistic regression is scored as a column expression
 (``sigmoid(b + w.x)`` with the fitted weights), which needs no vector column,
 keeps to generated code and gives null for rows with a missing numeric.  Tree
 models are scored by MLlib on rows whose vector is complete.
+
+Trees compare a number only with a few thresholds.  These are chosen first, from
+a sample as large as MLlib's own, and rows that agree in all categories, intervals
+and the label are fitted as one row with their number as weight.  So the many
+passes of a fit read no more rows than there are combinations.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
@@ -35,6 +42,12 @@ from tabstudy.operators.features import CategoryEncoder
 
 SEED = 42
 
+#: Rows from which thresholds are chosen, and the seed of their sample: both as MLlib's trees have them.
+THRESHOLD_ROWS, THRESHOLD_SEED = 10_000, 444206279
+
+#: Distinct inputs that one task holds during a fit.
+INPUTS_PER_TASK = 25_000
+
 # The study's settings per model kind.
 DEFAULTS = {
     "logistic": {"regParam": 1.0, "elasticNetParam": 0.0},
@@ -129,8 +142,65 @@ class FittedModel:
 
 def encode(rows: DataFrame, encoder: CategoryEncoder) -> DataFrame:
     """features (MLlib vector) and label of the rows that have both."""
-    usable = rows.where(encoder.complete() & F.col("label").isNotNull())
-    return usable.select(array_to_vector(encoder.feature_array()).alias("features"), "label")
+    return _usable(rows, encoder).select(array_to_vector(encoder.feature_array()).alias("features"), "label")
+
+
+def _usable(rows: DataFrame, encoder: CategoryEncoder) -> DataFrame:
+    return rows.where(encoder.complete() & F.col("label").isNotNull())
+
+
+def equal_shares(values: np.ndarray, rows: float, bins: int) -> tuple[float, ...]:
+    """At most bins - 1 thresholds, halfway between neighbouring values, that part a sample of so many rows evenly.
+
+    Rows that the sample fell short of count as zeros, as in MLlib, whose thresholds these are.
+    """
+    found, counts = np.unique(values[values != 0], return_counts=True)
+    if rows - counts.sum() > 1e-6:
+        at = np.searchsorted(found, 0.0)
+        found, counts = np.insert(found, at, 0.0), np.insert(counts.astype(float), at, rows - counts.sum())
+    middles = (found[:-1] + found[1:]) / 2
+    if len(middles) < bins:
+        return tuple(middles.tolist())
+    below, share, out = np.cumsum(counts), rows / bins, []
+    for i, middle in enumerate(middles.tolist()):
+        wanted = share * (len(out) + 1)
+        if abs(below[i] - wanted) < abs(below[i + 1] - wanted):
+            out.append(middle)
+    return tuple(out)
+
+
+def with_thresholds(rows: DataFrame, encoder: CategoryEncoder, bins: list[int]) -> list[CategoryEncoder]:
+    """The encoder with the numeric columns in at most so many intervals, for each number of bins."""
+    spark = rows.sparkSession
+    numbers = _usable(rows, encoder).select(*(F.col(c).cast("double").alias(c) for c in encoder.numeric))
+    n, samples, out = numbers.count(), {}, []
+    for b in bins:
+        size = min(n, max(THRESHOLD_ROWS, b * b))
+        if size not in samples:
+            drawn = numbers
+            if size < n:
+                sample = numbers._jdf.toJavaRDD().sample(False, size / n, THRESHOLD_SEED)
+                drawn = DataFrame(spark._jsparkSession.createDataFrame(sample, numbers._jdf.schema()), spark)
+            samples[size] = np.array(drawn.collect(), float).reshape(-1, len(encoder.numeric))
+        out.append(encoder.with_edges(tuple(equal_shares(v, size, min(b, n)) for v in samples[size].T)))
+    return out
+
+
+def kept_inputs(rows: DataFrame, encoder: CategoryEncoder, partitions: int | None = None) -> DataFrame:
+    """The distinct inputs of rows in memory, with features and ``rows`` as their weight; the caller releases them.
+
+    They are dealt and ordered by their values, so that a fit adds them up in the same order each time.
+    """
+    found = encoder.distinct_inputs(_usable(rows, encoder)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        parts = partitions or max(1, math.ceil(found.count() / INPUTS_PER_TASK))
+        by = [*encoder.categorical, *encoder.numeric, "label"]
+        dealt = found.repartition(parts, *by).sortWithinPartitions(*by)
+        kept = dealt.withColumn("features", array_to_vector(encoder.feature_array())).persist(StorageLevel.MEMORY_AND_DISK)
+        kept.count()
+        return kept
+    finally:
+        found.unpersist()
 
 
 def repacked(df: DataFrame, partitions: int | None) -> DataFrame:
@@ -143,8 +213,13 @@ def repacked(df: DataFrame, partitions: int | None) -> DataFrame:
 
 
 def fit_encoded(encoded: DataFrame, encoder: CategoryEncoder, kind: str, **params) -> FittedModel:
-    """Fit on rows already encoded by encoder (features, label)."""
-    model = estimator(kind, **params).fit(encoded)
+    """Fit on rows already encoded by encoder (features, label), or on distinct inputs with their number of ``rows``."""
+    learner = estimator(kind, **params)
+    if encoder.edges is not None:
+        # The intervals are the bins.  MLlib looks for them in maxBins^2 rows, which must be all.
+        bins = max(2, *(len(e) + 1 for e in encoder.edges), math.isqrt(encoded.count()) + 1)
+        learner = learner.setWeightCol("rows").setMaxBins(bins)
+    model = learner.fit(encoded)
     return FittedModel(kind, encoder, model, {**DEFAULTS[kind], **params})
 
 
@@ -154,7 +229,11 @@ def fit(train: DataFrame, encoder: CategoryEncoder, kind: str, partitions: int |
     The encoded rows are kept in memory (spilling to disk) while the solver
     iterates over them, and released afterwards.
     """
-    encoded = repacked(encode(train, encoder), partitions).persist(StorageLevel.MEMORY_AND_DISK)
+    if kind != "logistic":
+        (encoder,) = with_thresholds(train, encoder, [{**DEFAULTS[kind], **params}["maxBins"]])
+        encoded = kept_inputs(train, encoder, partitions)
+    else:
+        encoded = repacked(encode(train, encoder), partitions).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return fit_encoded(encoded, encoder, kind, **params)
     finally:

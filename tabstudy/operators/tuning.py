@@ -28,7 +28,17 @@ from pyspark.sql import functions as F
 from tabstudy.operators import metrics
 from tabstudy.operators.features import CategoryEncoder
 from tabstudy.operators.explain import leaf_profile
-from tabstudy.operators.models import DEFAULTS, FittedModel, encode, first_rounds, fit_encoded, leaf_probabilities, repacked
+from tabstudy.operators.models import (
+    DEFAULTS,
+    FittedModel,
+    encode,
+    first_rounds,
+    fit_encoded,
+    kept_inputs,
+    leaf_probabilities,
+    repacked,
+    with_thresholds,
+)
 from tabstudy.operators.sampling import oversample
 
 # The study's search grids, in grid order (ties go to the earlier candidate).
@@ -97,7 +107,12 @@ def held_out_aucs(model: FittedModel, sizes: list[int], held: DataFrame) -> list
         ]
     largest = model.params["maxIter"]
     models = [model if n == largest else first_rounds(model, n) for n in sizes]
-    return [metrics.auc_value(m.score(held), "probability", "label") for m in models]
+    # All sizes score the same distinct inputs.
+    inputs = model.encoder.distinct_inputs(held).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return [metrics.auc_value(m.score(inputs), "probability", "label", "rows") for m in models]
+    finally:
+        inputs.unpersist()
 
 
 def cross_validate(
@@ -121,20 +136,29 @@ def cross_validate(
     for k in range(folds):
         fit_rows = oversample(train.where(F.col(fold_col) != k), "label")
         encoder = CategoryEncoder.fit(fit_rows, categorical, numeric)
-        encoded = repacked(encode(fit_rows, encoder), partitions).persist(StorageLevel.MEMORY_AND_DISK)
         held = repacked(train.where(F.col(fold_col) == k), partitions).persist(StorageLevel.MEMORY_AND_DISK)
+        # The encoder and the encoded rows for each number of bins; a regression has no bins.
+        encoded: dict[int | None, tuple[CategoryEncoder, DataFrame]] = {}
         try:
-            # Materialise both now, once, rather than in several fits at a time.
-            encoded.count()
+            # Materialise all now, once, rather than in several fits at a time.
             held.count()
+            if kind in GROWS_BY:
+                bins = sorted({{**DEFAULTS[kind], **params}["maxBins"] for params in grid})
+                for b, binned in zip(bins, with_thresholds(fit_rows, encoder, bins)):
+                    encoded[b] = binned, kept_inputs(fit_rows, binned, partitions)
+            else:
+                encoded[None] = encoder, repacked(encode(fit_rows, encoder), partitions).persist(StorageLevel.MEMORY_AND_DISK)
+                encoded[None][1].count()
 
             def run(together: list[int]) -> list[float | None]:
+                params = {**DEFAULTS[kind], **grid[together[0]]}
+                fitted_by, rows = encoded[params.get("maxBins")]
                 if kind not in GROWS_BY:
-                    model = fit_encoded(encoded, encoder, kind, **grid[together[0]])
+                    model = fit_encoded(rows, fitted_by, kind, **grid[together[0]])
                     return [metrics.auc_value(model.score(held), "probability", "label")]
                 name = GROWS_BY[kind]
                 sizes = [{**DEFAULTS[kind], **grid[i]}[name] for i in together]
-                model = fit_encoded(encoded, encoder, kind, **{**grid[together[0]], name: max(sizes)})
+                model = fit_encoded(rows, fitted_by, kind, **{**grid[together[0]], name: max(sizes)})
                 return held_out_aucs(model, sizes, held)
 
             fits = shared_fits(kind, grid)
@@ -143,7 +167,8 @@ def cross_validate(
                     for ci, a in zip(together, found):
                         aucs[ci][k] = a
         finally:
-            encoded.unpersist()
+            for _, rows in encoded.values():
+                rows.unpersist()
             held.unpersist()
     result = TuningResult(kind, grid, aucs, 0)
     result.best_index = pick_best(result.mean_aucs)

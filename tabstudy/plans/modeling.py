@@ -78,7 +78,10 @@ def fit_boosted_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _split_report(spark: SparkSession, s: Study, model: FittedModel) -> list[tuple]:
     out = []
     for side, rows in (("train", s.oversampled_train()), ("test", s.test())):
-        n, auc, acc = metrics.evaluate(model.score(rows))
+        if model.encoder.edges is None:
+            n, auc, acc = metrics.evaluate(model.score(rows))
+        else:  # rows that the trees can't tell apart are scored once
+            n, auc, acc = metrics.evaluate(model.score(model.encoder.distinct_inputs(rows)), rows="rows")
         out.append((side, n, auc, acc))
     return out
 

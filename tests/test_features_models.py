@@ -3,9 +3,9 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from tabstudy.operators import explain, metrics, tuning
+from tabstudy.operators import explain, metrics, models, tuning
 from tabstudy.operators.features import CategoryEncoder
-from tabstudy.operators.models import fit, fit_encoded
+from tabstudy.operators.models import encode, estimator, fit, fit_encoded
 
 
 def _cats(spark, values):
@@ -104,3 +104,17 @@ def test_one_fit_serves_all_smaller_models_exactly(spark, monkeypatch, kind, gri
     alone = [tuning.cross_validate(train, kind, ["c"], ["n"], [params], folds=2).fold_aucs[0] for params in grid]
     assert together.fold_aucs == alone
     assert len({tuple(a) for a in alone}) > 1
+
+
+def test_trees_fit_each_combination_once_and_split_as_mllib_does(spark, monkeypatch):
+    train = _training(spark).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(30)))).persist()
+    enc = CategoryEncoder.fit(train, ["c"], ["n"])
+    fitted = []
+    monkeypatch.setattr(models, "fit_encoded", lambda rows, *a, **p: fitted.append(rows.count()) or fit_encoded(rows, *a, **p))
+    model = fit(train, enc, "tree", maxBins=8)
+    assert fitted[0] <= 3 * 8 * 2 < train.count()
+    plain = models.FittedModel("tree", enc, estimator("tree", maxBins=8).fit(encode(train, enc)))
+    scores = [{(r["c"], r["n"]): r["probability"] for r in m.score(train).collect()} for m in (model, plain)]
+    assert scores[0] == scores[1] and len(set(scores[0].values())) > 3
+    inputs = model.score(model.encoder.distinct_inputs(train))
+    assert metrics.evaluate(inputs, rows="rows") == metrics.evaluate(plain.score(train))

@@ -30,8 +30,8 @@ def current_records(df: DataFrame, key: str, order: str) -> DataFrame:
     value one is kept.
     """
     cols = df.columns
-    latest = df.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(order)).alias("__row"))
-    return latest.select(*[F.col("__row")[c].alias(c) for c in cols])
+    latest = df.groupBy(key).agg(F.max_by(F.struct(*(c for c in cols if c != key)), F.col(order)).alias("__row"))
+    return latest.select(*[F.col(key) if c == key else F.col("__row")[c].alias(c) for c in cols])
 
 
 def _fix_order() -> Column:

@@ -112,3 +112,12 @@ def test_fix_states_merge_in_any_split_and_order(spark, data_dir):
     got = records.apply_fix_state(current, records.merge_fix_states(states))
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
+
+
+def test_keys_of_current_records_are_read_without_the_other_columns(spark):
+    rows = spark.createDataFrame([(1, 1, "old"), (1, 2, "new"), (2, 1, "only")], "record_id int, loaded_at int, note string")
+    current = records.current_records(rows, "record_id", "loaded_at")
+    assert sorted(map(tuple, current.collect())) == [(1, 2, "new"), (2, 1, "only")]
+    keys = current.select("record_id")
+    assert "max_by" not in keys._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(r[0] for r in keys.collect()) == [1, 2]

@@ -47,9 +47,11 @@ def newest_versions(contacts: DataFrame, exported: DataFrame) -> DataFrame:
     )
     rows = loaded.unionByName(lines, allowMissingColumns=True)
     first = (F.col("source") == "contacts").alias("loaded")
-    version = F.struct(first, "loaded_at", "name", "file_name", "line_no", *exports.COLUMNS, "source")
-    newest = rows.groupBy(F.col("record_id").alias("id")).agg(F.max(version).alias("v"))
-    return newest.select("v.source", *(F.col(f"v.{c}") for c in exports.COLUMNS))
+    # What the key or another field says already is not shuffled with each version.
+    version = F.struct(first, "loaded_at", "name", "file_name", "line_no", *(c for c in exports.COLUMNS if c != "record_id"))
+    newest = rows.groupBy("record_id").agg(F.max(version).alias("v"))
+    source = F.when(F.col("v.loaded"), "contacts").otherwise("exports").alias("source")
+    return newest.select(source, *("record_id" if c == "record_id" else f"v.{c}" for c in exports.COLUMNS))
 
 
 def build_current_contacts(spark: SparkSession, tables_dir: str, run_folder: str | None = None) -> DataFrame:

@@ -7,8 +7,7 @@ descending, ties by category in binary order, null after non-null.
 
 Applying the encoders is pure column expressions: a column with k categories
 becomes k - 1 indicator slots (the last index, and any category unseen in
-training, sets none), followed by the numeric columns unscaled, or as numbers
-of intervals for trees, which only compare them with few thresholds.  No join and
+training, sets none), followed by the numeric columns unscaled.  No join and
 no Python per row, so encoding stays inside the scan's generated code and
 works the same on a batch table and on a stream.
 """
@@ -16,7 +15,6 @@ works the same on a batch table and on a stream.
 from __future__ import annotations
 
 import json
-import math
 from dataclasses import dataclass, replace
 
 from pyspark.ml.functions import array_to_vector
@@ -48,7 +46,7 @@ class CategoryEncoder:
     numeric: tuple[str, ...]
     # Per categorical column: (category, training_rows) in index order.
     levels: tuple[tuple[tuple[str | None, int], ...], ...]
-    # Per numeric column the edges of its intervals; without them numbers are encoded as they are.
+    # Per numeric column the only thresholds that a model compares it with, if they are known.
     edges: tuple[tuple[float, ...], ...] | None = None
 
     @staticmethod
@@ -92,7 +90,7 @@ class CategoryEncoder:
         return CategoryEncoder(tuple(c for c, _ in kept), tuple(c for c in self.numeric if c != column), tuple(lv for _, lv in kept), edges)
 
     def with_edges(self, edges: tuple[tuple[float, ...], ...]) -> "CategoryEncoder":
-        """The same encoders, with each numeric column as the number of its interval."""
+        """The same encoders for a model that compares numbers only with these thresholds."""
         return replace(self, edges=edges)
 
     # -- reports --------------------------------------------------------------
@@ -145,10 +143,7 @@ class CategoryEncoder:
     def feature_values(self) -> list[Column]:
         """One double expression per slot, in slot order."""
         norm = {c: normalize_text(c) for c in self.categorical}
-        numbers = [F.col(c).cast("double") for c in self.numeric]
-        if self.edges is not None:
-            numbers = [by_interval(v, e, [float(i) for i in range(len(e) + 1)]) for v, e in zip(numbers, self.edges)]
-        return self._indicators(norm) + numbers
+        return self._indicators(norm) + [F.col(c).cast("double") for c in self.numeric]
 
     def feature_array(self) -> Column:
         """The feature vector as array<double>; a null numeric leaves a null element."""
@@ -162,13 +157,13 @@ class CategoryEncoder:
         return cond
 
     def distinct_inputs(self, rows: DataFrame) -> DataFrame:
-        """The input columns and label of rows, each combination that the features tell apart once, with its number of ``rows``.
+        """The input columns and label of rows, each combination that the model tells apart once, with its number of ``rows``.
 
         A number stands for its interval.  With edges there are only so many combinations, however many rows.
         """
         numbers = [F.col(c).cast("double") for c in self.numeric]
         if self.edges is not None:
-            numbers = [by_interval(v, e, [*e, math.nextafter(e[-1], math.inf) if e else 0.0]) for v, e in zip(numbers, self.edges)]
+            numbers = [by_interval(v, e, [*e, e[-1] + max(1.0, abs(e[-1])) if e else 0.0]) for v, e in zip(numbers, self.edges)]
         numbers = [v.alias(c) for v, c in zip(numbers, self.numeric)]
         written = rows.groupBy(*self.categorical, *numbers, "label").agg(F.count(F.lit(1)).alias("rows"))
         # Each way of writing a category is normalised once, not in every row.

@@ -212,6 +212,35 @@ def repacked(df: DataFrame, partitions: int | None) -> DataFrame:
     return df.repartition(partitions) if partitions else df
 
 
+def at_edges(model, encoder: CategoryEncoder):
+    """The fitted trees with the encoder's thresholds: MLlib splits halfway between the values that stand for two intervals."""
+    gateway = SparkSession.active().sparkContext._gateway
+    ml = gateway.jvm.org.apache.spark.ml
+    first = encoder.size - len(encoder.numeric)
+
+    def moved(node):
+        if node.subtreeDepth() == 0:
+            return node
+        slot, threshold = node.split().featureIndex(), node.split().threshold()
+        if slot >= first:
+            threshold = max(e for e in encoder.edges[slot - first] if e <= threshold)
+        split = ml.tree.ContinuousSplit(slot, float(threshold))
+        below, above = moved(node.leftChild()), moved(node.rightChild())
+        return ml.tree.InternalNode(node.prediction(), node.impurity(), node.gain(), below, above, split, node.impurityStats())
+
+    fitted = model._java_obj
+    if isinstance(model, DecisionTreeClassificationModel):
+        tree = ml.classification.DecisionTreeClassificationModel(fitted.uid(), moved(fitted.rootNode()), encoder.size, fitted.numClasses())
+        return DecisionTreeClassificationModel(tree)
+    found = fitted.trees()
+    trees = gateway.new_array(ml.regression.DecisionTreeRegressionModel, len(found))
+    weights = gateway.new_array(gateway.jvm.double, len(found))
+    for i, tree in enumerate(found):
+        trees[i] = ml.regression.DecisionTreeRegressionModel(tree.uid(), moved(tree.rootNode()), encoder.size)
+        weights[i] = float(model.treeWeights[i])
+    return GBTClassificationModel(ml.classification.GBTClassificationModel(fitted.uid(), trees, weights))
+
+
 def fit_encoded(encoded: DataFrame, encoder: CategoryEncoder, kind: str, **params) -> FittedModel:
     """Fit on rows already encoded by encoder (features, label), or on distinct inputs with their number of ``rows``."""
     learner = estimator(kind, **params)
@@ -220,6 +249,8 @@ def fit_encoded(encoded: DataFrame, encoder: CategoryEncoder, kind: str, **param
         bins = max(2, *(len(e) + 1 for e in encoder.edges), math.isqrt(encoded.count()) + 1)
         learner = learner.setWeightCol("rows").setMaxBins(bins)
     model = learner.fit(encoded)
+    if encoder.edges is not None:
+        model = at_edges(model, encoder)
     return FittedModel(kind, encoder, model, {**DEFAULTS[kind], **params})
 
 
